@@ -243,3 +243,119 @@ UNION ALL SELECT 7, 'pairs', (SELECT count(*) FROM pr), NULL
 UNION ALL SELECT 8, 'candidates', (SELECT least(count(*), 50) FROM pr), NULL
 UNION ALL SELECT 9, 'validated', (SELECT count(*) FROM va), NULL
 """
+
+
+def csv_fields_sql(line: str) -> str:
+    """The RFC 4180 fields of a line as a DuckDB list: quoted or plain tokens after each comma."""
+    tokens = f"regexp_extract_all(',' || ({line}), ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+    unquote = (
+        "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
+        "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END"
+    )
+    return f"list_transform({tokens}, {unquote})"
+
+
+CANONICAL_SQL = """CASE raw_header
+  WHEN '# Timestamp' THEN 'timestamp' WHEN 'Timestamp' THEN 'timestamp' WHEN 'MMSI' THEN 'mmsi'
+  WHEN 'Latitude' THEN 'latitude' WHEN 'Longitude' THEN 'longitude' WHEN 'Navigational status' THEN 'nav_status'
+  WHEN 'SOG' THEN 'sog' WHEN 'COG' THEN 'cog' WHEN 'Heading' THEN 'heading' WHEN 'Name' THEN 'vessel_name'
+  WHEN 'Ship type' THEN 'ship_type' END"""
+
+NORMALIZE_HEADERS_SQL = f"""
+SELECT file_path, CAST(position AS INTEGER) AS position, raw_header, {CANONICAL_SQL} AS canonical
+FROM (
+  SELECT file_path, generate_subscripts(f, 1) AS position, unnest(f) AS raw_header
+  FROM (SELECT file_path, {csv_fields_sql('line')} AS f FROM feed_lines
+        WHERE line_no = 1 AND ends_with(file_path, '.csv'))
+)
+"""
+
+_CANON = ("timestamp", "mmsi", "latitude", "longitude", "nav_status", "sog", "cog", "heading", "vessel_name", "ship_type")
+
+FEED_LAYOUTS_SQL = f"""
+SELECT f.file_path,
+       CASE WHEN NOT ends_with(f.file_path, '.csv') THEN 'ignored'
+            WHEN h.pos_timestamp IS NULL OR h.pos_mmsi IS NULL OR h.pos_latitude IS NULL OR h.pos_longitude IS NULL
+            THEN 'rejected' ELSE 'accepted' END AS status,
+       CASE WHEN ends_with(f.file_path, '.csv') THEN list_filter(
+              [CASE WHEN h.pos_timestamp IS NULL THEN 'timestamp' END, CASE WHEN h.pos_mmsi IS NULL THEN 'mmsi' END,
+               CASE WHEN h.pos_latitude IS NULL THEN 'latitude' END, CASE WHEN h.pos_longitude IS NULL THEN 'longitude' END],
+              lambda x: x IS NOT NULL)
+            ELSE CAST([] AS VARCHAR[]) END AS missing_headers,
+       CASE WHEN ends_with(f.file_path, '.csv') THEN f.after_first ELSE f.all_lines END AS data_lines,
+       {', '.join('h.pos_' + c for c in _CANON)}
+FROM (SELECT file_path, count(*) FILTER (WHERE line_no > 1) AS after_first, count(*) AS all_lines
+      FROM feed_lines GROUP BY file_path) f
+LEFT JOIN (
+  SELECT file_path, {', '.join(f"min(position) FILTER (WHERE canonical = '{c}') AS pos_{c}" for c in _CANON)}
+  FROM ({NORMALIZE_HEADERS_SQL}) GROUP BY file_path
+) h ON h.file_path = f.file_path
+"""
+
+FEED_BOUND_SQL = f"""
+SELECT d.file_path, d.line_no, d.line, l.status,
+       {', '.join(f"nullif(CASE WHEN l.pos_{c} IS NOT NULL THEN d.f[l.pos_{c}] END, '') AS {c}" for c in _CANON)}
+FROM (SELECT file_path, line_no, line, {csv_fields_sql('line')} AS f FROM feed_lines
+      WHERE line_no > 1 AND line <> '' AND ends_with(file_path, '.csv')) d
+JOIN ({FEED_LAYOUTS_SQL}) l ON l.file_path = d.file_path AND l.status <> 'ignored'
+"""
+
+CSV_SCAN_SQL = f"SELECT file_path, line_no, {', '.join(_CANON)} FROM ({FEED_BOUND_SQL})"
+
+TIME_SQL = (
+    "CASE WHEN regexp_full_match(timestamp, '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}:\\d{2}') "
+    "THEN CAST(try_strptime(timestamp, '%d/%m/%Y %H:%M:%S') AS TIMESTAMPTZ) END"
+)
+
+
+def long_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?\\d+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+
+
+def double_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({c}), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+        f"THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+    )
+
+
+PARSE_REPORTS_SQL = f"""
+SELECT file_path, line_no, {TIME_SQL} AS timestamp, {long_sql('mmsi')} AS mmsi,
+       {double_sql('latitude')} AS latitude, {double_sql('longitude')} AS longitude, nav_status,
+       {double_sql('sog')} AS sog, {double_sql('cog')} AS cog, {double_sql('heading')} AS heading,
+       vessel_name, ship_type
+FROM ({FEED_BOUND_SQL}) WHERE status = 'accepted'
+"""
+
+LOAD_POSITIONS_SQL = f"""
+SELECT {POSITION_COLUMNS_SQL} FROM ({PARSE_REPORTS_SQL})
+WHERE timestamp >= {PERIOD_START} AND timestamp < {PERIOD_END}
+"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT file_path, line_no, line, reasons FROM (
+  SELECT file_path, line_no, line, list_filter([
+      CASE WHEN ({TIME_SQL}) IS NULL THEN 'timestamp' END,
+      CASE WHEN ({long_sql('mmsi')}) IS NULL THEN 'mmsi' END,
+      CASE WHEN ({double_sql('latitude')}) IS NULL THEN 'latitude' END,
+      CASE WHEN ({double_sql('longitude')}) IS NULL THEN 'longitude' END,
+      CASE WHEN sog IS NOT NULL AND ({double_sql('sog')}) IS NULL THEN 'sog' END,
+      CASE WHEN cog IS NOT NULL AND ({double_sql('cog')}) IS NULL THEN 'cog' END,
+      CASE WHEN heading IS NOT NULL AND ({double_sql('heading')}) IS NULL THEN 'heading' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM ({FEED_BOUND_SQL}) WHERE status = 'accepted'
+) WHERE len(reasons) > 0
+"""
+
+FEED_FILE_CHECK_SQL = f"""
+SELECT l.file_path, l.status, l.missing_headers, l.data_lines,
+       CASE WHEN l.status = 'accepted' THEN coalesce(q.bad, 0) ELSE 0 END AS bad_lines
+FROM ({FEED_LAYOUTS_SQL}) l
+LEFT JOIN (SELECT file_path, count(*) AS bad FROM ({QUARANTINE_BAD_ROWS_SQL}) GROUP BY file_path) q
+  ON q.file_path = l.file_path
+"""
+
+ENCOUNTER_REPORT_FROM_TABLE_SQL = ENCOUNTER_REPORT_FROM_POSITIONS_SQL
+
+# The same job on positions loaded from the feed: the CTE stands in for the table.
+ENCOUNTER_REPORT_SQL = f"WITH positions AS ({LOAD_POSITIONS_SQL}) {ENCOUNTER_REPORT_FROM_POSITIONS_SQL}"

@@ -16,10 +16,11 @@ rewrite is exact: no pair within both limits can be missed.
   the time gap and the haversine distance.
 
 Because the search box is computed per report, the grid's cell size only
-affects cost, never the result. Cells twice the tolerances make a search box
-touch at most two cells per axis (about 3.4 copies per report on average,
-against 27 for a grid of tolerance-sized cells with all neighbours), while the
-number of pairs tested stays the same.
+affects cost, never the result. With cells ``f`` times the tolerances a search
+box touches ``1 + 2/f`` cells per axis on average: ``f = 2`` shuffles 8 copies
+of each report (27 for a grid of tolerance-sized cells with all neighbours)
+while each copy meets the reports of a cell ``f^3`` times larger. Shuffle
+volume is the scarce resource at scale, so 2 is the default.
 
 Skew: a busy harbour cell is quadratic in its reports. Adaptive query execution
 splits skewed join partitions at run time; the time buckets are short, so a
@@ -128,13 +129,22 @@ def proximity_join(
         F.col("_s").alias("_s_a"),
         *grid.home(F.col("_s"), F.col("latitude"), F.col("longitude")),
     )
-    probe = (
-        base.select(*_side(base, "b"), F.col("_s").alias("_s_b"), F.col("latitude"), F.col("longitude"), F.col("_s"))
-        .withColumn("_tb_b", F.explode(grid.time_cells(F.col("_s"))))
-        .withColumn("_la_b", F.explode(grid.lat_cells(F.col("latitude"))))
-        .withColumn("_lo_b", F.explode(grid.lon_cells(F.col("latitude"), F.col("longitude"))))
-        .drop("latitude", "longitude", "_s")
+    # All cells of the search box as one array, so a single generator emits the copies.
+    box = F.flatten(
+        F.transform(
+            grid.time_cells(F.col("_s")),
+            lambda t: F.flatten(
+                F.transform(
+                    grid.lat_cells(F.col("latitude")),
+                    lambda la: F.transform(
+                        grid.lon_cells(F.col("latitude"), F.col("longitude")),
+                        lambda lo: F.struct(t.alias("_tb_b"), la.alias("_la_b"), lo.alias("_lo_b")),
+                    ),
+                )
+            ),
+        )
     )
+    probe = base.select(*_side(base, "b"), F.col("_s").alias("_s_b"), F.inline(box))
     max_km = settings.max_distance_m / 1000.0
     cond = (
         (F.col("_tb") == F.col("_tb_b"))

@@ -83,9 +83,9 @@ def add_previous_report(df: DataFrame, chunk_seconds: int = CleaningSettings.tra
     report of the vessel's nearest earlier non-empty chunk.
     """
     point = F.struct(*[F.col(c) for c in TRACK_ORDER])
-    chunked = df.withColumn("_chunk", F.floor(_epoch_seconds("timestamp") / chunk_seconds))
     in_chunk = Window.partitionBy("mmsi", "_chunk").orderBy(*TRACK_ORDER)
-    with_lag = chunked.withColumn("_prev", F.lag(point).over(in_chunk))
+    chunk = F.floor(_epoch_seconds("timestamp") / chunk_seconds).alias("_chunk")
+    with_lag = df.select("*", chunk).select("*", F.lag(point).over(in_chunk).alias("_prev"))
 
     # Grouping the windowed rows reuses their (mmsi, chunk) partitioning: no shuffle.
     last_per_chunk = with_lag.groupBy("mmsi", "_chunk").agg(F.max(point).alias("_last"))
@@ -95,7 +95,7 @@ def add_previous_report(df: DataFrame, chunk_seconds: int = CleaningSettings.tra
         F.lag("_last").over(Window.partitionBy("mmsi").orderBy("_chunk")).alias("_carry"),
     )
     joined = with_lag.join(carried, ["mmsi", "_chunk"], "left")
-    return joined.withColumn("_prev", F.coalesce("_prev", "_carry")).drop("_carry", "_chunk")
+    return joined.select(*df.columns, F.coalesce("_prev", "_carry").alias("_prev"))
 
 
 def leg_kinematics(df: DataFrame, chunk_seconds: int = CleaningSettings.track_chunk_s) -> DataFrame:
@@ -108,30 +108,17 @@ def leg_kinematics(df: DataFrame, chunk_seconds: int = CleaningSettings.track_ch
     """
     columns = df.columns
     withprev = add_previous_report(df, chunk_seconds)
-    seconds = _epoch_seconds("timestamp") - _epoch_seconds("prev_timestamp")
-    out = (
-        withprev.withColumns(
-            {
-                "prev_timestamp": F.col("_prev.timestamp"),
-                "prev_latitude": F.col("_prev.latitude"),
-                "prev_longitude": F.col("_prev.longitude"),
-            }
-        )
-        .withColumn("seconds_from_prev", seconds)
-        .withColumn(
-            "distance_from_prev_km",
-            haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude"),
-        )
-        .withColumn("implied_speed_knots", implied_speed_knots("distance_from_prev_km", "seconds_from_prev"))
-    )
-    return out.select(
+    prev_ts, prev_lat, prev_lon = F.col("_prev.timestamp"), F.col("_prev.latitude"), F.col("_prev.longitude")
+    seconds = _epoch_seconds("timestamp") - _epoch_seconds(prev_ts)
+    km = haversine_km(prev_lat, prev_lon, "latitude", "longitude")
+    return withprev.select(
         *columns,
-        "prev_timestamp",
-        "prev_latitude",
-        "prev_longitude",
-        "seconds_from_prev",
-        "distance_from_prev_km",
-        "implied_speed_knots",
+        prev_ts.alias("prev_timestamp"),
+        prev_lat.alias("prev_latitude"),
+        prev_lon.alias("prev_longitude"),
+        seconds.alias("seconds_from_prev"),
+        km.alias("distance_from_prev_km"),
+        implied_speed_knots(km, seconds).alias("implied_speed_knots"),
     )
 
 
