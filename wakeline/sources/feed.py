@@ -176,7 +176,7 @@ def read_feed_tree(spark: SparkSession, root: str) -> DataFrame:
     root = root.rstrip("/")
     plain_root = root.split(":", 1)[1] if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", root) else root
     plain_root = re.sub(r"^/+", "/", plain_root)
-    files = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     rel = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + re.escape(plain_root) + "/(.*)$", 1)
     text = F.regexp_replace(F.col("value"), "\n$", "")
     exploded = files.where(F.col("value") != "").select(
