@@ -359,3 +359,331 @@ ENCOUNTER_REPORT_FROM_TABLE_SQL = ENCOUNTER_REPORT_FROM_POSITIONS_SQL
 
 # The same job on positions loaded from the feed: the CTE stands in for the table.
 ENCOUNTER_REPORT_SQL = f"WITH positions AS ({LOAD_POSITIONS_SQL}) {ENCOUNTER_REPORT_FROM_POSITIONS_SQL}"
+
+# ---- analytic jobs -------------------------------------------------------------------------
+
+UTC_DAY_SQL = "CAST(timezone('UTC', {c}) AS DATE)"
+
+
+def utc_day(c: str) -> str:
+    return UTC_DAY_SQL.format(c=c)
+
+
+VESSEL_PAIR_ENCOUNTERS_SQL = f"""
+SELECT mmsi_a, mmsi_b, count(*) AS pair_count, min(event_timestamp) AS first_event,
+       max(event_timestamp) AS last_event, min(distance_meters) AS min_distance_meters,
+       arg_min(event_timestamp, (distance_meters, time_delta_seconds, event_timestamp, timestamp_a, timestamp_b))
+         AS closest_event_timestamp
+FROM ({PROXIMITY_JOIN_SQL}) GROUP BY mmsi_a, mmsi_b
+"""
+
+ENCOUNTER_EPISODES_SQL = f"""
+WITH p AS (
+  SELECT *, lag(event_timestamp) OVER (PARTITION BY mmsi_a, mmsi_b
+             ORDER BY event_timestamp, timestamp_a, timestamp_b) AS prev_event
+  FROM ({PROXIMITY_JOIN_SQL})
+), s AS (
+  SELECT *, sum(CASE WHEN prev_event IS NULL OR epoch(event_timestamp) - epoch(prev_event) > 600 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY event_timestamp, timestamp_a, timestamp_b
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+  FROM p
+)
+SELECT mmsi_a, mmsi_b, min(event_timestamp) AS episode_start, max(event_timestamp) AS episode_end,
+       count(*) AS pair_count, min(distance_meters) AS min_distance_meters
+FROM s GROUP BY mmsi_a, mmsi_b, episode
+"""
+
+ENCOUNTER_HEATMAP_SQL = f"""
+SELECT CAST(floor(event_latitude * 100) AS BIGINT) AS lat_cell, CAST(floor(event_longitude * 100) AS BIGINT) AS lon_cell,
+       count(*) AS pair_count, count(DISTINCT (mmsi_a, mmsi_b)) AS vessel_pairs,
+       min(distance_meters) AS min_distance_meters
+FROM ({PROXIMITY_JOIN_SQL}) GROUP BY 1, 2
+"""
+
+ENCOUNTER_TYPE_MATRIX_SQL = f"""
+WITH c AS ({CLEAN_TRACKS_SQL}), p AS ({PROXIMITY_JOIN_SQL}),
+t AS (
+  SELECT p.mmsi_a, p.mmsi_b, coalesce(ca.ship_type, 'unknown') AS ta, coalesce(cb.ship_type, 'unknown') AS tb
+  FROM p LEFT JOIN c ca ON ca.mmsi = p.mmsi_a AND ca.timestamp = p.timestamp_a
+         LEFT JOIN c cb ON cb.mmsi = p.mmsi_b AND cb.timestamp = p.timestamp_b
+)
+SELECT least(ta, tb) AS type_1, greatest(ta, tb) AS type_2, count(DISTINCT (mmsi_a, mmsi_b)) AS vessel_pairs,
+       count(*) AS report_pairs
+FROM t GROUP BY 1, 2
+"""
+
+GHOST_REPORTS_SQL = f"""
+WITH g AS (SELECT mmsi FROM ({LEG_KINEMATICS_SQL}) GROUP BY mmsi HAVING count(*) <= 2),
+p AS (
+  SELECT *, mmsi_a IN (SELECT mmsi FROM g) AS ga, mmsi_b IN (SELECT mmsi FROM g) AS gb FROM ({PROXIMITY_JOIN_SQL})
+)
+SELECT CASE WHEN ga THEN mmsi_a ELSE mmsi_b END AS ghost_mmsi, CASE WHEN ga THEN mmsi_b ELSE mmsi_a END AS host_mmsi,
+       CASE WHEN ga THEN timestamp_a ELSE timestamp_b END AS ghost_timestamp,
+       CASE WHEN ga THEN timestamp_b ELSE timestamp_a END AS host_timestamp, distance_meters
+FROM p WHERE ga <> gb
+"""
+
+TRAFFIC_DENSITY_GRID_SQL = f"""
+SELECT {utc_day('timestamp')} AS day, CAST(floor(latitude * 100) AS BIGINT) AS lat_cell,
+       CAST(floor(longitude * 100) AS BIGINT) AS lon_cell, count(*) AS reports, count(DISTINCT mmsi) AS vessels
+FROM ({CLEAN_TRACKS_SQL}) GROUP BY 1, 2, 3
+"""
+
+CLEAN_LEGS_SQL = f"""
+SELECT *, CASE WHEN pt IS NOT NULL AND epoch(timestamp) - epoch(pt) <= 1800
+               THEN {haversine_sql('plat', 'plon', 'latitude', 'longitude')} END AS leg_km,
+          CASE WHEN pt IS NOT NULL AND epoch(timestamp) - epoch(pt) <= 1800 AND epoch(timestamp) > epoch(pt)
+               THEN {haversine_sql('plat', 'plon', 'latitude', 'longitude')} / ((epoch(timestamp) - epoch(pt)) / 3600.0)
+                    / 1.852 END AS leg_knots
+FROM (
+  SELECT *, lag(timestamp) OVER w AS pt, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+  FROM ({CLEAN_TRACKS_SQL}) WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp)
+)
+"""
+
+VESSEL_DAILY_DISTANCE_SQL = f"""
+SELECT mmsi, {utc_day('timestamp')} AS day, count(*) AS reports, coalesce(sum(leg_km), 0) AS distance_km,
+       max(leg_knots) AS max_leg_knots
+FROM ({CLEAN_LEGS_SQL}) GROUP BY 1, 2
+"""
+
+TOP_VESSELS_BY_DISTANCE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY distance_km DESC, mmsi) AS INTEGER) AS rank, mmsi, distance_km
+FROM (SELECT mmsi, sum(distance_km) AS distance_km FROM ({VESSEL_DAILY_DISTANCE_SQL}) GROUP BY mmsi)
+ORDER BY distance_km DESC, mmsi LIMIT 20
+"""
+
+VOYAGE_SEGMENTS_SQL = f"""
+WITH s AS (
+  SELECT *, sum(CASE WHEN leg_km IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY mmsi ORDER BY timestamp
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg
+  FROM ({CLEAN_LEGS_SQL})
+)
+SELECT mmsi, min(timestamp) AS segment_start, max(timestamp) AS segment_end, count(*) AS reports,
+       coalesce(sum(leg_km), 0) AS distance_km
+FROM s GROUP BY mmsi, seg
+"""
+
+VESSEL_ACTIVITY_SUMMARY_SQL = f"""
+WITH c AS (SELECT mmsi, count(*) AS n, min(timestamp) AS f, max(timestamp) AS l FROM ({CLEAN_TRACKS_SQL}) GROUP BY mmsi),
+r AS (
+  SELECT mmsi, count(*) AS raw_rows,
+         count(*) FILTER (WHERE timestamp >= {PERIOD_START} AND timestamp < {PERIOD_END}) AS period_rows,
+         count(*) FILTER (WHERE timestamp >= {PERIOD_START} AND timestamp < {PERIOD_END} AND {VALID_CONDITION_SQL}
+                          AND {haversine_sql('latitude', 'longitude', '55.225', '14.245')} <= 92.6) AS area_rows
+  FROM positions GROUP BY mmsi
+)
+SELECT r.mmsi, raw_rows, period_rows, area_rows, coalesce(c.n, 0) AS clean_rows, c.f AS first_clean, c.l AS last_clean
+FROM r LEFT JOIN c ON c.mmsi = r.mmsi
+"""
+
+VESSEL_SPEED_PROFILE_SQL = f"""
+SELECT mmsi, count(*) AS reports, avg(sog) AS mean_sog, quantile_disc(sog, 0.5) AS median_sog, max(sog) AS max_sog
+FROM ({CLEAN_TRACKS_SQL}) WHERE sog IS NOT NULL GROUP BY mmsi
+"""
+
+SHIP_TYPE_MIX_SQL = f"""
+SELECT ship_type, count(DISTINCT mmsi) AS vessels, count(*) AS reports, avg(sog) AS avg_sog, max(sog) AS max_sog
+FROM ({CLEAN_TRACKS_SQL}) GROUP BY ship_type
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+WITH a AS (
+  SELECT date_trunc('hour', timezone('UTC', timestamp)) AS hour, count(*) AS area_reports,
+         count(DISTINCT mmsi) AS area_vessels
+  FROM ({RADIUS_FILTER_SQL}) WHERE timestamp >= {PERIOD_START} AND timestamp < {PERIOD_END} GROUP BY 1
+), c AS (
+  SELECT date_trunc('hour', timezone('UTC', timestamp)) AS hour, count(*) AS clean_reports
+  FROM ({CLEAN_TRACKS_SQL}) GROUP BY 1
+)
+SELECT timezone('UTC', a.hour) AS hour, area_reports, area_vessels, coalesce(clean_reports, 0) AS clean_reports
+FROM a LEFT JOIN c ON c.hour = a.hour
+"""
+
+TRACK_GAPS_SQL = f"""
+SELECT mmsi, prev_timestamp AS gap_start, timestamp AS gap_end, seconds_from_prev AS gap_seconds,
+       distance_from_prev_km AS gap_km
+FROM ({LEG_KINEMATICS_SQL}) WHERE seconds_from_prev > 1800
+"""
+
+STOP_EPISODES_SQL = f"""
+WITH l AS (
+  SELECT mmsi, timestamp, latitude, longitude, NOT ({MOVING_SQL}) AS still FROM ({LEG_KINEMATICS_SQL})
+), r AS (
+  SELECT *, sum(CASE WHEN still AND (ps IS NULL OR NOT ps) THEN 1 ELSE 0 END)
+            OVER (PARTITION BY mmsi ORDER BY timestamp, latitude, longitude
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM (SELECT *, lag(still) OVER (PARTITION BY mmsi ORDER BY timestamp, latitude, longitude) AS ps FROM l)
+)
+SELECT mmsi, min(timestamp) AS stop_start, max(timestamp) AS stop_end, count(*) AS reports,
+       avg(latitude) AS mean_latitude, avg(longitude) AS mean_longitude
+FROM r WHERE still GROUP BY mmsi, run
+HAVING count(*) >= 2 AND epoch(max(timestamp)) - epoch(min(timestamp)) >= 600
+"""
+
+JUMP_COUNTS_SQL = f"""
+SELECT mmsi, count(*) AS reports, count(*) FILTER (WHERE NOT {JUMP_OK_SQL}) AS rejected,
+       (count(*) FILTER (WHERE NOT {JUMP_OK_SQL})) / count(*) AS rejected_share
+FROM ({LEG_KINEMATICS_SQL}) GROUP BY mmsi
+"""
+
+DUPLICATE_REPORT_STATS_SQL = """
+WITH e AS (SELECT *, count(*) AS n FROM positions GROUP BY ALL),
+k AS (SELECT mmsi, timestamp, latitude, longitude, sum(n) AS n, count(*) AS variants FROM e GROUP BY 1, 2, 3, 4),
+v AS (SELECT mmsi, sum(n) AS rows, sum(variants) AS dr, count(*) AS dk FROM k GROUP BY mmsi),
+c AS (
+  SELECT mmsi, count(*) AS conflict_seconds FROM (
+    SELECT mmsi, timestamp FROM k WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    GROUP BY mmsi, timestamp HAVING count(*) >= 2
+  ) GROUP BY mmsi
+)
+SELECT v.mmsi, CAST(rows AS BIGINT) AS rows, CAST(rows - dr AS BIGINT) AS exact_copies,
+       CAST(rows - dk AS BIGINT) AS key_copies, coalesce(c.conflict_seconds, 0) AS conflict_seconds
+FROM v LEFT JOIN c ON c.mmsi = v.mmsi
+"""
+
+NAME_SQL = "nullif(ltrim(regexp_replace(vessel_name, '[@ ]+$', '')), '')"
+
+DATA_QUALITY_SUMMARY_SQL = f"""
+SELECT unnest(['latitude_null', 'latitude_nan', 'latitude_out_of_range', 'longitude_null', 'longitude_out_of_range',
+               'zero_point', 'sog_null', 'sog_not_available', 'sog_out_of_range', 'cog_not_available',
+               'heading_not_available', 'nav_status_null', 'name_missing', 'before_period', 'after_period',
+               'received_before_sent']) AS "check",
+       unnest([
+         count(*) FILTER (WHERE latitude IS NULL),
+         count(*) FILTER (WHERE isnan(latitude)),
+         count(*) FILTER (WHERE NOT isnan(latitude) AND (latitude < -90 OR latitude > 90)),
+         count(*) FILTER (WHERE longitude IS NULL),
+         count(*) FILTER (WHERE NOT isnan(longitude) AND (longitude < -180 OR longitude > 180)),
+         count(*) FILTER (WHERE latitude = 0 AND longitude = 0),
+         count(*) FILTER (WHERE sog IS NULL),
+         count(*) FILTER (WHERE sog = 102.3),
+         count(*) FILTER (WHERE NOT isnan(sog) AND sog <> 102.3 AND (sog < 0 OR sog > 80)),
+         count(*) FILTER (WHERE cog = 360),
+         count(*) FILTER (WHERE heading = 511),
+         count(*) FILTER (WHERE nav_status IS NULL),
+         count(*) FILTER (WHERE {NAME_SQL} IS NULL),
+         count(*) FILTER (WHERE timestamp < {PERIOD_START}),
+         count(*) FILTER (WHERE timestamp >= {PERIOD_END}),
+         count(*) FILTER (WHERE received_at < timestamp)
+       ]) AS rows
+FROM positions
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT {utc_day('timestamp')} AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch(received_at) - epoch(timestamp) > 300) AS late_5min,
+       count(*) FILTER (WHERE epoch(received_at) - epoch(timestamp) > 3600) AS late_1h,
+       CAST(max(epoch(received_at) - epoch(timestamp)) AS BIGINT) AS max_delay_seconds
+FROM positions GROUP BY 1
+"""
+
+VESSEL_NAMES_SQL = f"""
+SELECT mmsi, arg_min(name, (-epoch_us(timestamp), name)) AS current_name, count(*) AS named_reports
+FROM (SELECT mmsi, timestamp, {NAME_SQL} AS name FROM positions) WHERE name IS NOT NULL GROUP BY mmsi
+"""
+
+NAME_HISTORY_SQL = f"""
+WITH n AS (SELECT mmsi, timestamp, {NAME_SQL} AS name FROM positions),
+r AS (
+  SELECT *, sum(CASE WHEN pn IS NULL OR pn <> name THEN 1 ELSE 0 END)
+            OVER (PARTITION BY mmsi ORDER BY timestamp, name ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM (SELECT *, lag(name) OVER (PARTITION BY mmsi ORDER BY timestamp, name) AS pn FROM n WHERE name IS NOT NULL)
+), g AS (SELECT mmsi, run, any_value(name) AS name, min(timestamp) AS valid_from FROM r GROUP BY mmsi, run)
+SELECT mmsi, name, valid_from, lead(valid_from) OVER (PARTITION BY mmsi ORDER BY run) AS valid_to FROM g
+"""
+
+VALID_DEDUPED_SQL = f"SELECT * FROM ({DEDUPE_POSITIONS_SQL}) WHERE {VALID_CONDITION_SQL}"
+
+AREA_INSIDE_SQL = f"""
+SELECT p.*, w.area_id, w.period_start, w.period_end,
+       (p.timestamp >= w.period_start AND p.timestamp < w.period_end
+        AND {haversine_sql('p.latitude', 'p.longitude', 'w.center_lat', 'w.center_lon')} <= w.radius_km) AS inside
+FROM ({VALID_DEDUPED_SQL}) p, watch_areas w
+"""
+
+WATCH_AREA_MEMBERSHIP_SQL = f"""
+SELECT area_id, mmsi, count(*) AS reports, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM ({AREA_INSIDE_SQL}) WHERE inside GROUP BY area_id, mmsi
+"""
+
+GEOFENCE_TRANSITIONS_SQL = f"""
+WITH s AS (
+  SELECT *, lag(inside) OVER (PARTITION BY area_id, mmsi ORDER BY timestamp, latitude, longitude) AS prev_inside
+  FROM ({AREA_INSIDE_SQL}) WHERE timestamp >= period_start AND timestamp < period_end
+)
+SELECT area_id, mmsi, timestamp, latitude, longitude,
+       CASE WHEN inside THEN 'enter' ELSE 'exit' END AS transition
+FROM s WHERE (inside AND (prev_inside IS NULL OR NOT prev_inside)) OR (NOT inside AND prev_inside)
+"""
+
+REVIEW_LABEL_CONSENSUS_SQL = """
+WITH v AS (
+  SELECT mmsi_a, mmsi_b, event_time, verdict, count(*) AS n, max(reviewed_at) AS latest
+  FROM encounter_reviews WHERE verdict IS NOT NULL GROUP BY ALL
+), c AS (
+  SELECT mmsi_a, mmsi_b, event_time, arg_min(verdict, (-n, -epoch_us(latest), verdict)) AS consensus,
+         count(*) AS kinds
+  FROM v GROUP BY ALL
+), t AS (SELECT mmsi_a, mmsi_b, event_time, count(*) AS reviews FROM encounter_reviews GROUP BY ALL)
+SELECT t.mmsi_a, t.mmsi_b, t.event_time, t.reviews, c.consensus, coalesce(c.kinds, 0) <= 1 AS agreed
+FROM t LEFT JOIN c USING (mmsi_a, mmsi_b, event_time)
+"""
+
+
+def _support_join_sql(pairs_sql: str) -> str:
+    return f"""
+WITH p AS ({pairs_sql}), t AS ({CLEAN_TRACKS_SQL}),
+s AS (
+  SELECT p.*,
+    (SELECT count(*) FROM t WHERE t.mmsi = p.mmsi_a AND abs(epoch(t.timestamp) - epoch(p.event_timestamp)) <= 600)
+      AS points_a,
+    (SELECT count(*) FROM t WHERE t.mmsi = p.mmsi_a AND t.timestamp < p.event_timestamp
+       AND epoch(p.event_timestamp) - epoch(t.timestamp) <= 600) AS points_before_a,
+    (SELECT count(*) FROM t WHERE t.mmsi = p.mmsi_a AND t.timestamp > p.event_timestamp
+       AND epoch(t.timestamp) - epoch(p.event_timestamp) <= 600) AS points_after_a,
+    (SELECT count(*) FROM t WHERE t.mmsi = p.mmsi_b AND abs(epoch(t.timestamp) - epoch(p.event_timestamp)) <= 600)
+      AS points_b,
+    (SELECT count(*) FROM t WHERE t.mmsi = p.mmsi_b AND t.timestamp < p.event_timestamp
+       AND epoch(p.event_timestamp) - epoch(t.timestamp) <= 600) AS points_before_b,
+    (SELECT count(*) FROM t WHERE t.mmsi = p.mmsi_b AND t.timestamp > p.event_timestamp
+       AND epoch(t.timestamp) - epoch(p.event_timestamp) <= 600) AS points_after_b
+  FROM p
+)
+SELECT * FROM s WHERE points_a >= 5 AND points_b >= 5 AND points_before_a >= 2 AND points_after_a >= 2
+  AND points_before_b >= 2 AND points_after_b >= 2
+"""
+
+
+ALL_VALIDATED_ENCOUNTERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY {ENCOUNTER_ORDER_SQL}) AS rank, mmsi_a, mmsi_b, timestamp_a, timestamp_b,
+       event_timestamp, distance_meters, time_delta_seconds, points_a, points_before_a, points_after_a,
+       points_b, points_before_b, points_after_b
+FROM ({_support_join_sql(PROXIMITY_JOIN_SQL)})
+"""
+
+DAILY_CLOSEST_ENCOUNTERS_SQL = f"""
+WITH d AS (
+  SELECT *, {utc_day('event_timestamp')} AS day,
+         CAST(row_number() OVER (PARTITION BY {utc_day('event_timestamp')} ORDER BY {ENCOUNTER_ORDER_SQL}) AS INTEGER)
+           AS rank_in_day
+  FROM ({PROXIMITY_JOIN_SQL})
+), top AS (SELECT * FROM d WHERE rank_in_day <= 50)
+SELECT day, rank_in_day, mmsi_a, mmsi_b, event_timestamp, distance_meters, time_delta_seconds, points_a,
+       points_before_a, points_after_a, points_b, points_before_b, points_after_b
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rank_in_day) AS k FROM ({_support_join_sql('SELECT * FROM top')}))
+WHERE k = 1
+"""
+
+PARTITION_POSITIONS_SQL = f"SELECT {utc_day('timestamp')} AS day, count(*) AS rows FROM positions GROUP BY 1"
+
+POSITIONS_UPSERT_SQL = """
+SELECT timestamp, mmsi, latitude, longitude, nav_status, sog, cog, heading, vessel_name, ship_type, mobile_type,
+       received_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi, timestamp, latitude, longitude ORDER BY received_at DESC,
+         sog ASC NULLS LAST, cog ASC NULLS LAST, heading ASC NULLS LAST, nav_status ASC NULLS LAST,
+         vessel_name ASC NULLS LAST, ship_type ASC NULLS LAST, mobile_type ASC NULLS LAST) AS rn
+  FROM positions WHERE mmsi IS NOT NULL AND timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+) WHERE rn = 1
+"""
