@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators import approx, areas, feed_quality, names, pair_stats, reviews, support, track_stats
+from wakeline.operators import approx, areas, feed_quality, graph, names, pair_stats, resample, reviews, support, track_stats
 from wakeline.operators.filters import period_filter, valid_condition, valid_positions, within_radius_condition
 from wakeline.operators.tracks import dedupe_positions
 from wakeline.plans import encounters
@@ -283,3 +283,24 @@ def positions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     weeks = [dt.datetime(2021, 11, 24, tzinfo=UTC) + dt.timedelta(days=7 * i) for i in range(7)]
     return upsert_in_batches(read_positions(spark, tables_dir), root, weeks)
 
+
+
+def resampled_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute positions of each moving vessel, interpolated between cleaned reports."""
+    return resample.resampled_tracks(_tracks(spark, tables_dir))
+
+
+def interpolated_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessel pairs within 100 m at a common minute of their interpolated tracks."""
+    return resample.interpolated_encounters(resample.resampled_tracks(_tracks(spark, tables_dir)))
+
+
+def convoy_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessel pairs within 500 m for ten or more consecutive minutes."""
+    return resample.convoy_detection(resample.resampled_tracks(_tracks(spark, tables_dir)))
+
+
+def encounter_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessels grouped into clusters connected through chains of close encounters."""
+    pairs, _ = _pairs(spark, tables_dir)
+    return graph.encounter_clusters(pairs)

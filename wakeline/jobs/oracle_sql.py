@@ -687,3 +687,55 @@ FROM (
   FROM positions WHERE mmsi IS NOT NULL AND timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
 ) WHERE rn = 1
 """
+
+RESAMPLED_TRACKS_SQL = f"""
+WITH l AS (
+  SELECT mmsi, epoch(pt) AS t0, plat AS lat0, plon AS lon0, epoch(timestamp) AS t1, latitude AS lat1,
+         longitude AS lon1
+  FROM ({CLEAN_LEGS_SQL}) WHERE leg_km IS NOT NULL
+), m AS (
+  SELECT *, unnest(generate_series(CAST(ceil(t0 / 60) * 60 AS BIGINT), CAST(floor(t1 / 60) * 60 AS BIGINT), 60)) AS ms
+  FROM l
+)
+SELECT DISTINCT mmsi, to_timestamp(ms) AS minute,
+  CASE WHEN ms = t0 THEN lat0 WHEN ms = t1 THEN lat1 ELSE lat0 + ((lat1 - lat0) * (ms - t0)) / (t1 - t0) END AS latitude,
+  CASE WHEN ms = t0 THEN lon0 WHEN ms = t1 THEN lon1 ELSE lon0 + ((lon1 - lon0) * (ms - t0)) / (t1 - t0) END AS longitude
+FROM m
+"""
+
+
+def _minute_pairs_sql(max_m: float) -> str:
+    return f"""
+WITH r AS ({RESAMPLED_TRACKS_SQL})
+SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.minute,
+       1000 * {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_meters
+FROM r a JOIN r b ON a.minute = b.minute AND a.mmsi < b.mmsi
+WHERE 1000 * {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= {max_m}
+"""
+
+
+INTERPOLATED_ENCOUNTERS_SQL = _minute_pairs_sql(100)
+
+CONVOY_DETECTION_SQL = f"""
+WITH j AS ({_minute_pairs_sql(500)}),
+r AS (
+  SELECT *, sum(CASE WHEN pm IS NULL OR epoch(minute) - epoch(pm) <> 60 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM (SELECT *, lag(minute) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY minute) AS pm FROM j)
+)
+SELECT mmsi_a, mmsi_b, min(minute) AS start_minute, max(minute) AS end_minute, count(*) AS minutes,
+       max(distance_meters) AS max_distance_meters
+FROM r GROUP BY mmsi_a, mmsi_b, run HAVING count(*) >= 10
+"""
+
+ENCOUNTER_CLUSTERS_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT DISTINCT mmsi_a AS s, mmsi_b AS d FROM ({PROXIMITY_JOIN_SQL})
+  UNION SELECT DISTINCT mmsi_b, mmsi_a FROM ({PROXIMITY_JOIN_SQL})
+), reach(node, label) AS (
+  SELECT s, s FROM e
+  UNION
+  SELECT e.d, reach.label FROM reach JOIN e ON e.s = reach.node
+), c AS (SELECT node, min(label) AS component_id FROM reach GROUP BY node)
+SELECT node AS mmsi, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM c
+"""
