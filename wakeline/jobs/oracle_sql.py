@@ -739,3 +739,69 @@ WITH RECURSIVE e AS (
 ), c AS (SELECT node, min(label) AS component_id FROM reach GROUP BY node)
 SELECT node AS mmsi, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM c
 """
+
+# ---- streaming jobs: their final results, stated over the whole table -----------------------
+
+FIRST_ARRIVAL_ORDER_SQL = (
+    "received_at ASC, sog ASC NULLS LAST, cog ASC NULLS LAST, heading ASC NULLS LAST, nav_status ASC NULLS LAST, "
+    "vessel_name ASC NULLS LAST, ship_type ASC NULLS LAST, mobile_type ASC NULLS LAST"
+)
+
+STREAMING_DEDUPE_STORE_SQL = f"""
+SELECT timestamp, mmsi, latitude, longitude, nav_status, sog, cog, heading, vessel_name, ship_type, mobile_type,
+       received_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi, timestamp, latitude, longitude ORDER BY {FIRST_ARRIVAL_ORDER_SQL}) AS rn
+  FROM positions WHERE mmsi IS NOT NULL AND timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+) WHERE rn = 1
+"""
+
+STREAMING_LAST_POSITION_SQL = f"""
+SELECT mmsi, timestamp, latitude, longitude, sog, cog, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY timestamp DESC, received_at ASC, latitude ASC,
+                               longitude ASC, sog ASC NULLS LAST) AS rn
+  FROM positions WHERE {VALID_CONDITION_SQL}
+) WHERE rn = 1
+"""
+
+STREAMING_AREA_ALERTS_SQL = f"""
+WITH i AS (
+  SELECT p.*, w.area_id FROM positions p, watch_areas w
+  WHERE {VALID_CONDITION_SQL.replace('mmsi', 'p.mmsi').replace('timestamp', 'p.timestamp').replace('latitude', 'p.latitude').replace('longitude', 'p.longitude')}
+    AND p.timestamp >= w.period_start AND p.timestamp < w.period_end
+    AND {haversine_sql('p.latitude', 'p.longitude', 'w.center_lat', 'w.center_lon')} <= w.radius_km
+)
+SELECT area_id, mmsi, arg_min(timestamp, (timestamp, latitude, longitude)) AS first_timestamp,
+       arg_min(latitude, (timestamp, latitude, longitude)) AS latitude,
+       arg_min(longitude, (timestamp, latitude, longitude)) AS longitude, min(received_at) AS alerted_at
+FROM i GROUP BY area_id, mmsi
+"""
+
+ELIGIBLE_REPORTS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi, timestamp, latitude, longitude ORDER BY {FIRST_ARRIVAL_ORDER_SQL}) AS rn
+  FROM ({RADIUS_FILTER_SQL})
+  WHERE timestamp >= {PERIOD_START} AND timestamp < {PERIOD_END} AND sog >= 0.5 AND sog <= 80
+    AND NOT (lower(coalesce(nav_status, '')) LIKE '%at anchor%' OR lower(coalesce(nav_status, '')) LIKE '%anchored%'
+             OR lower(coalesce(nav_status, '')) LIKE '%moored%' OR lower(coalesce(nav_status, '')) LIKE '%aground%'
+             OR lower(coalesce(nav_status, '')) LIKE '%not defined%')
+) WHERE rn = 1
+"""
+
+STREAMING_ENCOUNTER_ALERTS_SQL = f"""
+WITH e AS ({ELIGIBLE_REPORTS_SQL})
+SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.timestamp AS timestamp_a, b.timestamp AS timestamp_b,
+       1000 * {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_meters,
+       greatest(a.received_at, b.received_at) AS alerted_at
+FROM e a JOIN e b ON a.mmsi < b.mmsi AND b.timestamp >= a.timestamp - INTERVAL 60 SECOND
+ AND b.timestamp <= a.timestamp + INTERVAL 60 SECOND
+WHERE 1000 * {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= 100
+"""
+
+STREAMING_TRAFFIC_COUNTS_SQL = f"""
+SELECT to_timestamp(CAST(floor(epoch(timestamp) / 600) * 600 AS BIGINT)) AS window_start,
+       count(DISTINCT (mmsi, timestamp, latitude, longitude)) AS reports, count(DISTINCT mmsi) AS vessels,
+       count(*) AS raw_rows
+FROM ({RADIUS_FILTER_SQL}) WHERE timestamp >= {PERIOD_START} AND timestamp < {PERIOD_END}
+GROUP BY 1
+"""

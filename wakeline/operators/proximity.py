@@ -30,6 +30,7 @@ cell's population stays bounded by the traffic of two minutes.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,27 +106,30 @@ class CellGrid:
         return F.when(ratio.isNull() | (ratio >= 1.0) | (dlon >= 180.0), all_cells).otherwise(bounded)
 
 
-def _side(df: DataFrame, suffix: str) -> list[Column]:
-    return [F.col(c).alias(f"{c}_{suffix}") for c in PAIR_SOURCE_COLUMNS]
+def _side(columns: Sequence[str], suffix: str) -> list[Column]:
+    return [F.col(c).alias(f"{c}_{suffix}") for c in columns]
 
 
 def proximity_join(
     df: DataFrame,
     settings: EncounterSettings = EncounterSettings(),
     reference_lat: float = AreaSettings.center_lat,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every pair of reports from two vessels within the distance and time limits.
 
     One row per pair with ``mmsi_a < mmsi_b``, described by the 19 encounter
     columns: the event time is the earlier report time and the event position the
     mean of the two points. ``reference_lat`` only tunes the grid (use the
-    latitude of the data's area); results never depend on it.
+    latitude of the data's area); results never depend on it. ``carry`` columns
+    of each report are kept as ``<name>_a`` and ``<name>_b`` after the 19 columns.
     """
     grid = CellGrid(settings.max_distance_m, settings.max_time_delta_s, reference_lat, settings.cell_factor)
-    base = df.select(*PAIR_SOURCE_COLUMNS).withColumn("_s", F.unix_seconds("timestamp"))
+    source = [*PAIR_SOURCE_COLUMNS, *[c for c in carry if c not in PAIR_SOURCE_COLUMNS]]
+    base = df.select(*source).withColumn("_s", F.unix_seconds("timestamp"))
 
     home = base.select(
-        *_side(base, "a"),
+        *_side(source, "a"),
         F.col("_s").alias("_s_a"),
         *grid.home(F.col("_s"), F.col("latitude"), F.col("longitude")),
     )
@@ -144,7 +148,7 @@ def proximity_join(
             ),
         )
     )
-    probe = base.select(*_side(base, "b"), F.col("_s").alias("_s_b"), F.inline(box))
+    probe = base.select(*_side(source, "b"), F.col("_s").alias("_s_b"), F.inline(box))
     max_km = settings.max_distance_m / 1000.0
     cond = (
         (F.col("_tb") == F.col("_tb_b"))
@@ -155,11 +159,12 @@ def proximity_join(
         & (haversine_km("latitude_a", "longitude_a", "latitude_b", "longitude_b") <= max_km)
     )
     pairs = home.join(probe, cond, "inner")
-    return describe_pairs(pairs)
+    extra = [f"{c}_{side}" for c in carry if c not in PAIR_SOURCE_COLUMNS for side in ("a", "b")]
+    return describe_pairs(pairs, extra)
 
 
-def describe_pairs(pairs: DataFrame) -> DataFrame:
-    """The 19 encounter columns from joined ``_a`` / ``_b`` report columns."""
+def describe_pairs(pairs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The 19 encounter columns from joined ``_a`` / ``_b`` report columns, then ``extra``."""
     return pairs.select(
         "mmsi_a",
         "vessel_name_a",
@@ -180,4 +185,5 @@ def describe_pairs(pairs: DataFrame) -> DataFrame:
         "sog_b",
         "cog_a",
         "cog_b",
-    ).select(*ENCOUNTER_COLUMNS)
+        *extra,
+    ).select(*ENCOUNTER_COLUMNS, *extra)
