@@ -123,3 +123,11 @@ def encounter_report_from_positions(spark: SparkSession, tables_dir: str) -> Dat
     tracks = _tracks(spark, tables_dir)
     event = encounters.validate_encounters(encounters.find_encounters(tracks, EncounterSettings()), tracks)
     return encounters.format_report(event)
+
+
+def incremental_encounter_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close report pairs found one day per run with state carried across days."""
+    from wakeline.plans.incremental import encounter_scan
+    from wakeline.plans.storage import work_folder
+
+    return encounter_scan(read_positions(spark, tables_dir), work_folder(spark, "incremental-encounters"))

@@ -59,3 +59,10 @@ def encounter_report_from_table(spark: SparkSession, tables_dir: str) -> DataFra
     """The whole job on decoded position reports, with its output folders."""
     root = work_folder(spark, "encounter-report")
     return run_encounter_job(read_positions(spark, tables_dir), f"{root}/outputs")
+
+
+def incremental_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed loaded file by file over several runs, each file exactly once."""
+    from wakeline.plans.incremental import ingest_all
+
+    return ingest_all(_lines(spark, tables_dir), work_folder(spark, "incremental-ingest"), files_per_run=2)

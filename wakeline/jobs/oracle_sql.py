@@ -805,3 +805,9 @@ SELECT to_timestamp(CAST(floor(epoch(timestamp) / 600) * 600 AS BIGINT)) AS wind
 FROM ({RADIUS_FILTER_SQL}) WHERE timestamp >= {PERIOD_START} AND timestamp < {PERIOD_END}
 GROUP BY 1
 """
+
+INCREMENTAL_FEED_INGEST_SQL = f"""
+SELECT * FROM ({PARSE_REPORTS_SQL}) WHERE timestamp >= {PERIOD_START} AND timestamp < {PERIOD_END}
+"""
+
+INCREMENTAL_ENCOUNTER_SCAN_SQL = PROXIMITY_JOIN_SQL
