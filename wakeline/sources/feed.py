@@ -92,8 +92,10 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 def _bound_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Data lines of ``.csv`` files with their raw text and header-bound string fields."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "") & is_csv_path(F.col("file_path")))
-    joined = data.join(layouts.where(F.col("status") != "ignored"), "file_path", "inner")
-    fields = split_csv_fields(F.col("line"))
+    # Split each line once; every column below reads the same field array.
+    split = data.select("file_path", "line_no", "line", split_csv_fields(F.col("line")).alias("_fields"))
+    joined = split.join(layouts.where(F.col("status") != "ignored"), "file_path", "inner")
+    fields = F.col("_fields")
     values = []
     for c in POSITION_COLUMNS:
         v = F.when(F.col(f"pos_{c}").isNotNull(), F.try_element_at(fields, F.col(f"pos_{c}")))
