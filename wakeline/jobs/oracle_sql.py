@@ -544,6 +544,11 @@ FROM v LEFT JOIN c ON c.mmsi = v.mmsi
 
 NAME_SQL = "nullif(ltrim(regexp_replace(vessel_name, '[@ ]+$', '')), '')"
 
+
+def nan_sql(c: str) -> str:
+    """NaN test that also catches NaN bit patterns DuckDB's isnan misses (by their text form)."""
+    return f"(isnan({c}) OR lower(CAST({c} AS VARCHAR)) LIKE '%nan%')"
+
 DATA_QUALITY_SUMMARY_SQL = f"""
 SELECT unnest(['latitude_null', 'latitude_nan', 'latitude_out_of_range', 'longitude_null', 'longitude_out_of_range',
                'zero_point', 'sog_null', 'sog_not_available', 'sog_out_of_range', 'cog_not_available',
@@ -551,14 +556,14 @@ SELECT unnest(['latitude_null', 'latitude_nan', 'latitude_out_of_range', 'longit
                'received_before_sent']) AS "check",
        unnest([
          count(*) FILTER (WHERE latitude IS NULL),
-         count(*) FILTER (WHERE isnan(latitude)),
-         count(*) FILTER (WHERE NOT isnan(latitude) AND (latitude < -90 OR latitude > 90)),
+         count(*) FILTER (WHERE {nan_sql('latitude')}),
+         count(*) FILTER (WHERE NOT {nan_sql('latitude')} AND (latitude < -90 OR latitude > 90)),
          count(*) FILTER (WHERE longitude IS NULL),
-         count(*) FILTER (WHERE NOT isnan(longitude) AND (longitude < -180 OR longitude > 180)),
+         count(*) FILTER (WHERE NOT {nan_sql('longitude')} AND (longitude < -180 OR longitude > 180)),
          count(*) FILTER (WHERE latitude = 0 AND longitude = 0),
          count(*) FILTER (WHERE sog IS NULL),
          count(*) FILTER (WHERE sog = 102.3),
-         count(*) FILTER (WHERE NOT isnan(sog) AND sog <> 102.3 AND (sog < 0 OR sog > 80)),
+         count(*) FILTER (WHERE NOT {nan_sql('sog')} AND sog <> 102.3 AND (sog < 0 OR sog > 80)),
          count(*) FILTER (WHERE cog = 360),
          count(*) FILTER (WHERE heading = 511),
          count(*) FILTER (WHERE nav_status IS NULL),
