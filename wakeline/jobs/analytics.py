@@ -11,7 +11,7 @@ from wakeline.operators import approx, areas, feed_quality, graph, names, pair_s
 from wakeline.operators.filters import period_filter, valid_condition, valid_positions, within_radius_condition
 from wakeline.operators.tracks import dedupe_positions
 from wakeline.plans import encounters
-from wakeline.plans.storage import work_folder
+from wakeline.plans.storage import reuse, work_folder
 from wakeline.plans.storage_jobs import partition_by_day, upsert_in_batches
 from wakeline.schema import ENCOUNTER_ORDER, POSITION_COLUMNS
 from wakeline.settings import AreaSettings, EncounterSettings, SupportSettings
@@ -31,6 +31,12 @@ def _pairs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return encounters.all_pairs(tracks), tracks
 
 
+def _shared_pairs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Tracks and pairs computed once each, for jobs that read both in several branches."""
+    tracks = reuse(_tracks(spark, tables_dir))
+    return reuse(encounters.all_pairs(tracks)), tracks
+
+
 def vessel_pair_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close encounters summarised per pair of vessels."""
     pairs, _ = _pairs(spark, tables_dir)
@@ -51,7 +57,7 @@ def encounter_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encounter_type_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessel and report pairs by the pair of ship types that met."""
-    pairs, tracks = _pairs(spark, tables_dir)
+    pairs, tracks = _shared_pairs(spark, tables_dir)
     return pair_stats.encounter_type_matrix(pairs, tracks)
 
 
@@ -65,9 +71,9 @@ def ghost_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_closest_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: the closest trusted encounter among that day's 50 closest report pairs."""
-    pairs, tracks = _pairs(spark, tables_dir)
+    pairs, tracks = _shared_pairs(spark, tables_dir)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("event_timestamp") / 86400).cast("int"))
-    top = pair_stats.top_k_per_group(pairs.withColumn("day", day), ["day"], ENCOUNTER_ORDER, 50, "rank_in_day")
+    top = reuse(pair_stats.top_k_per_group(pairs.withColumn("day", day), ["day"], ENCOUNTER_ORDER, 50, "rank_in_day"))
     checked = support.with_support_counts(top, tracks, SupportSettings())
     passing = checked.where(support.passes_support(SupportSettings()))
     # At most 50 rows per day remain.

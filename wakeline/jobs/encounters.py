@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import cells, ranking, support
 from wakeline.plans import encounters
+from wakeline.plans.storage import reuse
 from wakeline.schema import ENCOUNTER_ORDER
 from wakeline.settings import EncounterSettings, JobSettings, SupportSettings
 from wakeline.sources.tables import read_positions
@@ -15,6 +16,11 @@ def _tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encounters.clean_tracks(read_positions(spark, tables_dir))
 
 
+def _shared_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned tracks computed once, for jobs that read them in several branches."""
+    return reuse(_tracks(spark, tables_dir))
+
+
 def space_time_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned reports with their one-minute bucket and 100 m planar cell."""
     out = cells.space_time_cells(_tracks(spark, tables_dir))
@@ -43,7 +49,7 @@ def rank_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _numbered_candidates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    tracks = _tracks(spark, tables_dir)
+    tracks = _shared_tracks(spark, tables_dir)
     return support.number_candidates(encounters.find_encounters(tracks)), tracks
 
 
@@ -66,19 +72,19 @@ def track_support(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 numbered candidates with six support counts and the pass verdict."""
-    tracks = _tracks(spark, tables_dir)
+    tracks = _shared_tracks(spark, tables_dir)
     return encounters.candidates_with_support(encounters.find_encounters(tracks), tracks)
 
 
 def validate_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The closest candidate whose vessels both have enough track around it."""
-    tracks = _tracks(spark, tables_dir)
+    tracks = _shared_tracks(spark, tables_dir)
     return encounters.validate_encounters(encounters.find_encounters(tracks), tracks)
 
 
 def trajectory_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both vessels' cleaned reports within ten minutes of the validated event."""
-    tracks = _tracks(spark, tables_dir)
+    tracks = _shared_tracks(spark, tables_dir)
     event = encounters.validate_encounters(encounters.find_encounters(tracks), tracks)
     return encounters.trajectory_window(tracks, event, JobSettings().trajectory_half_window_s)
 
@@ -95,8 +101,8 @@ def stage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_validated_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every close pair whose vessels both have enough track support, ranked, no limit."""
-    tracks = _tracks(spark, tables_dir)
-    pairs = encounters.all_pairs(tracks)
+    tracks = _shared_tracks(spark, tables_dir)
+    pairs = reuse(encounters.all_pairs(tracks))
     supported = support.with_support_counts(pairs, tracks, SupportSettings())
     passing = supported.where(support.passes_support(SupportSettings()))
     ranked = ranking.number_rows(passing, ENCOUNTER_ORDER, "rank")
@@ -120,7 +126,7 @@ def all_validated_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encounter_report_from_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The formatted one-row report of the validated event (no output folders)."""
-    tracks = _tracks(spark, tables_dir)
+    tracks = _shared_tracks(spark, tables_dir)
     event = encounters.validate_encounters(encounters.find_encounters(tracks, EncounterSettings()), tracks)
     return encounters.format_report(event)
 

@@ -23,6 +23,7 @@ from wakeline.operators.filters import (
     within_radius_condition,
 )
 from wakeline.operators.proximity import proximity_join
+from wakeline.plans.storage import reuse
 from wakeline.operators.ranking import top_k
 from wakeline.operators.support import (
     number_candidates,
@@ -81,7 +82,8 @@ def candidates_with_support(
     candidates: DataFrame, tracks: DataFrame, support: SupportSettings = SupportSettings()
 ) -> DataFrame:
     """Candidates numbered from 1 as ``event_id``, with the six support counts and ``passes``."""
-    numbered = number_candidates(candidates)
+    # The candidate list is bounded and read by two branches: compute it once.
+    numbered = reuse(number_candidates(candidates))
     supported = support_for_candidates(numbered, tracks, support)
     return supported.withColumn("passes", F.coalesce(passes_support(support), F.lit(False)))
 
@@ -209,7 +211,8 @@ def stage_funnel(positions: DataFrame, settings: JobSettings = JobSettings()) ->
         F.count_if(inside).alias("r3"),
         F.count_distinct(F.when(inside, F.col("mmsi"))).alias("v3"),
     )
-    legs = track_legs(positions, area, cleaning)
+    # Legs, tracks and pairs are each read by several counts: compute each once.
+    legs = reuse(track_legs(positions, area, cleaning))
     moving = F.coalesce(jump_ok(cleaning) & moving_condition(cleaning), F.lit(False))
     leg_counts = legs.agg(
         F.count(F.lit(1)).alias("r4"),
@@ -217,8 +220,8 @@ def stage_funnel(positions: DataFrame, settings: JobSettings = JobSettings()) ->
         F.count_if(moving).alias("r6"),
         F.count_distinct(F.when(moving, F.col("mmsi"))).alias("v6"),
     )
-    tracks = clean_tracks(positions, area, cleaning)
-    pairs = all_pairs(tracks, settings.encounter, area)
+    tracks = reuse(moving_filter(gps_jump_filter(legs, cleaning), cleaning).select(*CLEAN_COLUMNS))
+    pairs = reuse(all_pairs(tracks, settings.encounter, area))
     candidates = top_k(pairs, ENCOUNTER_ORDER, settings.encounter.candidate_limit)
     validated = validate_encounters(candidates, tracks, settings.support)
 

@@ -37,3 +37,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def reuse(df: DataFrame, name: str = "reused") -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder for a plan that reads it several times.
+
+    Without it, each branch reading ``df`` recomputes it: Spark reuses shuffle
+    output between branches, but not a top-k or the operators after the last
+    shuffle. Written as Parquet (computed once, columnar) rather than as an RDD
+    checkpoint, which computes its input a second time for the write.
+    """
+    return materialize(df, f"{work_folder(df.sparkSession, name)}/data")

@@ -59,9 +59,9 @@ class EncounterSettings:
     max_time_delta_s: int = 60
     # Candidates kept for validation; ``None`` keeps every pair.
     candidate_limit: int | None = 50
-    # Blocking cells are this many times the tolerances; 2 lets every report
-    # reach its partners through at most 2 x 2 x 2 cells.
-    cell_factor: float = 2.0
+    # Blocking cells are this many times the tolerances: a report is copied to
+    # (1 + 2 / factor) cells per axis on average, 4.6 copies in all at 3.
+    cell_factor: float = 3.0
 
 
 @dataclass(frozen=True)
