@@ -816,3 +816,20 @@ SELECT * FROM ({PARSE_REPORTS_SQL}) WHERE timestamp >= {PERIOD_START} AND timest
 """
 
 INCREMENTAL_ENCOUNTER_SCAN_SQL = PROXIMITY_JOIN_SQL
+
+ITERATIVE_JUMP_FILTER_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY timestamp, latitude, longitude) AS rn
+  FROM (SELECT {POSITION_COLUMNS_SQL}, distance_to_center_km FROM ({LEG_KINEMATICS_SQL}))
+), walk(mmsi, rn, kept, k_ts, k_lat, k_lon) AS (
+  SELECT mmsi, rn, true, timestamp, latitude, longitude FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.mmsi, r.rn, ok, CASE WHEN ok THEN r.timestamp ELSE w.k_ts END,
+         CASE WHEN ok THEN r.latitude ELSE w.k_lat END, CASE WHEN ok THEN r.longitude ELSE w.k_lon END
+  FROM walk w JOIN r ON r.mmsi = w.mmsi AND r.rn = w.rn + 1,
+  LATERAL (SELECT epoch(r.timestamp) > epoch(w.k_ts) AND
+                  {haversine_sql('w.k_lat', 'w.k_lon', 'r.latitude', 'r.longitude')}
+                  / ((epoch(r.timestamp) - epoch(w.k_ts)) / 3600.0) / 1.852 <= 80 AS ok)
+)
+SELECT {POSITION_COLUMNS_SQL}, distance_to_center_km FROM r JOIN walk USING (mmsi, rn) WHERE kept
+"""

@@ -55,3 +55,11 @@ def moving_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned moving tracks in the default area and month."""
     return encounters.clean_tracks(read_positions(spark, tables_dir))
+
+
+def iterative_jump_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area reports kept by the sequential jump rule (each compared with the last kept report)."""
+    from wakeline.operators.sequential_filter import iterative_jump_filter as sequential
+
+    legs = leg_kinematics(spark, tables_dir)
+    return sequential(legs.select(*POSITION_COLUMNS, "distance_to_center_km"))
