@@ -310,3 +310,25 @@ def encounter_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessels grouped into clusters connected through chains of close encounters."""
     pairs, _ = _pairs(spark, tables_dir)
     return graph.encounter_clusters(pairs)
+
+
+def track_simplification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports each voyage segment needs to stay within 50 m of its full track."""
+    from wakeline.operators.simplify import track_simplification as simplify
+
+    return simplify(_tracks(spark, tables_dir))
+
+
+def port_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ports and anchorages: clusters of places where vessels stop."""
+    from wakeline.operators.places import port_discovery as discover
+
+    stops = track_stats.stop_episodes(encounters.track_legs(read_positions(spark, tables_dir)))
+    return discover(stops)
+
+
+def track_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voyage segments scored for loitering, sharp turns and abrupt speed changes."""
+    from wakeline.operators.places import track_anomaly_scores as score
+
+    return score(_tracks(spark, tables_dir))
