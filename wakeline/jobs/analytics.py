@@ -332,3 +332,23 @@ def track_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wakeline.operators.places import track_anomaly_scores as score
 
     return score(_tracks(spark, tables_dir))
+
+
+def encounter_artefact_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vessel pair that came close, scored by a model of analyst verdicts: ``p_artefact``."""
+    from wakeline.operators.classify import artefact_scores, labelled_pairs, pair_features
+
+    positions = read_positions(spark, tables_dir)
+    tracks = reuse(encounters.clean_tracks(positions))
+    pairs = reuse(encounters.all_pairs(tracks))
+    consensus = reviews.review_label_consensus(read_table(spark, tables_dir, "encounter_reviews"))
+    features = reuse(pair_features(pairs, tracks, positions))
+    return artefact_scores(features, labelled_pairs(consensus, pairs))
+
+
+def ship_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A ship type for every moving vessel that never reports one, predicted from how it moves."""
+    from wakeline.operators.classify import movement_features, predict_ship_types, ship_type_model
+
+    features = reuse(movement_features(_tracks(spark, tables_dir)))
+    return predict_ship_types(features, ship_type_model(features))
