@@ -1,4 +1,4 @@
-"""The planar space-time grid of the original job: one-minute buckets, 100 m cells.
+"""A planar space-time grid around the area centre: one-minute buckets, 100 m cells.
 
 Offsets are planar around a centre, scaled by fixed kilometres per degree. The
 grid tiles the area for inspection and export. The encounter join does not use
