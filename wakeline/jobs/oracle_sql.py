@@ -833,3 +833,5 @@ WITH RECURSIVE r AS (
 )
 SELECT {POSITION_COLUMNS_SQL}, distance_to_center_km FROM r JOIN walk USING (mmsi, rn) WHERE kept
 """
+
+STREAMING_TRACK_CLEANING_SQL = CLEAN_TRACKS_SQL

@@ -73,23 +73,22 @@ def _read_or_empty(spark, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def encounter_scan_day(positions: DataFrame, root: str, day, settings=None) -> None:
-    """Scan one UTC day, using and then replacing the state left by the day before.
+def clean_day(positions: DataFrame, root: str, day, settings=None) -> DataFrame:
+    """Clean one UTC day's reports from the state the day before left; write and return them.
 
-    State: each vessel's last de-duplicated area report so far (the previous
-    report of its first report of the day) and the cleaned reports of the day's
-    last ``max_time_delta_s`` seconds (partners of pairs across midnight).
+    Writes ``clean/day=<day>`` and the new state ``state/day=<day>/last``: each
+    vessel's last de-duplicated area report so far, the previous report of its
+    first report of the next day.
     """
     import datetime as dt
 
     from wakeline.operators.filters import radius_filter, valid_positions
-    from wakeline.operators.proximity import proximity_join
     from wakeline.operators.tracks import dedupe_positions, gps_jump_filter, leg_kinematics, moving_filter
     from wakeline.schema import CLEAN_COLUMNS
     from wakeline.settings import JobSettings
 
     settings = settings or JobSettings()
-    area, cleaning, encounter = settings.area, settings.cleaning, settings.encounter
+    area, cleaning = settings.area, settings.cleaning
     spark = positions.sparkSession
     start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
@@ -107,13 +106,6 @@ def encounter_scan_day(positions: DataFrame, root: str, day, settings=None) -> N
     today = legs.where(~F.col("_carried")).drop("_carried")
     clean = moving_filter(gps_jump_filter(today, cleaning), cleaning).select(*CLEAN_COLUMNS)
     clean.write.mode("overwrite").parquet(f"{root}/clean/day={day}")
-    clean = spark.read.parquet(f"{root}/clean/day={day}")
-
-    tail = _read_or_empty(spark, f"{root}/state/day={prev_day}/tail", clean.schema)
-    both = clean.withColumn("_new", F.lit(True)).unionByName(tail.withColumn("_new", F.lit(False)))
-    pairs = proximity_join(both, encounter, area.center_lat, carry=["_new"])
-    pairs = pairs.where(F.col("_new_a") | F.col("_new_b")).drop("_new_a", "_new_b")
-    pairs.write.mode("overwrite").parquet(f"{root}/pairs/day={day}")
 
     point = F.struct("timestamp", "latitude", "longitude")
     new_last = (
@@ -124,6 +116,35 @@ def encounter_scan_day(positions: DataFrame, root: str, day, settings=None) -> N
         .select("mmsi", "_p.timestamp", "_p.latitude", "_p.longitude")
     )
     new_last.write.mode("overwrite").parquet(f"{root}/state/day={day}/last")
+    return spark.read.parquet(f"{root}/clean/day={day}")
+
+
+def encounter_scan_day(positions: DataFrame, root: str, day, settings=None) -> None:
+    """Scan one UTC day, using and then replacing the state left by the day before.
+
+    State: each vessel's last de-duplicated area report so far (see
+    ``clean_day``) and the cleaned reports of the day's last ``max_time_delta_s``
+    seconds (partners of pairs across midnight).
+    """
+    import datetime as dt
+
+    from wakeline.operators.proximity import proximity_join
+    from wakeline.settings import JobSettings
+
+    settings = settings or JobSettings()
+    area, encounter = settings.area, settings.encounter
+    spark = positions.sparkSession
+    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    prev_day = (start - dt.timedelta(days=1)).date()
+
+    clean = clean_day(positions, root, day, settings)
+    tail = _read_or_empty(spark, f"{root}/state/day={prev_day}/tail", clean.schema)
+    both = clean.withColumn("_new", F.lit(True)).unionByName(tail.withColumn("_new", F.lit(False)))
+    pairs = proximity_join(both, encounter, area.center_lat, carry=["_new"])
+    pairs = pairs.where(F.col("_new_a") | F.col("_new_b")).drop("_new_a", "_new_b")
+    pairs.write.mode("overwrite").parquet(f"{root}/pairs/day={day}")
+
     cutoff = F.lit(end - dt.timedelta(seconds=encounter.max_time_delta_s)).cast("timestamp")
     clean.where(F.col("timestamp") >= cutoff).write.mode("overwrite").parquet(f"{root}/state/day={day}/tail")
     spark.createDataFrame([(str(day),)], "day string").write.mode("overwrite").parquet(f"{root}/done/day={day}")
