@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from wakeline.plans.storage import reuse
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for an undirected edge list ``(src, dst)``; the component is its smallest node.
 
     Each round every node takes the smallest label among itself and its
-    neighbours, until no label changes. Labels are checkpointed every round,
+    neighbours, until no label changes. Labels are written to the checkpoint folder every round,
     so the plan stays short and a lost executor costs one round, not all.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    both = both.where(F.col("src") != F.col("dst")).distinct().transform(reuse)
+    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).transform(reuse)
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).transform(reuse)
         changed = (
             updated.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") < F.col("_old")).count()
         )

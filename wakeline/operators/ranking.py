@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.schema import ENCOUNTER_ORDER
+from wakeline.plans.storage import reuse
 
 
 def top_k(df: DataFrame, order: Sequence[str], k: int | None) -> DataFrame:
@@ -43,7 +44,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "rank") -> Data
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(reuse)
     )
     # monotonically_increasing_id = partition index << 33 | row index in the partition.
     local = sorted_df.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakeline.settings import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, CleaningSettings
+from wakeline.plans.storage import reuse
 
 STATE_FIELDS = ("s_ts", "s_lat", "s_lon")
 
@@ -70,13 +71,13 @@ def iterative_jump_filter(
         F.unix_micros("timestamp").alias("_us"),
         F.floor(F.unix_seconds("timestamp") / chunk_s).alias("_chunk"),
         F.monotonically_increasing_id().alias("_rid"),
-    ).checkpoint()
+    ).transform(reuse)
     point = F.struct(F.col("_us").alias("s_ts"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
     order = F.struct("_us", "latitude", "longitude")
     chunks = base.groupBy("mmsi", "_chunk").agg(F.max(F.struct(order.alias("o"), point.alias("p"))).alias("_last"))
     by_chunk = Window.partitionBy("mmsi").orderBy("_chunk")
     # First guess: the previous chunk's last report was kept.
-    assumed = chunks.select("mmsi", "_chunk", F.lag("_last.p").over(by_chunk).alias("_in")).checkpoint()
+    assumed = chunks.select("mmsi", "_chunk", F.lag("_last.p").over(by_chunk).alias("_in")).transform(reuse)
     schema = T.StructType([T.StructField("_rid", T.LongType()), T.StructField("keep", T.BooleanType())])
     cols = ["mmsi", "_chunk", "_rid", "_us", "latitude", "longitude"]
 
@@ -86,7 +87,7 @@ def iterative_jump_filter(
         )
         return staged.groupBy("mmsi", "_chunk").applyInPandas(_filter_chunk(settings.max_implied_speed_knots), schema)
 
-    flags = run(base, assumed).checkpoint()
+    flags = run(base, assumed).transform(reuse)
     for _ in range(max_rounds):
         kept = base.select("mmsi", "_chunk", "_rid", point.alias("p"), order.alias("o")).join(
             flags.where("keep"), "_rid"
@@ -100,13 +101,13 @@ def iterative_jump_filter(
         compared = assumed.join(true_in, ["mmsi", "_chunk"])
         wrong = compared.where(~F.col("_in").eqNullSafe(F.col("_true"))).select(
             "mmsi", "_chunk", F.col("_true").alias("_in")
-        ).checkpoint()
+        ).transform(reuse)
         if wrong.isEmpty():
             break
         redo_rows = base.join(wrong.select("mmsi", "_chunk"), ["mmsi", "_chunk"], "left_semi")
         redone = run(redo_rows, wrong)
-        flags = flags.join(redone.select("_rid"), "_rid", "left_anti").unionByName(redone).checkpoint()
+        flags = flags.join(redone.select("_rid"), "_rid", "left_anti").unionByName(redone).transform(reuse)
         assumed = assumed.join(wrong.select("mmsi", "_chunk"), ["mmsi", "_chunk"], "left_anti").unionByName(wrong)
-        assumed = assumed.checkpoint()
+        assumed = assumed.transform(reuse)
     keep = flags.where("keep").select("_rid")
     return base.join(keep, "_rid", "left_semi").select(*legs.columns)

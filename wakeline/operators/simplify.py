@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wakeline.operators.cells import KM_PER_DEG_LAT, KM_PER_DEG_LON_EQUATOR
 from wakeline.operators.sequences import time_chunk, with_run_start
 from wakeline.operators.track_stats import consecutive_legs
+from wakeline.plans.storage import reuse
 
 
 def _segments(tracks: DataFrame, gap_s: int, chunk_s: int) -> DataFrame:
@@ -54,7 +55,7 @@ def track_simplification(
 ) -> DataFrame:
     """The reports each voyage segment keeps under Douglas-Peucker with ``tolerance_km``."""
     keys = ["mmsi", "segment_start"]
-    rows = _segments(tracks, gap_s, chunk_s).withColumn("_neg", -F.unix_micros("timestamp")).checkpoint()
+    rows = _segments(tracks, gap_s, chunk_s).withColumn("_neg", -F.unix_micros("timestamp")).transform(reuse)
     for _ in range(max_rounds):
         fwd_chunk = time_chunk("timestamp", chunk_s)
         before = with_run_start(rows, keys, ["timestamp", "x", "y"], F.col("kept"), fwd_chunk, "_a")
@@ -66,13 +67,13 @@ def track_simplification(
         )
         picks = farthest.where(F.col("_far.d") > tolerance_km).select(
             *keys, F.col("_far.n").alias("_neg"), F.lit(True).alias("_pick")
-        ).checkpoint()
+        ).transform(reuse)
         if picks.isEmpty():
             break
         rows = (
             rows.join(picks, [*keys, "_neg"], "left")
             .withColumn("kept", F.col("kept") | F.coalesce(F.col("_pick"), F.lit(False)))
             .drop("_pick")
-            .checkpoint()
+            .transform(reuse)
         )
     return rows.where(F.col("kept")).select("mmsi", "timestamp", "latitude", "longitude")
