@@ -28,3 +28,13 @@ def test_scan_reads_only_needed_columns_with_pushed_filters(spark, data_root):
 def test_ranking_all_pairs_uses_no_global_window(spark, data_root):
     plan = _plan(enc.rank_encounters(spark, f"{data_root}/sf0.001"))
     assert "SinglePartition" not in plan.split("Scan")[0] or "Window" not in plan
+
+
+def test_track_window_never_partitions_by_vessel_alone(spark, data_root):
+    import re
+
+    plan = _plan(trk.leg_kinematics(spark, f"{data_root}/sf0.001"))
+    windows = re.findall(r"Window \[[^\n]*?\], \[([^\]]*)\]", plan)
+    assert windows
+    # The window over the reports themselves is keyed by vessel and time chunk.
+    assert any("mmsi" in w and "_chunk" in w for w in windows), windows
