@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +49,14 @@ def reuse(df: DataFrame, name: str = "reused") -> DataFrame:
     checkpoint, which computes its input a second time for the write.
     """
     return materialize(df, f"{work_folder(df.sparkSession, name)}/data")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists. Any other trouble in reaching it is raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def state_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder in which ``job`` keeps its state and output for one input, the same in every run."""
+    return f"{checkpoint_root(spark)}/wakeline-state/{job}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
