@@ -13,10 +13,15 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def contained(item, text):
-    words, wanted = (text or "").lower().split(), shingles(item)
-    n = len(next(iter(wanted)))
-    return sum(any(s == tuple(words[i : i + n]) for i in range(len(words))) for s in wanted) / len(wanted)
+def contained(item, windows):
+    wanted = shingles(item)
+    return len(wanted & windows[len(next(iter(wanted)))]) / len(wanted)
+
+
+def all_windows(text):
+    """Word sequences of a text by their length."""
+    words = (text or "").lower().split()
+    return {n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} for n in range(1, 6)}
 
 
 def made_up_tables():
@@ -41,7 +46,8 @@ def made_up_tables():
 
 def test_matches_all_pairs(spark, monkeypatch):
     docs, items = made_up_tables()
-    want = {(d, i) for d, text in docs for i, item in items if (item or "").strip() and contained(item, text) >= 0.75}
+    windows = [(d, all_windows(text)) for d, text in docs]
+    want = {(d, i) for d, own in windows for i, item in items if (item or "").strip() and contained(item, own) >= 0.75}
     tables = spark.createDataFrame([(*r, 1) for r in docs], "doc_id long, text string, item_id int"), spark.createDataFrame(items, "item_id long, text string")
     for size in (16 << 20, 8000):  # at once, and in several turns
         monkeypatch.setattr(module, "_INDEX_BYTES", size)
