@@ -27,14 +27,15 @@ FEATURES = {
     "log_symbol_percent": 0.3,
     "duplicate_line_share": 0.1,
     "repeated_word_share": 0.1,
+    "stutter_share": 0.05,
 }
 _NAMES, _FLOORS = list(FEATURES), list(FEATURES.values())
 _PAIRS = [(i, j) for i in range(len(_NAMES)) for j in range(i + 1)]
 _SHARE = 0.75
-#: The covariance of the closest 75 % of normal vectors of four values, times this, is that of all.
-_ALL = 1.485
-#: A normal vector of four values lies farther out once in a million.
-FARTHEST = 33.4
+#: The covariance of the closest 75 % of normal vectors of five values, times this, is that of all.
+_ALL = 1.414
+#: A normal vector of five values lies farther out once in a million.
+FARTHEST = 35.9
 #: Sources with fewer texts in a language are judged with the language's other small sources.
 _LEAST_TEXTS = 50
 
@@ -66,6 +67,12 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > _WINDOW, once[0]).otherwise(0)
 
 
+def _stutters(words: Column) -> Column:
+    """Words equal to the one before."""
+    same = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.coalesce(a == b, F.lit(False)))
+    return F.size(F.filter(same, lambda x: x))
+
+
 def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; drops the text.
 
@@ -86,6 +93,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
                 "n_dup_lines": long(F.size("_lines") - F.size(F.array_distinct("_lines"))),
                 "n_repeat_words": long(_repeated_words(F.col("_words"))),
                 "_n_lines": F.size("_lines"),
+                "_stutters": _stutters(F.col("_words")),
             }
         )
         .drop("_words", "_lines", text_column)
@@ -169,6 +177,7 @@ def judge_texts(
             "log_symbol_percent": F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
             "duplicate_line_share": F.col("n_dup_lines") / F.greatest("_n_lines", F.lit(1)),
             "repeated_word_share": F.col("n_repeat_words") / some,
+            "stutter_share": F.col("_stutters") / some,
         }
     ).transform(reuse)
     usual = stats.where(~F.col("base_failed"))
