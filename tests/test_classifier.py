@@ -29,7 +29,8 @@ def test_agreement_with_reviews(spark, data_root):
 def test_ship_types_predicted_for_every_untyped_vessel(spark, data_root):
     tables = f"{data_root}/sf0.01"
     tracks = encounters.clean_tracks(read_positions(spark, tables))
-    untyped = tracks.groupBy("mmsi").agg(F.count("ship_type").alias("typed")).where("typed = 0")
+    typed = read_positions(spark, tables).where("ship_type is not null and ship_type != 'Undefined'")
+    untyped = tracks.select("mmsi").distinct().join(typed, "mmsi", "left_anti")
     out = analytics.ship_type_classifier(spark, tables)
     assert sorted(r.mmsi for r in out.collect()) == sorted(r.mmsi for r in untyped.collect())
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Feed timestamps: day first, two-digit fields, a four-digit year, whole seconds.
 FEED_TIME_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
-FEED_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
+FEED_TIME_FORMAT = "dd/MM/yyyy HH:mm:ssXXX"
 # Integers: an optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?\d+$"
 # Decimal numbers with an optional exponent; no NaN, infinities or type suffixes.
@@ -24,9 +24,9 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_timestamp(text: Column | str) -> Column:
-    """``dd/MM/yyyy HH:mm:ss`` text naming a real date and time, else NULL."""
+    """``dd/MM/yyyy HH:mm:ss`` text naming a real UTC date and time, else NULL; the session's zone has no part in it."""
     t = _col(text)
-    return F.when(t.rlike(FEED_TIME_PATTERN), F.try_to_timestamp(t, F.lit(FEED_TIME_FORMAT)))
+    return F.when(t.rlike(FEED_TIME_PATTERN), F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(FEED_TIME_FORMAT)))
 
 
 def parse_long(text: Column | str) -> Column:

@@ -11,15 +11,13 @@ from wakeline.operators import approx, areas, feed_quality, graph, names, pair_s
 from wakeline.operators.filters import period_filter, valid_condition, valid_positions, within_radius_condition
 from wakeline.operators.tracks import dedupe_positions
 from wakeline.plans import encounters
-from wakeline.plans.storage import reuse, work_folder
+from wakeline.plans.storage import reuse, state_folder
 from wakeline.plans.storage_jobs import partition_by_day, upsert_in_batches
 from wakeline.schema import ENCOUNTER_ORDER, POSITION_COLUMNS
-from wakeline.settings import AreaSettings, EncounterSettings, SupportSettings
+from wakeline.settings import AreaSettings, SupportSettings
 from wakeline.sources.tables import read_positions, read_table
 
 UTC = dt.timezone.utc
-# Largest watch-area table the per-area job accepts: it runs one job plan per area.
-MAX_WATCH_AREAS = 1000
 
 
 def _tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,45 +94,8 @@ def daily_closest_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validated encounter of each watch area, with the area's own centre, radius and period.
-
-    The watch-area table is a small parameter table (bounded by
-    ``MAX_WATCH_AREAS``); each area contributes one job plan to a union, and
-    each plan pushes its own period and bounding box down to the scan.
-    """
-    positions = read_positions(spark, tables_dir)
-    watch = read_table(spark, tables_dir, "watch_areas").limit(MAX_WATCH_AREAS + 1).collect()
-    if len(watch) > MAX_WATCH_AREAS:
-        raise ValueError(f"more than {MAX_WATCH_AREAS} watch areas")
-    parts = []
-    for row in sorted(watch, key=lambda r: r.area_id):
-        area = AreaSettings(
-            center_lat=row.center_lat,
-            center_lon=row.center_lon,
-            radius_km=row.radius_km,
-            start=row.period_start.replace(tzinfo=UTC) if row.period_start.tzinfo is None else row.period_start,
-            end=row.period_end.replace(tzinfo=UTC) if row.period_end.tzinfo is None else row.period_end,
-        )
-        tracks = encounters.clean_tracks(positions, area)
-        found = encounters.find_encounters(tracks, EncounterSettings(), area)
-        event = encounters.validate_encounters(found, tracks)
-        parts.append(
-            event.select(
-                F.lit(row.area_id).cast("bigint").alias("area_id"),
-                "event_id",
-                "mmsi_a",
-                "mmsi_b",
-                "event_timestamp",
-                "distance_meters",
-                "time_delta_seconds",
-                "points_a",
-                "points_b",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The validated encounter of each watch area, with the area's own centre, radius and period."""
+    return encounters.encounters_by_area(read_positions(spark, tables_dir), read_table(spark, tables_dir, "watch_areas"))
 
 
 def traffic_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,13 +240,13 @@ def approx_busiest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed rewritten as a table partitioned by UTC day; rows per partition."""
-    path = f"{work_folder(spark, 'partitioned-positions')}/positions"
+    path = f"{state_folder(spark, 'partitioned-positions', tables_dir)}/positions"
     return partition_by_day(read_positions(spark, tables_dir), path)
 
 
 def positions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed position store after merging the feed in weekly batches of arrival time."""
-    root = work_folder(spark, "position-store")
+    root = state_folder(spark, "position-store", tables_dir)
     weeks = [dt.datetime(2021, 11, 24, tzinfo=UTC) + dt.timedelta(days=7 * i) for i in range(7)]
     return upsert_in_batches(read_positions(spark, tables_dir), root, weeks)
 
@@ -350,5 +311,5 @@ def ship_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A ship type for every moving vessel that never reports one, predicted from how it moves."""
     from wakeline.operators.classify import movement_features, predict_ship_types, ship_type_model
 
-    features = reuse(movement_features(_tracks(spark, tables_dir)))
+    features = reuse(movement_features(_tracks(spark, tables_dir), read_positions(spark, tables_dir)))
     return predict_ship_types(features, ship_type_model(features))

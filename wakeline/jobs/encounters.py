@@ -134,6 +134,6 @@ def encounter_report_from_positions(spark: SparkSession, tables_dir: str) -> Dat
 def incremental_encounter_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close report pairs found one day per run with state carried across days."""
     from wakeline.plans.incremental import encounter_scan
-    from wakeline.plans.storage import work_folder
+    from wakeline.plans.storage import state_folder
 
-    return encounter_scan(read_positions(spark, tables_dir), work_folder(spark, "incremental-encounters"))
+    return encounter_scan(read_positions(spark, tables_dir), state_folder(spark, "incremental-encounters", tables_dir))

@@ -71,8 +71,8 @@ def artefact_scores(features: DataFrame, labelled: DataFrame) -> DataFrame:
 MOVEMENT_FEATURES = ("m_sog_mean", "m_sog_max", "m_sog_sd", "m_reports_per_day", "m_lat_span", "m_lon_span", "m_days")
 
 
-def movement_features(tracks: DataFrame) -> DataFrame:
-    """Per vessel: how it moves (speeds, activity, range) and its most frequent reported ship type."""
+def movement_features(tracks: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per vessel: how it moves (speeds, activity, range) and its most frequent ship type in any of its ``positions``."""
     from wakeline.functions.timeparts import utc_date
 
     per_vessel = tracks.groupBy("mmsi").agg(
@@ -85,7 +85,7 @@ def movement_features(tracks: DataFrame) -> DataFrame:
         (F.max("longitude") - F.min("longitude")).alias("m_lon_span"),
     ).withColumn("m_reports_per_day", F.col("_n") / F.col("m_days"))
     types = (
-        tracks.where(F.col("ship_type").isNotNull())
+        positions.where(F.col("ship_type").isNotNull() & (F.col("ship_type") != "Undefined"))
         .groupBy("mmsi", "ship_type")
         .agg(F.count(F.lit(1)).alias("_k"))
         .groupBy("mmsi")

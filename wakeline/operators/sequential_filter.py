@@ -61,7 +61,7 @@ def _filter_chunk(max_knots: float, radius_km: float = EARTH_RADIUS_KM, km_per_n
 
 
 def iterative_jump_filter(
-    legs: DataFrame, settings: CleaningSettings = CleaningSettings(), max_rounds: int = 1000
+    legs: DataFrame, settings: CleaningSettings = CleaningSettings()
 ) -> DataFrame:
     """Rows of ``legs`` kept by the sequential rule, with their original columns."""
     spark = legs.sparkSession
@@ -88,7 +88,7 @@ def iterative_jump_filter(
         return staged.groupBy("mmsi", "_chunk").applyInPandas(_filter_chunk(settings.max_implied_speed_knots), schema)
 
     flags = run(base, assumed).transform(reuse)
-    for _ in range(max_rounds):
+    while True:  # each round settles at least the earliest wrong chunk of every vessel
         kept = base.select("mmsi", "_chunk", "_rid", point.alias("p"), order.alias("o")).join(
             flags.where("keep"), "_rid"
         )

@@ -51,12 +51,12 @@ def _chord_distance(px: Column, py: Column, ax: Column, ay: Column, bx: Column,
 
 
 def track_simplification(
-    tracks: DataFrame, tolerance_km: float = 0.05, gap_s: int = 1800, chunk_s: int = 3600, max_rounds: int = 10000
+    tracks: DataFrame, tolerance_km: float = 0.05, gap_s: int = 1800, chunk_s: int = 3600
 ) -> DataFrame:
     """The reports each voyage segment keeps under Douglas-Peucker with ``tolerance_km``."""
     keys = ["mmsi", "segment_start"]
     rows = _segments(tracks, gap_s, chunk_s).withColumn("_neg", -F.unix_micros("timestamp")).transform(reuse)
-    for _ in range(max_rounds):
+    while True:  # each round keeps one more report or is the last
         fwd_chunk = time_chunk("timestamp", chunk_s)
         before = with_run_start(rows, keys, ["timestamp", "x", "y"], F.col("kept"), fwd_chunk, "_a")
         around = with_run_start(before, keys, ["_neg", "x", "y"], F.col("kept"), -fwd_chunk, "_b")

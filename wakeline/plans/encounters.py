@@ -13,15 +13,18 @@ Steps, in an order that is part of their meaning:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.operators.areas import reports_in_areas
 from wakeline.operators.filters import (
     area_filter,
     period_filter,
     valid_condition,
+    valid_positions,
     within_radius_condition,
 )
+from wakeline.operators.pair_stats import top_k_per_group
 from wakeline.operators.proximity import proximity_join
 from wakeline.plans.storage import reuse
 from wakeline.operators.ranking import top_k
@@ -29,6 +32,7 @@ from wakeline.operators.support import (
     number_candidates,
     passes_support,
     support_for_candidates,
+    with_support_counts,
 )
 from wakeline.operators.tracks import (
     dedupe_positions,
@@ -101,6 +105,35 @@ def validate_encounters(
     )
 
 
+def encounters_by_area(positions: DataFrame, areas: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
+    """The validated encounter of each watch area, as if the job ran with that area's centre, radius and period.
+
+    One plan does all areas: a report counts once for each area it lies in, and there
+    a vessel is known by the area's id and its own. Areas without an event give no row.
+    """
+    inside = reports_in_areas(valid_positions(positions), areas)
+    inside = inside.withColumn("mmsi", F.struct("area_id", "mmsi")).drop("area_id")
+    legs = leg_kinematics(dedupe_positions(inside), settings.cleaning.track_chunk_s)
+    tracks = moving_filter(gps_jump_filter(legs, settings.cleaning), settings.cleaning)
+    tracks = reuse(tracks.select("*", "mmsi.area_id"))
+    pairs = proximity_join(tracks, settings.encounter, within=["area_id"]).withColumnRenamed("area_id_a", "area_id")
+    closest = reuse(top_k_per_group(pairs, ["area_id"], ENCOUNTER_ORDER, settings.encounter.candidate_limit, "event_id"))
+    passing = with_support_counts(closest, tracks, settings.support).where(passes_support(settings.support))
+    # No more rows per area than the candidate limit remain.
+    first = F.row_number().over(Window.partitionBy("area_id").orderBy("event_id"))
+    return passing.withColumn("_first", first).where("_first = 1").select(
+        "area_id",
+        "event_id",
+        F.col("mmsi_a.mmsi").alias("mmsi_a"),
+        F.col("mmsi_b.mmsi").alias("mmsi_b"),
+        "event_timestamp",
+        "distance_meters",
+        "time_delta_seconds",
+        "points_a",
+        "points_b",
+    )
+
+
 def trajectory_window(tracks: DataFrame, events: DataFrame, half_window_s: int = 600) -> DataFrame:
     """Both vessels' cleaned reports within ``+-half_window_s`` of each event.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.filters import period_filter
+from wakeline.plans.storage import path_exists
 from wakeline.schema import POSITION_COLUMNS
 from wakeline.settings import AreaSettings
 from wakeline.sources import feed
@@ -21,11 +22,7 @@ MANIFEST_SCHEMA = "file_path string, status string, missing_headers array<string
 
 
 def _manifest(lines: DataFrame, root: str) -> DataFrame:
-    spark = lines.sparkSession
-    try:
-        return spark.read.parquet(f"{root}/manifest")
-    except Exception:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return _read_or_empty(lines.sparkSession, f"{root}/manifest", MANIFEST_SCHEMA)
 
 
 def ingest_run(lines: DataFrame, root: str, max_files: int, area: AreaSettings = AreaSettings()) -> int:
@@ -67,10 +64,7 @@ LAST_SCHEMA = "mmsi bigint, timestamp timestamp, latitude double, longitude doub
 
 
 def _read_or_empty(spark, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def clean_day(positions: DataFrame, root: str, day, settings=None) -> DataFrame:

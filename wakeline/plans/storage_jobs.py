@@ -39,14 +39,14 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 def merge_batch(store_path: str | None, batch: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
     """Merge one batch into the store written at ``store_path`` and write the result to ``out_path``.
 
-    Rows with a NULL key part are appended to the quarantine table. Replaying
-    a batch changes nothing, because the latest arrival per key wins.
+    Rows with a NULL key part go to the batch's own ``quarantine_path``. Replaying a
+    batch replaces that and changes nothing else, because the latest arrival per key wins.
     """
     spark = batch.sparkSession
     null_key = F.lit(False)
     for k in STORE_KEYS:
         null_key = null_key | F.col(k).isNull()
-    batch.where(null_key).write.mode("append").parquet(quarantine_path)
+    batch.where(null_key).write.mode("overwrite").parquet(quarantine_path)
     incoming = batch.where(~null_key)
     merged = incoming if store_path is None else spark.read.parquet(store_path).unionByName(incoming)
     latest_per_key(merged).write.mode("overwrite").parquet(out_path)
@@ -69,6 +69,6 @@ def upsert_in_batches(positions: DataFrame, root: str, boundaries: Sequence[dt.d
         if hi is not None:
             cond = cond & (F.col("received_at") < F.lit(hi).cast("timestamp"))
         out = f"{root}/store/v{i:04d}"
-        merge_batch(store, positions.where(cond), out, f"{root}/quarantine")
+        merge_batch(store, positions.where(cond), out, f"{root}/quarantine/batch={i}")
         store = out
     return positions.sparkSession.read.parquet(store)
