@@ -8,6 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from wakeline.plans.feed import typed_positions
+from wakeline.plans.report import run_feed_job
+from wakeline.settings import EncounterSettings, JobSettings, SupportSettings
 from wakeline.sources import feed
 from wakeline.sources.tables import read_table
 
@@ -23,7 +25,15 @@ def test_tree_round_trip(spark, data_root):
         os.makedirs(os.path.dirname(full), exist_ok=True)
         with open(full, "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(text for _, text in sorted(rows)) + "\n")
-    back = feed.read_feed_tree(spark, root)
+    # Blocks far smaller than a file, so that several tasks share each one.
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        blocks = spark.read.option("recursiveFileLookup", "true").text(root).select("_metadata.file_path", "_metadata.file_block_start")
+        assert blocks.distinct().count() > len(by_file)
+        back = feed.read_feed_tree(spark, root)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
     assert sorted(back.collect()) == sorted(lines.select("file_path", "line_no", "line").collect())
     assert typed_positions(back).exceptAll(typed_positions(lines)).count() == 0
 
@@ -43,9 +53,36 @@ def test_quoted_fields_and_header_binding(spark):
     parsed = {r.line_no: r for r in feed.parsed_rows(lines).collect()}
     assert parsed[2].vessel_name == 'NAME, WITH "QUOTES"' and parsed[2].mmsi == 219000001
     assert parsed[4].mmsi is None and parsed[4].timestamp is None and parsed[4].longitude is None
-    report = {r.file_path: r for r in feed.file_report(lines).collect()}
+    report = {r.file_path: r for r in feed.file_report(feed.file_layouts(lines), feed.checked_rows(lines)).collect()}
     assert report["b/y.csv"].status == "rejected" and report["b/y.csv"].missing_headers == ["latitude"]
     assert report["note.txt"].status == "ignored" and report["note.txt"].data_lines == 1
     assert report["a/x.csv"].bad_lines == 1
     bad = feed.quarantine(lines).where(F.col("line_no") == 4).first()
     assert bad.reasons == ["timestamp", "mmsi", "longitude"]
+
+
+def test_folder_of_files_to_named_outputs(spark):
+    """Two made-up vessels pass 30 m apart; the job runs from CSV files to its output folders."""
+    root, out = tempfile.mkdtemp(prefix="wakeline-feed-"), tempfile.mkdtemp(prefix="wakeline-out-")
+    os.makedirs(f"{root}/2021 12")
+    for name, mmsi, lat in (("a+b", 219000001, 55.2), ("c d", 219000002, 55.20027)):
+        with open(f"{root}/2021 12/{name}.csv", "w", encoding="utf-8", newline="") as fh:
+            fh.write("# Timestamp,MMSI,Latitude,Longitude,SOG,Name\r\n")
+            for i in range(21):
+                fh.write(f"16/12/2021 10:{i:02d}:00,{mmsi},{lat},{14.2 + i / 1000 * (1 if mmsi % 2 else -1)},5.0,V{mmsi % 10}\r\n")
+    lines = feed.read_feed_tree(spark, root)
+    assert {r.file_path for r in lines.select("file_path").distinct().collect()} == {"2021 12/a+b.csv", "2021 12/c d.csv"}
+    for limit in (50, None, 50):  # the third run replaces what the others left
+        settings = JobSettings(encounter=EncounterSettings(candidate_limit=limit), support=SupportSettings(min_before=0))
+        report = run_feed_job(spark, root, out, settings).collect()
+        # They meet at the first report, 0.00027 degrees of latitude apart.
+        assert [(r.mmsi_a, r.mmsi_b, r.name_a, r.event_time_utc, r.distance_meters) for r in report] == [
+            (219000001, 219000002, "V1", "2021-12-16 10:00:00", "30.02")
+        ]
+        assert (report[0].points_a, report[0].points_before_a, report[0].points_after_a) == (11, 0, 10)
+        closest = spark.read.option("header", True).csv(f"{out}/closest_encounters")
+        assert closest.select("event_id", "mmsi_a").collect()[0] == ("1", "219000001")
+        track = spark.read.option("header", True).csv(f"{out}/collision_trajectory_csv")
+        assert track.count() == 22
+    assert spark.read.parquet(f"{out}/loaded/positions").count() == 42
+    assert [(r.data_lines, r.bad_lines) for r in spark.read.parquet(f"{out}/loaded/feed_files").collect()] == [(21, 0)] * 2

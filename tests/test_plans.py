@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from wakeline.jobs import encounters as enc
 from wakeline.jobs import tracks as trk
+from wakeline.operators.ranking import number_rows
+from wakeline.operators.support import with_support_counts
+
+PAIR_TYPES = {"mmsi_a": "bigint", "mmsi_b": "bigint", "distance_meters": "double"}
 
 
 def _plan(df) -> str:
@@ -25,9 +31,26 @@ def test_scan_reads_only_needed_columns_with_pushed_filters(spark, data_root):
     assert "GreaterThanOrEqual(latitude,54.39" in plan
 
 
-def test_ranking_all_pairs_uses_no_global_window(spark, data_root):
-    plan = _plan(enc.rank_encounters(spark, f"{data_root}/sf0.001"))
-    assert "SinglePartition" not in plan.split("Scan")[0] or "Window" not in plan
+def test_unlimited_numbering_and_support_use_no_single_task_or_sliding_frame(spark):
+    pairs = spark.range(20000).select(
+        *[F.col("id").cast(t).alias(c) for c, t in PAIR_TYPES.items()],
+        F.timestamp_seconds("id").alias("event_timestamp"),
+    )
+    tracks = spark.range(20000).select(F.col("id").alias("mmsi"), F.timestamp_seconds("id").alias("timestamp"))
+    plan = _plan(with_support_counts(pairs, tracks))
+    assert "SinglePartition" not in plan and "RangeFrame" not in plan and "RowFrame" in plan
+    # Only the table of partition sizes, one row each, may pass through one task.
+    ranks = number_rows(pairs, ["distance_meters", "mmsi_a"])
+    assert [r["rank"] for r in ranks.orderBy("mmsi_a").collect()] == list(range(1, 20001))
+    wide = [line for line in _plan(ranks).splitlines() if "SinglePartition" in line or "Window" in line]
+    assert wide and not any("mmsi_a" in line for line in wide)
+
+
+def test_cleaning_reads_positions_once(spark, data_root):
+    tracks = trk.clean_tracks(spark, f"{data_root}/sf0.001")
+    tracks.collect()
+    final = _plan(tracks).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final, final
 
 
 def test_track_window_never_partitions_by_vessel_alone(spark, data_root):

@@ -30,9 +30,12 @@ def vessel_names(positions: DataFrame) -> DataFrame:
     )
 
 
-def name_history(positions: DataFrame, chunk_s: int = 86400) -> DataFrame:
-    """Runs of the same name per vessel, each valid until the next run begins (NULL for the last)."""
-    named = named_reports(positions)
+def name_history(positions: DataFrame, chunk_s: int = 3600) -> DataFrame:
+    """Runs of the same name per vessel, each valid until the next run begins (NULL for the last).
+
+    Copies of a report change no run, so they are dropped before rows are put in order.
+    """
+    named = named_reports(positions).distinct()
     order = ["timestamp", "name"]
     chunk = time_chunk("timestamp", chunk_s)
     with_prev = with_previous(named, ["mmsi"], order, [], chunk)

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 
 def time_chunk(ts: str | Column, chunk_s: int) -> Column:
-    """Chunk number of a timestamp: whole ``chunk_s``-second periods since the epoch."""
+    """Chunk number of a timestamp: whole ``chunk_s``-second periods since the epoch.
+
+    Rows without a time come first in row order, so they get the lowest number.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_seconds(ts) / chunk_s)
+    return F.coalesce(F.floor(F.unix_seconds(ts) / chunk_s), F.lit(-(2**62)))
 
 
 def with_previous(
@@ -29,18 +32,24 @@ def with_previous(
     chunk: Column,
     name: str = "_prev",
 ) -> DataFrame:
-    """Add ``name``: a struct of the previous row's ``order`` and ``carry`` columns per key (NULL first)."""
+    """Add ``name``: a struct of the previous row's ``order`` and ``carry`` columns per key (NULL first).
+
+    The last row of each chunk is carried with all its columns. Both uses of ``df`` then
+    need the same ones, and Spark computes and shuffles it once.
+    """
     fields = list(dict.fromkeys([*order, *carry]))
     point = F.struct(*[F.col(c) for c in fields])
+    whole = F.struct(*[F.col(c) for c in dict.fromkeys([*fields, *df.columns])])
     inner = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     staged = df.select("*", chunk.alias("_chunk")).select("*", F.lag(point).over(inner).alias(name))
     # The last row of a chunk is its maximum in row order (order columns lead the struct).
-    last = staged.groupBy(*keys, "_chunk").agg(F.max(point).alias("_last"))
+    last = staged.groupBy(*keys, "_chunk").agg(F.max(whole).alias("_last"))
     carried = last.select(
         *keys, "_chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_carry")
     )
     out = staged.join(carried, [*keys, "_chunk"], "left")
-    return out.select(*df.columns, F.coalesce(F.col(name), F.col("_carry")).alias(name))
+    before = F.when(F.col("_carry").isNotNull(), F.struct(*[F.col("_carry")[c].alias(c) for c in fields]))
+    return out.select(*df.columns, F.coalesce(F.col(name), before).alias(name))
 
 
 def with_run_start(

@@ -10,9 +10,9 @@ Two strategies:
 * ``event_interval_join`` + ``track_support``: for a bounded candidate list
   (the top 50), the participants are broadcast (at most two rows per candidate)
   and joined to the tracks by vessel with a time-range residual.
-* ``support_counts``: for an unbounded number of events, a range window over
-  the union of track reports and event instants counts the reports around each
-  event without materialising any pairs. The window runs per vessel and time
+* ``support_counts``: for an unbounded number of events, a running count over
+  the union of track reports and event instants gives the reports around each
+  event in one pass, without materialising any pairs. It runs per vessel and time
   chunk; track reports are copied into the neighbouring chunk when they lie
   within the half-window of its border, so every event sees all of its reports.
 """
@@ -145,30 +145,39 @@ def support_counts(
             )
         ),
     )
-    t = t.select("mmsi", "_chunk", "_us", F.lit(1).alias("_w"))
+    t = t.select("mmsi", "_chunk", "_us")
+    # A running count of reports is read at four places around each event. Of equal times,
+    # places that leave reports at that time out come before them and the others after them.
+    at = F.unix_micros("event_timestamp")
+    places = [
+        (at - half_us, -1, (-1, -1, 0)),
+        (at, -1, (0, 1, 0)),
+        (at, 1, (0, 0, -1)),
+        (at + half_us, 1, (1, 0, 1)),
+    ]
+    probes = F.array(
+        *[
+            F.struct(
+                us.alias("_us"),
+                F.lit(side).alias("_side"),
+                *[F.lit(sign).alias(c) for c, sign in zip(("_points", "_before", "_after"), signs)],
+            )
+            for us, side, signs in places
+        ]
+    )
     q = (
         events.select("mmsi", "event_timestamp")
         .distinct()
-        .select("mmsi", "event_timestamp", F.unix_micros("event_timestamp").alias("_us"))
-    )
-    q = q.select("mmsi", F.floor(F.col("_us") / chunk_us).alias("_chunk"), "_us", F.lit(0).alias("_w"), "event_timestamp")
-    both = t.withColumn("event_timestamp", F.lit(None).cast("timestamp")).unionByName(q)
-    w = Window.partitionBy("mmsi", "_chunk").orderBy("_us")
-    counted = both.select(
-        "mmsi",
-        "event_timestamp",
-        "_w",
-        F.sum("_w").over(w.rangeBetween(-half_us, half_us)).alias("points"),
-        F.sum("_w").over(w.rangeBetween(-half_us, -1)).alias("before"),
-        F.sum("_w").over(w.rangeBetween(1, half_us)).alias("after"),
-    )
-    return counted.where(F.col("_w") == 0).select(
-        "mmsi",
-        "event_timestamp",
-        F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
-        F.coalesce("before", F.lit(0)).cast("bigint").alias("before"),
-        F.coalesce("after", F.lit(0)).cast("bigint").alias("after"),
+        .select("mmsi", "event_timestamp", F.floor(at / chunk_us).alias("_chunk"), F.inline(probes))
     )
+    both = q.unionByName(t.withColumn("_side", F.lit(0)), allowMissingColumns=True)
+    so_far = Window.partitionBy("mmsi", "_chunk").orderBy("_us", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    read = both.withColumn("_seen", F.count_if(F.col("_side") == 0).over(so_far)).where("_side != 0")
+    return read.groupBy("mmsi", "_chunk", "event_timestamp").agg(
+        F.sum(F.col("_seen") * F.col("_points")).alias("points"),
+        F.sum(F.col("_seen") * F.col("_before")).alias("before"),
+        F.sum(F.col("_seen") * F.col("_after")).alias("after"),
+    ).drop("_chunk")
 
 
 def with_support_counts(

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import haversine_km, implied_speed_knots
+from wakeline.operators.sequences import time_chunk, with_previous
 from wakeline.schema import POSITION_COLUMNS
 from wakeline.settings import CleaningSettings
 
@@ -76,28 +77,6 @@ def _epoch_seconds(c: str | Column) -> Column:
     return F.unix_seconds(c)
 
 
-def add_previous_report(df: DataFrame, chunk_seconds: int = CleaningSettings.track_chunk_s) -> DataFrame:
-    """Add ``_prev``: the preceding report ``(timestamp, latitude, longitude)`` of each vessel.
-
-    The window runs per ``(mmsi, chunk)``. A chunk's first report gets the last
-    report of the vessel's nearest earlier non-empty chunk.
-    """
-    point = F.struct(*[F.col(c) for c in TRACK_ORDER])
-    in_chunk = Window.partitionBy("mmsi", "_chunk").orderBy(*TRACK_ORDER)
-    chunk = F.floor(_epoch_seconds("timestamp") / chunk_seconds).alias("_chunk")
-    with_lag = df.select("*", chunk).select("*", F.lag(point).over(in_chunk).alias("_prev"))
-
-    # Grouping the windowed rows reuses their (mmsi, chunk) partitioning: no shuffle.
-    last_per_chunk = with_lag.groupBy("mmsi", "_chunk").agg(F.max(point).alias("_last"))
-    carried = last_per_chunk.select(
-        "mmsi",
-        "_chunk",
-        F.lag("_last").over(Window.partitionBy("mmsi").orderBy("_chunk")).alias("_carry"),
-    )
-    joined = with_lag.join(carried, ["mmsi", "_chunk"], "left")
-    return joined.select(*df.columns, F.coalesce("_prev", "_carry").alias("_prev"))
-
-
 def leg_kinematics(df: DataFrame, chunk_seconds: int = CleaningSettings.track_chunk_s) -> DataFrame:
     """Add the previous report of each vessel and the leg from it.
 
@@ -107,7 +86,7 @@ def leg_kinematics(df: DataFrame, chunk_seconds: int = CleaningSettings.track_ch
     ``timestamp, latitude, longitude``.
     """
     columns = df.columns
-    withprev = add_previous_report(df, chunk_seconds)
+    withprev = with_previous(df, ["mmsi"], TRACK_ORDER, [], time_chunk("timestamp", chunk_seconds))
     prev_ts, prev_lat, prev_lon = F.col("_prev.timestamp"), F.col("_prev.latitude"), F.col("_prev.longitude")
     seconds = _epoch_seconds("timestamp") - _epoch_seconds(prev_ts)
     km = haversine_km(prev_lat, prev_lon, "latitude", "longitude")

@@ -27,7 +27,7 @@ from wakeline.operators.filters import (
 from wakeline.operators.pair_stats import top_k_per_group
 from wakeline.operators.proximity import proximity_join
 from wakeline.plans.storage import reuse
-from wakeline.operators.ranking import top_k
+from wakeline.operators.ranking import number_rows, top_k
 from wakeline.operators.support import (
     number_candidates,
     passes_support,
@@ -83,20 +83,29 @@ def find_encounters(
 
 
 def candidates_with_support(
-    candidates: DataFrame, tracks: DataFrame, support: SupportSettings = SupportSettings()
+    candidates: DataFrame, tracks: DataFrame, support: SupportSettings = SupportSettings(), limited: bool = True
 ) -> DataFrame:
-    """Candidates numbered from 1 as ``event_id``, with the six support counts and ``passes``."""
-    # The candidate list is bounded and read by two branches: compute it once.
-    numbered = reuse(number_candidates(candidates))
-    supported = support_for_candidates(numbered, tracks, support)
+    """Candidates numbered from 1 as ``event_id``, with the six support counts and ``passes``.
+
+    ``limited`` says that the list has a candidate limit, so that it fits in one task and
+    in a broadcast. Without it, numbering and counting are spread over the cluster.
+    """
+    if limited:
+        # The candidate list is read by two branches: compute it once.
+        numbered = reuse(number_candidates(candidates))
+        supported = support_for_candidates(numbered, tracks, support)
+    else:
+        numbered = reuse(number_rows(candidates, ENCOUNTER_ORDER, "event_id"))
+        supported = with_support_counts(numbered, tracks, support)
+    supported = supported.select("event_id", *ENCOUNTER_COLUMNS, *SUPPORT_COLUMNS)
     return supported.withColumn("passes", F.coalesce(passes_support(support), F.lit(False)))
 
 
 def validate_encounters(
-    candidates: DataFrame, tracks: DataFrame, support: SupportSettings = SupportSettings()
+    candidates: DataFrame, tracks: DataFrame, support: SupportSettings = SupportSettings(), limited: bool = True
 ) -> DataFrame:
     """The passing candidate with the smallest ``event_id``, or no row."""
-    supported = candidates_with_support(candidates, tracks, support)
+    supported = candidates_with_support(candidates, tracks, support, limited)
     return (
         supported.where(F.col("passes"))
         .orderBy("event_id")
@@ -256,7 +265,8 @@ def stage_funnel(positions: DataFrame, settings: JobSettings = JobSettings()) ->
     tracks = reuse(moving_filter(gps_jump_filter(legs, cleaning), cleaning).select(*CLEAN_COLUMNS))
     pairs = reuse(all_pairs(tracks, settings.encounter, area))
     candidates = top_k(pairs, ENCOUNTER_ORDER, settings.encounter.candidate_limit)
-    validated = validate_encounters(candidates, tracks, settings.support)
+    limited = settings.encounter.candidate_limit is not None
+    validated = validate_encounters(candidates, tracks, settings.support, limited)
 
     def stage(i: int, vessels: str | None) -> F.Column:
         v = F.col(vessels) if vessels else F.lit(None).cast("bigint")

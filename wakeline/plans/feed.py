@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wakeline.operators.filters import period_filter
+from wakeline.plans.storage import reuse
 from wakeline.schema import POSITION_COLUMNS
 from wakeline.settings import AreaSettings
 from wakeline.sources import feed
@@ -33,14 +34,15 @@ def load_positions(lines: DataFrame, output_dir: str, area: AreaSettings = AreaS
     """Write the typed positions and the file report under ``output_dir``, replacing earlier output.
 
     Rejected files are listed in the report and never reach the position table.
-    Both tables are read back from the written files, so later steps do not
-    re-parse the feed.
+    The feed is parsed once, into the checkpoint folder, and both tables are made from
+    the typed rows. They are read back from the written files.
     """
     out = output_dir.rstrip("/")
     positions_path, files_path = f"{out}/positions", f"{out}/feed_files"
     layouts = feed.file_layouts(lines)
-    feed.file_report(lines, layouts).write.mode("overwrite").parquet(files_path)
-    rows = period_filter(feed.parsed_rows(lines, layouts), area.start, area.end).select(*POSITION_COLUMNS)
+    checked = reuse(feed.checked_rows(lines, layouts).drop("line"), "feed-rows")
+    feed.file_report(layouts, checked).write.mode("overwrite").parquet(files_path)
+    rows = period_filter(checked, area.start, area.end).select(*POSITION_COLUMNS)
     rows.write.mode("overwrite").parquet(positions_path)
     spark = lines.sparkSession
     return LoadedFeed(

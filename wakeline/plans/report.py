@@ -2,7 +2,8 @@
 
 From position reports (or a loaded feed) to:
 
-* ``closest_encounters/``: the ranked candidates as one headered CSV file;
+* ``closest_encounters/``: the ranked candidates as one headered CSV file (several
+  in order, if the number of candidates has no limit);
 * ``collision_trajectory_csv/``: the chosen event's trajectory window, sorted by
   vessel and time, empty when no event passes;
 * the returned one-row report (no row when no event passes).
@@ -15,14 +16,16 @@ recomputed for each output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.plans import encounters
+from wakeline.plans.feed import load_positions
 from wakeline.plans.storage import materialize, work_folder
 from wakeline.schema import ENCOUNTER_COLUMNS, SUPPORT_COLUMNS
 from wakeline.settings import JobSettings
-from wakeline.sources.exports import write_single_csv
+from wakeline.sources.exports import write_csv
+from wakeline.sources.feed import read_feed_tree
 
 
 def run_encounter_job(positions: DataFrame, output_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
@@ -33,11 +36,12 @@ def run_encounter_job(positions: DataFrame, output_dir: str, settings: JobSettin
 
     tracks = materialize(encounters.clean_tracks(positions, settings.area, settings.cleaning), f"{work}/clean_tracks")
     candidates = materialize(encounters.find_encounters(tracks, settings.encounter, settings.area), f"{work}/candidates")
+    limited = settings.encounter.candidate_limit is not None
     supported = materialize(
-        encounters.candidates_with_support(candidates, tracks, settings.support), f"{work}/supported"
+        encounters.candidates_with_support(candidates, tracks, settings.support, limited), f"{work}/supported"
     )
-    write_single_csv(
-        supported.select("event_id", *ENCOUNTER_COLUMNS), f"{out}/closest_encounters", order=["event_id"]
+    write_csv(
+        supported.select("event_id", *ENCOUNTER_COLUMNS), f"{out}/closest_encounters", ["event_id"], one_file=limited
     )
     event = (
         supported.where(F.col("passes"))
@@ -46,5 +50,15 @@ def run_encounter_job(positions: DataFrame, output_dir: str, settings: JobSettin
         .select("event_id", *ENCOUNTER_COLUMNS, *SUPPORT_COLUMNS)
     )
     window = encounters.trajectory_window(tracks, event, settings.trajectory_half_window_s)
-    write_single_csv(window.drop("event_id"), f"{out}/collision_trajectory_csv", order=["mmsi", "timestamp"])
+    write_csv(window.drop("event_id"), f"{out}/collision_trajectory_csv", ["mmsi", "timestamp"])
     return encounters.format_report(event)
+
+
+def run_feed_job(spark: SparkSession, feed_dir: str, output_dir: str, settings: JobSettings = JobSettings()) -> DataFrame:
+    """The whole job from a folder of CSV files, at any depth, to named output folders.
+
+    ``output_dir`` gets the typed positions and the file report under ``loaded/`` beside
+    the folders of ``run_encounter_job``; a rerun replaces them all.
+    """
+    loaded = load_positions(read_feed_tree(spark, feed_dir), f"{output_dir.rstrip('/')}/loaded", settings.area)
+    return run_encounter_job(loaded.positions, output_dir, settings)

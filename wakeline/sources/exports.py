@@ -1,18 +1,16 @@
-"""Writing small result tables as single headered CSV folders."""
+"""Writing result tables as headered CSV folders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def write_single_csv(df: DataFrame, path: str, order: list[str] | None = None) -> None:
-    """Replace ``path`` with one headered CSV part file of ``df``.
+def write_csv(df: DataFrame, path: str, order: list[str], one_file: bool = True) -> None:
+    """Replace ``path`` with headered CSV files of ``df`` in ``order``.
 
-    Only for bounded results (a candidate list, one event's trajectory): the
-    rows pass through one task. An empty table still replaces the folder, so no
-    older output survives a rerun.
+    ``one_file`` is for bounded results (a candidate list, one event's trajectory): the
+    rows pass through one task. Otherwise the files follow each other in order. An empty
+    table still replaces the folder, so no older output survives a rerun.
     """
-    one = df.coalesce(1)
-    if order:
-        one = one.sortWithinPartitions(*order)
-    one.write.mode("overwrite").option("header", True).csv(path)
+    ordered = df.coalesce(1).sortWithinPartitions(*order) if one_file else df.orderBy(*order)
+    ordered.write.mode("overwrite").option("header", True).csv(path)

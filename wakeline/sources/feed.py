@@ -10,21 +10,22 @@ time, MMSI, latitude or longitude header is rejected whole; other known columns
 may be absent and become NULL; unknown columns are dropped. Values are parsed
 leniently: malformed text becomes NULL and is reported by ``quarantine``.
 
-Scale: the per-file header table has one row per file. It joins the data lines
-by ``file_path``; Spark broadcasts it when its measured size allows and
-shuffles otherwise. Everything else is a per-line projection, so the lines are
-read and split once, in parallel, wherever they lie.
+Scale: the per-file header table has one row per file. It is written before it
+joins the data lines by ``file_path``, so Spark knows its true size and broadcasts
+it instead of shuffling the feed. Everything else is a per-line projection: lines
+are read and split in parallel, wherever they lie.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.csvtext import split_csv_fields
 from wakeline.functions.parsing import is_unparsable, parse_double, parse_long, parse_timestamp
+from wakeline.plans.storage import reuse
 from wakeline.schema import DOUBLE_COLUMNS, HEADER_ALIASES, POSITION_COLUMNS, REQUIRED_COLUMNS
 
 # Quarantine reasons are listed in this field order.
@@ -59,7 +60,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
     ``status`` is ``ignored`` for paths not ending in ``.csv``, ``rejected`` when
     a required header is missing, else ``accepted``. A column named twice binds
-    to its first position.
+    to its first position. The table is computed at once and kept in the checkpoint folder.
     """
     files = lines.groupBy("file_path").agg(
         F.count_if(F.col("line_no") > 1).alias("_after_first"),
@@ -78,7 +79,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     status = (
         F.when(~is_csv, F.lit("ignored")).when(F.size(missing) > 0, F.lit("rejected")).otherwise(F.lit("accepted"))
     )
-    return joined.select(
+    layouts = joined.select(
         "file_path",
         status.alias("status"),
         F.when(is_csv & (F.size(missing) > 0), missing)
@@ -87,6 +88,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         F.when(is_csv, F.col("_after_first")).otherwise(F.col("_all_lines")).cast("bigint").alias("data_lines"),
         *[F.col(f"pos_{c}") for c in POSITION_COLUMNS],
     )
+    return reuse(layouts, "feed-layouts")
 
 
 def _bound_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -122,19 +124,12 @@ def _typed(c: str) -> Column:
     return F.col(c)
 
 
-def parsed_rows(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
-    """Data lines of accepted files typed into the canonical schema; malformed values are NULL."""
-    layouts = file_layouts(lines) if layouts is None else layouts
-    rows = _bound_rows(lines, layouts).where(F.col("status") == "accepted")
-    return rows.select("file_path", "line_no", *[_typed(c).alias(c) for c in POSITION_COLUMNS])
-
-
-def quarantine(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
-    """Data lines of accepted files that cannot give a usable report, with the reasons.
+def checked_rows(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Data lines of accepted files: typed values, the line itself and the ``reasons`` that make it bad.
 
     A line is bad when its time, id or a coordinate is missing or malformed, or
     when a speed, course or heading is present but malformed. Range checks are
-    not applied here.
+    not applied here. Malformed values are NULL.
     """
     layouts = file_layouts(lines) if layouts is None else layouts
     rows = _bound_rows(lines, layouts).where(F.col("status") == "accepted")
@@ -144,16 +139,27 @@ def quarantine(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
         failed = typed.isNull() if c in REQUIRED_COLUMNS else is_unparsable(F.col(c), typed)
         checks.append(F.when(failed, F.lit(c)))
     reasons = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return (
-        rows.select("file_path", "line_no", "line", reasons.alias("reasons"))
-        .where(F.size("reasons") > 0)
-    )
+    typed_columns = [_typed(c).alias(c) for c in POSITION_COLUMNS]
+    return rows.select("file_path", "line_no", "line", *typed_columns, reasons.alias("reasons"))
 
 
-def file_report(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
-    """One row per delivered file: status, missing headers, data lines and bad lines."""
-    layouts = file_layouts(lines) if layouts is None else layouts
-    bad = quarantine(lines, layouts).groupBy("file_path").agg(F.count(F.lit(1)).alias("_bad"))
+def parsed_rows(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Data lines of accepted files typed into the canonical schema; malformed values are NULL."""
+    return checked_rows(lines, layouts).select("file_path", "line_no", *POSITION_COLUMNS)
+
+
+def quarantine(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Data lines of accepted files that cannot give a usable report, with the reasons."""
+    bad = checked_rows(lines, layouts).where(F.size("reasons") > 0)
+    return bad.select("file_path", "line_no", "line", "reasons")
+
+
+def file_report(layouts: DataFrame, checked: DataFrame) -> DataFrame:
+    """One row per delivered file: status, missing headers, data lines and bad lines.
+
+    ``checked`` are the feed's ``checked_rows``, of which ``file_path`` and ``reasons`` are read.
+    """
+    bad = checked.where(F.size("reasons") > 0).groupBy("file_path").agg(F.count(F.lit(1)).alias("_bad"))
     return layouts.join(bad, "file_path", "left").select(
         "file_path",
         "status",
@@ -169,23 +175,30 @@ def file_report(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame
 def read_feed_tree(spark: SparkSession, root: str) -> DataFrame:
     """The lines table of every file under ``root``, at any depth.
 
-    Each file is read whole and split into numbered lines, so line numbers and
-    headers are exact; a single file must fit in one task's memory, as with any
-    unsplittable (for example compressed) CSV file. ``file_path`` is relative to
-    ``root``; a final line break does not start another line, and a carriage
-    return before a line break is dropped.
+    Large files are read in blocks by several tasks. The lines are written once to the
+    checkpoint folder with their place in the block; a line's number is that place plus
+    the lines of the file's earlier blocks. ``file_path`` is relative to ``root``; a final
+    line break does not start another line, and a carriage return before a line break
+    is dropped.
     """
     root = root.rstrip("/")
     plain_root = root.split(":", 1)[1] if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", root) else root
     plain_root = re.sub(r"^/+", "/", plain_root)
-    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    rel = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + re.escape(plain_root) + "/(.*)$", 1)
-    text = F.regexp_replace(F.col("value"), "\n$", "")
-    exploded = files.where(F.col("value") != "").select(
-        rel.alias("file_path"), F.posexplode(F.split(text, "\n", -1)).alias("_i", "line")
-    )
-    return exploded.select(
-        "file_path",
-        (F.col("_i") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    # Spark gives paths as URIs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    rows = text.select(
+        F.regexp_extract(path, "^.*?" + re.escape(plain_root) + "/(.*)$", 1).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        # One task reads a whole block, so its lines get consecutive ids.
+        F.monotonically_increasing_id().alias("_id"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
+    rows = reuse(rows, "feed-lines")
+    blocks = rows.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    # One row per block. Written, so that Spark knows how small it is.
+    shift = reuse(blocks.select("file_path", "_block", (lines_before + 1 - F.col("_first")).alias("_shift")), "feed-blocks")
+    numbered = rows.join(shift, ["file_path", "_block"])
+    return numbered.select("file_path", (F.col("_id") + F.col("_shift")).alias("line_no"), "line")
