@@ -19,9 +19,10 @@ def partition_by_day(positions: DataFrame, path: str) -> DataFrame:
     """Write every row into the partition of its UTC day of sending; return rows per day.
 
     Only the partitions present in the input are replaced, so a rerun rewrites
-    what it writes and leaves other days alone.
+    what it writes and leaves other days alone. Each task writes a range of time, so a
+    day has few files, and a busy day is still spread over several tasks.
     """
-    with_day = positions.withColumn("day", utc_date("timestamp"))
+    with_day = positions.withColumn("day", utc_date("timestamp")).repartitionByRange("timestamp", "mmsi")
     with_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     written = positions.sparkSession.read.parquet(path)
     return written.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
