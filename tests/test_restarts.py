@@ -11,7 +11,7 @@ from wakeline.functions.parsing import parse_timestamp
 from wakeline.jobs import analytics, feed
 from wakeline.plans.encounters import encounters_by_area
 from wakeline.plans.storage import path_exists, state_folder, work_folder
-from wakeline.plans.storage_jobs import merge_batch
+from wakeline.plans.storage_jobs import merge_batch, stored_rows
 from wakeline.sources.tables import read_positions, read_table
 from wakeline.streaming.positions import dedupe_store_view, dedupe_store_writer
 
@@ -44,9 +44,20 @@ def test_replayed_batch_leaves_one_quarantined_row(spark, schema):
     root = work_folder(spark, "test-upsert")
     batch = spark.createDataFrame([report(schema, mmsi=None), report(schema)], schema)
     for _ in range(2):
-        merge_batch(None, batch, f"{root}/store", f"{root}/quarantine/batch=0")
+        merge_batch(f"{root}/store", 0, batch, f"{root}/quarantine")
     assert spark.read.parquet(f"{root}/quarantine").count() == 1
-    assert spark.read.parquet(f"{root}/store").count() == 1
+    assert stored_rows(spark, f"{root}/store", schema, 1).count() == 1
+
+
+def test_merge_writes_only_the_days_of_its_batch(spark, schema):
+    store = work_folder(spark, "test-days")
+    later = T + dt.timedelta(days=1)
+    first = [report(schema, sog=5.0), report(schema, timestamp=later, sog=6.0)]
+    second = [report(schema, timestamp=later, sog=7.0, received_at=later + dt.timedelta(days=1))]
+    for number, rows in ((0, first), (1, second), (1, second), (2, [])):
+        merge_batch(f"{store}/store", number, spark.createDataFrame(rows, schema), f"{store}/quarantine")
+    assert sorted(r.sog for r in stored_rows(spark, f"{store}/store", schema, 3).collect()) == [5.0, 7.0]
+    assert spark.read.parquet(f"{store}/store/batch=1").count() == 1
 
 
 def test_equal_arrivals_in_later_batches_count(spark, schema):

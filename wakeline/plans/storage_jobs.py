@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from wakeline.functions.timeparts import utc_date
 from wakeline.operators.tracks import first_by_order
@@ -37,31 +38,45 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return best.select(*rows.columns)
 
 
-def merge_batch(store_path: str | None, batch: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
-    """Merge one batch into the store written at ``store_path`` and write the result to ``out_path``.
+def stored_rows(spark: SparkSession, store: str, schema: StructType, batches: int, days: list[dt.date] | None = None) -> DataFrame:
+    """The store's rows after its first ``batches`` merges, on all days or the given ones.
 
-    Rows with a NULL key part go to the batch's own ``quarantine_path``. Replaying a
-    batch replaces that and changes nothing else, because the latest arrival per key wins.
+    Of each day these are the rows that the last merge to touch it wrote. Which merge
+    that is comes from folder names, one for each day, and no other folder is read.
+    """
+    rows = spark.read.schema(StructType([*schema.fields, StructField("batch", IntegerType()), StructField("day", DateType())])).parquet(store)
+    rows = rows.where(F.col("batch") < batches)
+    if days is not None:
+        rows = rows.where(F.col("day").isin(days))
+    newest = rows.groupBy("day").agg(F.max("batch").alias("batch")).collect()
+    folder = F.concat_ws("/", F.col("batch").cast("string"), F.col("day").cast("string"))
+    return rows.where(folder.isin([f"{r.batch}/{r.day}" for r in newest])).select(*schema.names)
+
+
+def merge_batch(store: str, number: int, batch: DataFrame, quarantine: str) -> None:
+    """Merge the batch of this ``number``, from 0, into the store; only days that it touches are written.
+
+    Rows with a NULL key part go to the batch's own folder in ``quarantine``. A merge
+    writes only folders of its own number, so a stop harms no stored row and replaying
+    the batch changes nothing.
     """
     spark = batch.sparkSession
     null_key = F.lit(False)
     for k in STORE_KEYS:
         null_key = null_key | F.col(k).isNull()
-    batch.where(null_key).write.mode("overwrite").parquet(quarantine_path)
-    incoming = batch.where(~null_key)
-    merged = incoming if store_path is None else spark.read.parquet(store_path).unionByName(incoming)
-    latest_per_key(merged).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    batch.where(null_key).write.mode("overwrite").parquet(f"{quarantine}/batch={number}")
+    merged = batch.where(~null_key)
+    if number:
+        days = [r.day for r in merged.select(utc_date("timestamp").alias("day")).distinct().collect()]
+        merged = merged.unionByName(stored_rows(spark, store, batch.schema, number, days))
+    latest = latest_per_key(merged).withColumn("day", utc_date("timestamp")).repartitionByRange("timestamp", "mmsi")
+    writer = latest.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day")
+    writer.parquet(f"{store}/batch={number}")
 
 
 def upsert_in_batches(positions: DataFrame, root: str, boundaries: Sequence[dt.datetime]) -> DataFrame:
-    """Feed the rows into a keyed store in batches of arrival time cut at ``boundaries``.
-
-    Each merge writes a new version of the store, so a stop never leaves a
-    half-merged store behind; the final version is returned.
-    """
+    """Feed the rows into a keyed store in batches of arrival time cut at ``boundaries``; return the store's rows."""
     cuts = [None, *boundaries, None]
-    store = None
     for i in range(len(cuts) - 1):
         lo, hi = cuts[i], cuts[i + 1]
         cond = F.lit(True)
@@ -69,7 +84,5 @@ def upsert_in_batches(positions: DataFrame, root: str, boundaries: Sequence[dt.d
             cond = cond & (F.col("received_at") >= F.lit(lo).cast("timestamp"))
         if hi is not None:
             cond = cond & (F.col("received_at") < F.lit(hi).cast("timestamp"))
-        out = f"{root}/store/v{i:04d}"
-        merge_batch(store, positions.where(cond), out, f"{root}/quarantine/batch={i}")
-        store = out
-    return positions.sparkSession.read.parquet(store)
+        merge_batch(f"{root}/merged", i, positions.where(cond), f"{root}/quarantine")
+    return stored_rows(positions.sparkSession, f"{root}/merged", positions.schema, len(cuts) - 1)
