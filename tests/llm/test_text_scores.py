@@ -54,6 +54,48 @@ def test_counts_and_base_scores(spark, monkeypatch, share):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
 
 
+def exact_scores(rows, out):
+    """Scores by plain counting of words and pairs."""
+    begin = "<begin>"
+    count, pairs = Counter(), Counter()
+    for d, text in rows:
+        if d not in out:
+            own = [begin, *tokens(text)]
+            count.update(own)
+            pairs.update(zip(own, own[1:]))
+    words = len(count) - (begin in count)
+    total = sum(count.values()) - count[begin]
+    want = {}
+    for d, text in rows:
+        own, want[d] = [begin, *tokens(text)], 0.0
+        for a, b in zip(own, own[1:]):
+            if pairs[a, b]:
+                want[d] += math.log10(0.2) + (pairs[a, b].bit_length() - count[a].bit_length() - 1) * math.log10(2)
+            else:
+                want[d] += math.log10(0.8) * (count[a] > 0) + math.log10((count[b] - 0.5 if count[b] else 0.5 * words) / total)
+    return want
+
+
+@pytest.mark.parametrize("buckets_bytes", [24 << 20, 5000])
+def test_scores_of_rare_pairs_are_exact(spark, monkeypatch, buckets_bytes):
+    monkeypatch.setattr(module, "SHARE", 1)  # no pair is frequent enough for the filter
+    monkeypatch.setattr(module, "_BUCKET_BYTES", buckets_bytes)
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = exact_scores(rows, {d for d, _ in rows if d is not None and d % 5 == 2})
+    got = text_scores(docs, F.col("doc_id") % 5 == 2).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert math.isclose(r.score, want[r.doc_id], rel_tol=1e-9)
+
+
+def test_pairs_seen_once_count_in_a_large_collection(spark):
+    many = spark.range(10, 30).select("id", F.expr("repeat('a ', 500000)").alias("text"))
+    few = spark.createDataFrame([(1, "x y"), (2, "x y"), (3, "y x")], "id long, text string")
+    got = {r.doc_id: r.score for r in text_scores(many.union(few), F.col("id").isin(2, 3), id_column="id").where("doc_id < 10").collect()}
+    assert got[1] == got[2] > got[3] + 5
+
+
 def test_empty_table(spark):
     assert text_scores(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).collect() == []
 

@@ -3,8 +3,10 @@
 Counts come from every training text. Those of frequent n-grams go into a Bloom
 filter (see ``ngram_filter``) that each task holds. Frequent means a fixed share of
 all tokens, so at most ``SHARE`` n-grams of each length are stored, however large
-the collection: that bounds what is broadcast. Where the filter has no n-gram, the
-model backs off to single words, whose counts are exact: the most frequent words are
+the collection: that bounds what is broadcast. Counts of rarer n-grams are joined in
+by n-gram. All counts are used to the power of two below, so it makes no difference to
+a score which way they come. Where an n-gram was never seen, the model backs off to
+shorter ones and to single words, whose counts are exact: the most frequent words are
 held in each task too, and counts of the others are joined in by word.
 """
 
@@ -24,10 +26,10 @@ from wakeline.llm.ngram_filter import NgramFilter, filter_part
 from wakeline.llm.packing import pack, unpack
 from wakeline.llm.words import ngrams, pieces, words_of
 
-#: An n-gram is stored if it makes up at least one token in SHARE; a word is held in each task from one in WORD_SHARE.
+#: An n-gram is held in each task if it makes up at least one token in SHARE, a word from one in WORD_SHARE.
 SHARE, WORD_SHARE = 1 << 23, 1 << 19
-#: Probability given to stored n-grams after a stored context; the rest goes to shorter ones.
-_STORED = 0.2
+#: Probability given to known n-grams after a known context; the rest goes to shorter ones.
+_KNOWN = 0.2
 #: Taken off each word's count and given to unknown words.
 _DISCOUNT = 0.5
 _BEGIN, _END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -71,6 +73,19 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"bytes": [len(words.data)], "tokens": [int((words.counts + 1)[train].sum())]})
 
 
+def _bits_kept(grams: np.ndarray, n: int) -> dict[str, np.ndarray]:
+    """What is sent of n-grams to their bucket, where 40 more bits tell them apart well enough; words keep all."""
+    if n == 1:
+        return {"key0": grams}
+    return {"key0": (grams >> np.uint64(24)).astype(np.uint32), "key1": (grams >> np.uint64(56)).astype(np.uint8)}
+
+
+def _joined_bits(own: list[pa.RecordBatch], n: int) -> np.ndarray:
+    """Keys of n-grams within their bucket, from the bits that were sent."""
+    low, *high = (np.concatenate([np.asarray(x.column(f"key{i}")) for x in own]) for i in range(1 if n == 1 else 2))
+    return low.astype(np.uint64) | (high[0].astype(np.uint64) << np.uint64(32)) if high else low
+
+
 def _count(order: int, buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,12 +94,10 @@ def _count(order: int, buckets: int):
                 tokens, text, _ = _tokens(part.column("text"))
                 rows = []
                 for n in range(1, order + 1):
-                    grams = tokens if n == 1 else ngrams(tokens, n)[text[: len(text) - n + 1] == text[n - 1 :]]
+                    grams = tokens if n == 1 else ngrams(tokens, n)[_within(text, n)]
                     grams, counts = np.unique(grams, return_counts=True)
                     for bucket, own in _by_bucket(grams, buckets):
-                        # Within a bucket 40 more bits tell n-grams apart well enough for a filter; words keep all.
-                        keys = [grams[own]] if n == 1 else [(grams[own] >> np.uint64(s)).astype(t) for s, t in ((24, np.uint32), (56, np.uint8))]
-                        rows.append((bucket, n, pack(count=counts[own].astype(np.uint32), **{f"key{i}": k for i, k in enumerate(keys)})))
+                        rows.append((bucket, n, pack(count=counts[own].astype(np.uint32), **_bits_kept(grams[own], n))))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))], ["bucket", "n", "counts"]
                 )
@@ -92,164 +105,182 @@ def _count(order: int, buckets: int):
     return count
 
 
-def _gram_key(low: np.ndarray, high: np.ndarray, bucket: int | np.ndarray, buckets: int) -> np.ndarray:
-    """The key of an n-gram in the filter: the bits that counting kept, ending so that it falls in its own bucket."""
-    kept = low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32))
-    return kept * np.uint64(buckets) + np.asarray(bucket).astype(np.uint64)
+def _within(text: np.ndarray, n: int) -> np.ndarray:
+    """Where n-grams begin that end in the same text."""
+    return np.flatnonzero(text[: max(0, len(text) - n + 1)] == text[n - 1 :])
+
 
+def _filter_key(kept: np.ndarray, n: int, bucket: int | np.ndarray, buckets: int) -> np.ndarray:
+    """The key of an n-gram in the filter: the bits that counting kept and its length, ending so that it falls in its own bucket."""
+    return (kept + np.uint64(n << 42)) * np.uint64(buckets) + np.asarray(bucket).astype(np.uint64)
 
-def _filter_keys(grams: np.ndarray, n: int, buckets: int) -> np.ndarray:
-    low, high = (grams >> np.uint64(24)).astype(np.uint32), (grams >> np.uint64(56)).astype(np.uint8)
-    return _gram_key(low, high, grams % np.uint64(buckets), buckets)
 
+def _learn(order: int, buckets: int, unit: int, word_unit: int):
+    """The filter part of a bucket, its number of words, and those seen at least ``word_unit`` times."""
 
-def _learn(order: int, buckets: int, tokens: int):
     def learn(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
         which = np.asarray(table.column("n"))
         packed = table.column("counts").to_pylist()
-        grams, counts, n_words, frequent = [], [], 0, pack(word=np.empty(0, np.uint64), count=np.empty(0, np.int64))
+        grams, counts, n_words, frequent = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0, pack(word=np.empty(0, np.uint64), count=np.empty(0, np.int64))
         for n in range(1, order + 1):
             own = [unpack(packed[i]) for i in np.flatnonzero(which == n)]
             if not own:
                 continue
             times = np.concatenate([np.asarray(x.column("count")) for x in own]).astype(np.int64)
-            parts = [np.concatenate([np.asarray(x.column(f"key{i}")) for x in own]) for i in range(1 if n == 1 else 2)]
-            keys = parts[0] if n == 1 else _gram_key(parts[0], parts[1], bucket, buckets)
-            keys, at = np.unique(keys, return_inverse=True)
+            keys, at = np.unique(_joined_bits(own, n), return_inverse=True)
             times = np.bincount(at, times).astype(np.int64)
             if n == 1:
-                real = keys != _BEGIN
-                n_words = int(real.sum())
-                often = real & (times * WORD_SHARE >= tokens)
+                n_words = int((keys != _BEGIN).sum())
+                often = times >= word_unit
                 frequent = pack(word=keys[often], count=times[often])
-                keys = _filter_keys(keys, 1, buckets)
-            grams.append(keys + np.uint64(buckets) * np.uint64(n << 42))
-            counts.append(times)
-        part = filter_part(np.concatenate(grams), np.concatenate(counts), _unit(tokens))
+            else:
+                grams.append(_filter_key(keys, n, bucket, buckets))
+                counts.append(times)
+        part = filter_part(np.concatenate(grams), np.concatenate(counts), unit)
         return pa.table({"bucket": pa.array([bucket], pa.int32()), "part": [part.tobytes()], "n_words": [n_words], "frequent": [frequent]})
 
     return learn
 
 
 def _unit(tokens: int) -> int:
-    return max(1, math.ceil(tokens / SHARE))
-
-
-def _ngram_scores(tokens: np.ndarray, text: np.ndarray, order: int, stored: NgramFilter) -> tuple[np.ndarray, np.ndarray]:
-    """Of each token, the log probability that stored n-grams decide, and whether it still needs that of the single word."""
-    buckets = len(stored.begin)
-    grams = [None, tokens, *(ngrams(tokens, n) for n in range(2, order + 1))]
-    key = lambda n, at: _filter_keys(grams[n][at], n, buckets) + np.uint64(buckets) * np.uint64(n << 42)
-    score, todo = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-    todo[tokens == _BEGIN] = False
-    for n in range(order, 1, -1):
-        at = np.flatnonzero(todo[n - 1 :])  # where the n-gram begins that ends at a token
-        at = at[text[at] == text[at + n - 1]]
-        context = stored.levels(key(n - 1, at))
-        at, context = at[context > 0], context[context > 0]
-        level = stored.levels(key(n, at))
-        # The least the n-gram can have been seen, over the most its context can.
-        found = level > 0
-        score[at[found] + n - 1] += math.log10(_STORED) + (np.minimum(level[found] - 1 - context[found], 0)) * math.log10(2)
-        score[at[~found] + n - 1] += math.log10(1 - _STORED)
-        todo[at[found] + n - 1] = False
-    return score, todo
+    """From how many times on an n-gram is held in each task: a power of two, so that rounded counts don't depend on it."""
+    return 1 << (max(1, math.ceil(tokens / SHARE)) - 1).bit_length()
+
 
+def _numbered(word: np.ndarray, text: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 2: where n-grams begin, a number for each different one, and which of them has each number first.
+
+    Words come as numbers; the same words give the same numbers of n-grams.
+    """
+    shorter, many = word.astype(np.int64), int(word.max(initial=0)) + 1
+    for n in range(2, order + 1):
+        at = _within(text, n)
+        _, first, number = np.unique(shorter[at] * many + word[at + n - 1], return_index=True, return_inverse=True)
+        shorter = np.zeros(len(word), np.int64)
+        shorter[at] = number
+        yield at, number, first
 
-class _Sums:
-    """What single words add to each text: to the base score, to the known tokens, and to the score."""
 
-    def __init__(self, n_words: int):
-        self.unknown = math.log10(max(_DISCOUNT, _DISCOUNT * n_words))
+def _lists(**columns: np.ndarray | pa.Array) -> bytes:
+    """Columns of any lengths as one compressed value."""
+    values = {k: x if isinstance(x, pa.Array) else pa.array(x) for k, x in columns.items()}
+    return pack(**{k: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for k, x in values.items()})
 
-    def of(self, count: np.ndarray, times: np.ndarray, needed: np.ndarray) -> list[np.ndarray]:
-        single = np.where(count > 0, np.log10(np.maximum(count - _DISCOUNT, _DISCOUNT)), self.unknown)
-        return [times * np.log10(count + 1.0), times * (count > 0), needed * single]
 
+def _ask(order: int, buckets: int, unit: int, shared):
+    """Sends each piece of the texts on, as numbers of words, and asks the buckets for counts that this task doesn't hold."""
 
-def _score(order: int, buckets: int, n_words: int, shared):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored, frequent, frequent_count = shared.value
-        sums, made = _Sums(n_words), TaskContext.get().partitionId() << 32
+        made = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in pieces(batch, "text", _PIECE_BYTES):
                 tokens, text, begins = _tokens(part.column("text"))
-                found, needed = _ngram_scores(tokens, text, order, stored)
-                real = tokens != _BEGIN
-                n = len(begins)
-                own = [np.bincount(text, found, n), np.bincount(text[real], minlength=n), np.bincount(text, needed, n)]
-                # Each different word of each text once.
-                words, which = np.unique(tokens[real], return_inverse=True)
-                pair, at = np.unique(which * n + text[real], return_inverse=True)
-                times, needed = np.bincount(at), np.bincount(at, needed[real])
-                word, text = pair // n, pair % n
+                train = ~part.column("held_out").to_numpy(zero_copy_only=False)[text]
+                words, word = np.unique(tokens, return_inverse=True)
                 place = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
-                known = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
-                held = known[word]
-                own += [np.bincount(text[held], x, n) for x in sums.of(frequent_count[place[word[held]]], times[held], needed[held])]
-                info = pack(
-                    doc_id=part.column("doc"), held_out=part.column("held_out"), **{f"sum{i}": x for i, x in enumerate(own)}
+                held = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
+                count = np.zeros(len(words), np.int64)
+                count[held] = frequent_count[place[held]]
+                counts, asked = [count], [(1, words, np.bincount(word, train), ~held)]
+                for n, (at, number, first) in enumerate(_numbered(word, text, order), 2):
+                    grams = ngrams(tokens, n)[at[first]]
+                    kept = grams >> np.uint64(24)
+                    level = stored.levels(_filter_key(kept, n, grams % np.uint64(buckets), buckets))
+                    counts.append(np.where(level > 0, unit << np.maximum(level - 1, 0), 0))
+                    if unit > 1:  # else the filter has all that were seen
+                        asked.append((n, grams, np.bincount(number, train[at], len(grams)), level == 0))
+                info = _lists(
+                    doc_id=part.column("doc"), held_out=part.column("held_out"), size=np.diff(begins, append=len(text)),
+                    word=word.astype(np.uint32), begin=np.flatnonzero(words == _BEGIN), **{f"count{n}": x for n, x in enumerate(counts, 1)},
                 )
-                rows = [(made % buckets, made, True, info)]
-                word, text, times, needed = (x[~held] for x in (word, text, times, needed))
-                train = ~part.column("held_out").to_numpy(zero_copy_only=False)[text]
-                for bucket, mine in _by_bucket(words[word], buckets):
-                    payload = pack(
-                        word=words[word[mine]], text=text[mine].astype(np.uint32), times=times[mine].astype(np.uint32),
-                        needed=needed[mine].astype(np.uint32), train=train[mine],
-                    )
-                    rows.append((bucket, made, False, payload))
+                rows = [(made % buckets, made, 0, info)]
+                for n, grams, times, unknown in asked:
+                    unknown = np.flatnonzero(unknown)
+                    for bucket, own in _by_bucket(grams[unknown], buckets):
+                        own = unknown[own]
+                        # Steps between numbers are small and so compress well.
+                        step = np.diff(own, prepend=0).astype(np.uint32)
+                        rows.append((bucket, made, n, pack(step=step, times=times[own].astype(np.uint32), **_bits_kept(grams[own], n))))
                 made += 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.bool_(), pa.binary()))],
-                    ["bucket", "piece", "info", "payload"],
+                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int32(), pa.binary()))],
+                    ["bucket", "piece", "n", "payload"],
                 )
 
-    return score
+    return ask
 
 
-def _look_up(n_words: int):
-    def look_up(table: pa.Table) -> pa.Table:
-        info = np.asarray(table.column("info"))
-        piece, payload = np.asarray(table.column("piece")), table.column("payload").to_pylist()
-        rows = [(piece[i], True, payload[i]) for i in np.flatnonzero(info)]
-        own = [unpack(payload[i]) for i in np.flatnonzero(~info)]
-        if own:
-            size = [len(x) for x in own]
-            word, text, times, needed, train = (
-                np.concatenate([x.column(k).to_numpy(zero_copy_only=False) for x in own]) for k in ("word", "text", "times", "needed", "train")
-            )
-            _, at = np.unique(word, return_inverse=True)
-            count = np.bincount(at, times * train)[at]
-            sums = _Sums(n_words).of(count, times, needed)
-            for i, low, high in zip(np.flatnonzero(~info), np.cumsum(size) - size, np.cumsum(size)):
-                texts, to = np.unique(text[low:high], return_inverse=True)
-                rows.append((piece[i], False, pack(text=texts, **{f"sum{k}": np.bincount(to, x[low:high]) for k, x in enumerate(sums)})))
-        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.bool_(), pa.binary()))], ["piece", "info", "payload"])
+def _answer(order: int):
+    """Counts of the n-grams asked for: what all pieces, each of which asks for its own, have of them in training texts."""
 
-    return look_up
+    def answer(table: pa.Table) -> pa.Table:
+        which, piece, payload = np.asarray(table.column("n")), np.asarray(table.column("piece")), table.column("payload").to_pylist()
+        rows = [(piece[i], 0, payload[i]) for i in np.flatnonzero(which == 0)]
+        for n in range(1, order + 1):
+            asked = np.flatnonzero(which == n)
+            if not len(asked):
+                continue
+            own = [unpack(payload[i]) for i in asked]
+            _, at = np.unique(_joined_bits(own, n), return_inverse=True)
+            count = np.bincount(at, np.concatenate([np.asarray(x.column("times")) for x in own])).astype(np.int64)[at]
+            ends = np.cumsum([len(x) for x in own])
+            for i, x, end in zip(asked, own, ends):
+                rows.append((piece[i], n, pack(step=x.column("step"), count=count[end - len(x) : end])))
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["piece", "n", "payload"])
+
+    return answer
+
+
+def _ngram_scores(word: np.ndarray, text: np.ndarray, real: np.ndarray, counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Of each token, the log probability that known n-grams decide, and whether it still needs that of the single word."""
+    # Counts to the power of two below; 0 for n-grams never seen.
+    levels = [np.frexp(x.astype(float))[1] for x in counts]
+    level = [levels[0][word]]
+    for (at, number, _), own in zip(_numbered(word, text, len(counts)), levels[1:]):
+        level.append(np.zeros(len(word), np.int64))
+        level[-1][at] = own[number]
+    score, todo = np.zeros(len(word)), real.copy()
+    for n in range(len(counts), 1, -1):
+        at = _within(text, n)
+        at = at[todo[at + n - 1] & (level[n - 2][at] > 0)]
+        own, context = level[n - 1][at], level[n - 2][at]
+        found = own > 0
+        # The least the n-gram can have been seen, over the most its context can.
+        score[at[found] + n - 1] += math.log10(_KNOWN) + np.minimum(own[found] - 1 - context[found], 0) * math.log10(2)
+        score[at[~found] + n - 1] += math.log10(1 - _KNOWN)
+        todo[at[found] + n - 1] = False
+    return score, todo
 
 
-def _finish(tokens: int, n_words: int):
+def _finish(order: int, tokens: int, n_words: int):
     def finish(table: pa.Table) -> pa.Table:
-        info, payload = table.column("info").to_pylist(), table.column("payload").to_pylist()
-        own = unpack(payload[info.index(True)])
-        found, n_tokens, needed, base, known, single = (np.array(own.column(f"sum{i}")).astype(float) for i in range(6))
-        for more in (unpack(p) for p, i in zip(payload, info) if not i):
-            text = np.asarray(more.column("text"))
-            for x, k in ((base, "sum0"), (known, "sum1"), (single, "sum2")):
-                x[text] += np.asarray(more.column(k))
-        n = len(found)
+        which, payload = table.column("n").to_pylist(), table.column("payload").to_pylist()
+        info = unpack(payload[which.index(0)])
+        values = lambda name: info.column(name)[0].values
+        counts = [np.array(values(f"count{n}")) for n in range(1, order + 1)]
+        for n, more in zip(which, payload):
+            if n:
+                own = unpack(more)
+                counts[n - 1][np.cumsum(np.asarray(own.column("step")), dtype=np.int64)] = np.asarray(own.column("count"))
+        word, size = np.asarray(values("word")).astype(np.int64), np.asarray(values("size"))
+        text, real = np.repeat(np.arange(len(size)), size), word != np.asarray(values("begin"))[0]
+        score, needed = _ngram_scores(word, text, real, counts)
+        unknown = math.log10(max(_DISCOUNT, _DISCOUNT * n_words))
+        single = np.where(counts[0] > 0, np.log10(np.maximum(counts[0] - _DISCOUNT, _DISCOUNT)), unknown) - math.log10(max(1, tokens))
+        score[needed] += single[word[needed]]
+        base = np.log10(counts[0] + 1.0) - math.log10(tokens + n_words + 1)
+        total = lambda x: np.bincount(text[real], x[real], len(size))
         return pa.table(
             [
-                own.column("doc_id"),
-                own.column("held_out"),
-                pa.array(n_tokens.astype(np.int64)),
-                pa.array(np.rint(known).astype(np.int64)),
-                pa.array(np.full(n, tokens)),
-                pa.array(base - n_tokens * math.log10(tokens + n_words + 1)),
-                pa.array(found + single - needed * math.log10(max(1, tokens))),
+                values("doc_id"),
+                values("held_out"),
+                pa.array(size - 1),
+                pa.array(total(counts[0][word] > 0).astype(np.int64)),
+                pa.array(np.full(len(size), tokens)),
+                pa.array(total(base[word])),
+                pa.array(total(score)),
             ],
             schema=_SCORES,
         )
@@ -274,9 +305,10 @@ def text_scores(docs: DataFrame, held_out: Column, order: int = 2, id_column: st
     size = texts.mapInArrow(_sizes, "bytes long, tokens long").agg(F.sum("bytes"), F.sum("tokens")).first()
     buckets, tokens = max(1, math.ceil((size[0] or 0) / _BUCKET_BYTES)), size[1] or 0
 
+    unit, word_unit = _unit(tokens), max(1, math.ceil(tokens / WORD_SHARE))
     counted = texts.mapInArrow(_count(order, buckets), "bucket int, n int, counts binary")
     learnt = counted.groupBy("bucket").applyInArrow(
-        _learn(order, buckets, tokens), "bucket int, part binary, n_words long, frequent binary"
+        _learn(order, buckets, unit, word_unit), "bucket int, part binary, n_words long, frequent binary"
     )
     rows = {r.bucket: r for r in learnt.collect()}  # bounded by SHARE and WORD_SHARE
     empty = np.zeros(8, np.uint8)
@@ -288,9 +320,9 @@ def text_scores(docs: DataFrame, held_out: Column, order: int = 2, id_column: st
     by_word = np.argsort(word)
     shared = spark.sparkContext.broadcast((stored, word[by_word], count[by_word]))
 
-    postings = texts.mapInArrow(_score(order, buckets, n_words, shared), "bucket int, piece long, info boolean, payload binary")
-    sums = postings.groupBy("bucket").applyInArrow(_look_up(n_words), "piece long, info boolean, payload binary")
-    return sums.groupBy("piece").applyInArrow(
-        _finish(tokens, n_words),
+    asked = texts.mapInArrow(_ask(order, buckets, unit, shared), "bucket int, piece long, n int, payload binary")
+    answered = asked.groupBy("bucket").applyInArrow(_answer(order), "piece long, n int, payload binary")
+    return answered.groupBy("piece").applyInArrow(
+        _finish(order, tokens, n_words),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
