@@ -16,14 +16,14 @@ from wakeline.llm.secret_ledger import scan_secrets
 from wakeline.llm.similar_documents import similar_documents
 from wakeline.llm.subword_pieces import encode_pieces
 from wakeline.llm.text_outliers import judge_texts
-from wakeline.plans.storage import materialize, state_folder, work_folder
+from wakeline.plans.storage import materialize, reuse, state_folder, work_folder
 from wakeline.sources.tables import read_table
 
 
-def _without(docs: DataFrame, bad: DataFrame) -> DataFrame:
-    """Documents other than the given ``(doc_id, copy)``, where ``copy`` is a hash of the text."""
+def _without(docs: DataFrame, bad: DataFrame, how: str = "left_anti") -> DataFrame:
+    """Documents other than the given ``(doc_id, copy)``, where ``copy`` is a hash of the text; with ``left_semi``, only those."""
     same = docs["doc_id"].eqNullSafe(bad["doc_id"]) & (F.hash(docs["text"]) == bad["copy"])
-    return docs.join(bad, same, "left_anti")
+    return docs.join(bad, same, how)
 
 
 def keep_usual_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +37,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Documents without words are in no group and stay. Of rows that share an id, the one
     with the smallest hash of its text stays, and of exact repeats one.
     """
-    marks = similar_documents(docs).where("n_shingles > 0")
-    later = marks.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "copy").distinct()
-    return _without(docs, later)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("copy") == F.col("component_copy"))
+    rows = similar_documents(docs).where("n_shingles > 0").groupBy("doc_id", "copy").agg(F.max(first).alias("first"), F.count(F.lit(1)).alias("n"))
+    others = rows.where("n > 1 or not first").transform(reuse)
+    repeated = _without(docs, others.where("first"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(docs, others).unionByName(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,3 +30,15 @@ def test_empty_and_odd_tables(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), tables).count() == 0
         stage(spark, odd, tables).collect()
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = lambda name, last="end": " ".join(f"{name}{i}" for i in range(60)) + f" {last}"
+    rows = [(1, text("a")), (1, text("a")), (2, text("a", "other"))]  # a row twice, and a near copy
+    rows += [(3, text("b")), (3, text("b", "other")), (3, text("c"))]  # near copies under one id, and another text
+    rows += [(None, text("d")), (None, text("d")), (None, text("d", "other")), (None, text("e"))]
+    rows += [(4, ""), (4, ""), (None, None), (None, None)]  # no words
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = [(r.doc_id, (r.text or "").split(" ")[0]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    want = [(1, "a0"), (3, "b0"), (3, "c0"), (None, "d0"), (None, "e0"), (4, ""), (4, ""), (None, ""), (None, "")]
+    assert sorted(left, key=str) == sorted(want, key=str)

@@ -91,7 +91,7 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word sequences."""
-    return similar_documents(read_table(spark, tables_dir, "documents")).drop("copy")
+    return similar_documents(read_table(spark, tables_dir, "documents")).drop("copy", "component_copy")
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,11 +94,12 @@ def similar_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """``(doc_id, copy, n_shingles, component_id)``: the smallest id among all documents that links lead to.
+    """``(doc_id, copy, n_shingles, component_id, component_copy)``: the smallest id among all documents that links lead to.
 
     Words are compared with A-Z lower-cased. Null and blank texts have no shingles
     and link with nothing. ``copy`` is a hash of the text and tells rows apart that
-    share an id. A null id never names a component unless it has no other member.
+    share an id; ``component_copy`` is the smallest one under ``component_id``, so that
+    both name one row. A null id never names a component unless it has no other member.
     Every input row gives one row; other columns of ``docs`` are left out.
     """
     texts = docs.select(
@@ -134,15 +135,13 @@ def similar_documents(
     links = groups.groupBy("leader", "a", "b").applyInArrow(_links(n, similarity), "src long, dst long")
 
     component = connected_components(links).withColumnRenamed("node", "set")
-    named = (
-        marks.where("n_shingles > 0")
-        .groupBy("set")
-        .agg(F.min("doc").alias("doc"))
-        .join(component, "set", "left")
-        .withColumn("component", F.coalesce("component", "set"))
-    )
-    names = named.groupBy("component").agg(F.min("doc").alias("component_id"))
-    ids = named.join(names, "component").select("set", "component_id")
+    named = sets.select("set", "row").join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    names = named.groupBy("component").agg(F.min("row").alias("first"))
+    ids = named.join(names, "component").select("set", "first")
     return marks.join(ids, "set", "left").select(
-        F.col("doc").alias("doc_id"), "copy", "n_shingles", F.coalesce("component_id", "doc").alias("component_id")
+        F.col("doc").alias("doc_id"),
+        "copy",
+        "n_shingles",
+        F.coalesce("first.doc", "doc").alias("component_id"),
+        F.coalesce("first.copy", "copy").alias("component_copy"),
     )
