@@ -55,3 +55,25 @@ def test_only_new_texts_and_rules_are_scanned(spark, ledger):
     assert dict(scanned(new, ledger, changed))[1] == [(6, 9, "assign")]
     assert ledger_rows() == 3 * (len(RULES) + 1)
     assert scanned(new.limit(0), ledger) == []
+
+
+def test_private_keys_are_found_whole(spark, ledger):
+    # Made up for the test: no real keys.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(["MadeUp+/" * 8] * 20 + ["Short9=="])
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = [
+        f"{begin}\n{body}\n{end}",
+        f"{begin}\n{headers}{body}\n{end}",
+        f"{begin}\n{body}\n{end}".replace("\n", "\\n"),
+        f"{begin}\n{body}",
+        f"{begin}\n{headers}{body}",
+        begin + "\n" + "\n".join(["MadeUp+/" * 8] * 50_000),
+        begin + "\n" + "\n".join(["MadeUp+/" * 8] * 50_000) + "\n" + end,
+        begin,
+    ]
+    docs = spark.createDataFrame([(i, f"before\n{k}\nand after it - more text") for i, k in enumerate(keys)], "doc_id long, text string")
+    for i, found in scanned(docs, ledger):
+        assert [(a, b) for a, b, kind in found if kind == "private_key"] == [(7, 7 + len(keys[i]))]
+    two = spark.createDataFrame([(1, f"{keys[3]}\n\nsome words\n{keys[0]}")], "doc_id long, text string")
+    assert [b - a for a, b, kind in scanned(two, ledger)[0][1] if kind == "private_key"] == [len(keys[3]), len(keys[0])]

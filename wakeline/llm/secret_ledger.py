@@ -36,6 +36,16 @@ class SecretRule:
         return f"{self.kind}@{self.version}"
 
 
+#: A key from its first to its last line. Without a last line, it ends with its lines of base64, of which the last may be short.
+#: Line ends may be written as ``\\n``. Groups never give back what they matched, so long keys take no stack.
+_BREAK = r"(?:\s|\\[rn])*+"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"
+    rf"(?:(?:{_BREAK}[A-Za-z0-9+/=]{{40,}}+)++(?:{_BREAK}[A-Za-z0-9+/=]++(?![^\r\n\\]))?+)?+)"
+)
+
 RULES = (
     SecretRule(
         "assign",
@@ -46,7 +56,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", least=20, hints=("akia",)),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hints=("private key",)),
+    SecretRule("private_key", _PRIVATE_KEY, hints=("private key",), version=2),
     SecretRule("forge_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}", hints=("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
     SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", hints=("eyj",)),
 )
