@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from wakeline.llm.jobs import filter_urls
 from wakeline.llm.url_templates import judge_urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -40,3 +41,11 @@ def test_templates_learn_from_labels(spark):
     for r in judge_urls(pages, {}, bad=F.col("bad")).collect():
         assert r.template == ("/user/*/view" if r.page_id % 2 else "/news/*/view")
         assert r.verdict == ("block" if r.page_id % 2 else "allow")
+
+
+def test_pages_without_a_rule_can_be_blocked(spark, tmp_path):
+    urls = [f"http://best-casino.com/play/{i}" for i in range(20)] + [f"http://essex.com/play/{i}" for i in range(20)]
+    urls += [f"http://site.com/offers/{'cheap-pills' if i else 'hello'}-{i}" for i in range(20)] + [None]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: (r.rule, r.verdict) for r in filter_urls(spark, str(tmp_path)).collect()}
+    assert got == {i: (None, "allow" if 20 <= i < 40 or i == 60 else "block") for i in range(61)}

@@ -16,7 +16,7 @@ from wakeline.llm.subword_pieces import encode_pieces
 from wakeline.llm.text_outliers import judge_texts
 from wakeline.llm.text_scores import text_scores
 from wakeline.llm.token_counts import token_counts
-from wakeline.llm.url_templates import judge_urls
+from wakeline.llm.url_templates import has_spam_word, judge_urls
 from wakeline.plans.storage import state_folder
 from wakeline.sources.tables import read_table
 
@@ -38,8 +38,8 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which web pages to block, by rules for hosts and paths and by templates of alike pages."""
-    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+    """Which web pages to block, by rules for hosts and paths and by templates of pages that mostly have spam words in their urls."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES, bad=has_spam_word(F.col("url")))
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

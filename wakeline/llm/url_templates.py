@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Words in urls of gambling, adult pages, pills and other spam.
+SPAM_WORDS = (
+    "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "escort", "escorts", "gambling", "jackpot", "nude", "nudes",
+    "payday", "pills", "poker", "porn", "porno", "roulette", "sex", "slots", "spam", "viagra", "xxx",
+)
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -24,6 +29,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def has_spam_word(url: Column) -> Column:
+    """Whether a host or path has one of ``SPAM_WORDS``, set off by anything but letters."""
+    return F.concat(host_of(url), path_of(url)).rlike(rf"(?i)(?<!\p{{L}})(?:{'|'.join(SPAM_WORDS)})(?!\p{{L}})")
+
+
 def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule, such as ``example.com/de/``, whose host is the url's or a parent of it and whose path starts the url's."""
     found = F.lit(None).cast("string")
