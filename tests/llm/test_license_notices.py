@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from pathlib import Path
 
+from wakeline.llm import license_notices as module
 from wakeline.llm.license_notices import NOTICES, license_notices
 
 
@@ -33,3 +36,22 @@ def test_matches_all_pairs(spark):
     got = license_notices(docs).collect()
     assert {(r.doc_id, r.line): (r.license, round(r.dice, 9)) for r in got} == want and len(got) == len(want) > 30
     assert license_notices(docs.limit(0)).collect() == []
+
+
+def test_texts_and_headers_over_several_lines(spark):
+    folder = Path(module.__file__).parent / "licenses"
+    header = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    files = sorted(folder.glob("*.txt"))
+    mit = (folder / "MIT.txt").read_text().split("\n\n")[0]
+    texts = {f.stem: f.read_text() for f in files} | {"header": f"/*\n * A tool\n *\n{header}\n */", "one line": mit.replace("\n", " "), "title": "GNU GENERAL PUBLIC LICENSE"}
+    got = {}
+    for r in license_notices(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect():
+        got.setdefault(r.doc_id, []).append((r.license, r.line))
+    for f in files:
+        assert Counter(name for name, _ in got[f.stem]).most_common(1)[0][0] == f.stem
+    assert got["header"] == [("GPL-3.0", 4)]
+    assert got["one line"] == [("MIT", 1)]
+    assert got["title"] == [("GPL-1.0-or-later", 1)]

@@ -1,12 +1,18 @@
-"""Licence notices in texts, by the word pairs they share with known notices.
+"""Licence notices in texts, by the word pairs they share with known notices and licence texts.
 
-Each line is compared with templates by the Dice coefficient of their different word
-pairs: twice the shared pairs over the pairs of both. Lines much shorter or longer
-than a template can't reach it and are never compared. All steps are Spark's own.
+Each line, and each paragraph of several lines, is compared with templates by the Dice
+coefficient of their different word pairs: twice the shared pairs over the pairs of
+both. What is much shorter or longer than a template can't reach it and is never
+compared. Licence texts are templates paragraph by paragraph, so that parts of them
+are found as well. All steps are Spark's own.
 """
 
 from __future__ import annotations
 
+import re
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +36,31 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MIT", "The MIT License (MIT)"),
+    ("GPL-1.0-or-later", "GNU General Public License"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 )
+#: Shorter paragraphs of licence texts, such as headings, stand in other texts too.
+_LEAST_WORDS = 12
+
+
+@cache
+def license_texts() -> tuple[tuple[str, str], ...]:
+    """Paragraphs of the texts in ``licenses``, each named by its file, that stand in one licence only."""
+    found: dict[str, dict[str, str]] = {}
+    for file in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        for paragraph in re.split(r"\n\s*\n", file.read_text("utf-8")):
+            words = re.findall(r"[^\W_]+", paragraph.lower())
+            if len(words) >= _LEAST_WORDS:
+                found.setdefault(" ".join(words), {})[file.stem] = " ".join(paragraph.split())
+    return tuple(item for by_license in found.values() if len(by_license) == 1 for item in by_license.items())
 
 
 def word_pairs(text: Column) -> Column:
@@ -40,17 +70,33 @@ def word_pairs(text: Column) -> Column:
     return F.array_distinct(F.when(F.size(words) > 1, pairs).otherwise(words))
 
 
+def _paragraphs(text: Column) -> Column:
+    """Runs of lines with letters or digits: the place of the first line, from 0, and all lines."""
+    lines = F.split(text, "\n")
+    full = F.transform(lines, lambda x: x.rlike(r"[\p{L}\p{N}]"))
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+    at = lambda full, i: F.coalesce(F.get(full, i), F.lit(False))
+    edges = F.struct(lines.alias("lines"), full.alias("full"), places.alias("places"))
+    firsts = lambda e: F.filter(e["places"], lambda i: at(e["full"], i) & ~at(e["full"], i - 1))
+    lasts = lambda e: F.filter(e["places"], lambda i: at(e["full"], i) & ~at(e["full"], i + 1))
+    run = lambda e: F.zip_with(firsts(e), lasts(e), lambda a, b: F.struct(a.alias("first"), F.slice(e["lines"], a + 1, b - a + 1).alias("lines")))
+    # A transform over one value computes that value once.
+    return F.flatten(F.transform(F.array(edges), run))
+
+
 def license_notices(
     docs: DataFrame,
-    notices: tuple[tuple[str, str], ...] = NOTICES,
+    notices: tuple[tuple[str, str], ...] = (*NOTICES, *license_texts()),
     least: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """``(doc_id, line, license, dice, notice)``: lines alike a notice by ``least`` or more, each with its best licence.
+    """``(doc_id, line, license, dice, notice)``: lines and paragraphs alike a notice by ``least`` or more, each with its best licence.
 
-    Lines are counted from 1. Of equally good licences the first in ``notices`` is given. Null
-    and empty texts have no notices; repeated rows give their lines once.
+    ``line`` is the first line of ``notice``, counted from 1. A paragraph is given in place of its
+    lines if it is as much alike a notice as the best of them, else its lines are. Of equally good
+    licences the first in ``notices`` is given. Null and empty texts have no notices; repeated rows
+    give theirs once.
     """
     spark = docs.sparkSession
     templates = spark.createDataFrame(list(notices), "license string, template string").select(
@@ -60,23 +106,30 @@ def license_notices(
     shortest, longest = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
     templates = templates.select("license", "nth", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
 
-    lines = docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("line", "notice"))
+    runs = docs.select(F.col(id_column).alias("doc_id"), F.explode(_paragraphs(F.col(text_column))).alias("run"))
+    unit = lambda line, notice, whole: F.struct(line.alias("line"), notice.alias("notice"), F.lit(whole).alias("whole"))
+    single = F.transform("run.lines", lambda x, i: unit(F.col("run.first") + i, x, False))
+    whole = F.when(F.size("run.lines") > 1, F.array(unit(F.col("run.first"), F.array_join("run.lines", "\n"), True)))
+    paragraph = F.struct("run.first", F.xxhash64("run.lines").alias("hash"))
+    lines = runs.select("doc_id", paragraph.alias("paragraph"), F.explode(F.concat(single, F.coalesce(whole, F.slice(single, 1, 0)))).alias("unit"))
+    lines = lines.select("doc_id", "paragraph", "unit.*")
     # n characters hold at most n / 2 words, so the shortest lines needn't be parted into words.
     lines = lines.where(F.char_length("notice") >= shortest).withColumn("pairs", word_pairs(F.col("notice")))
     lines = lines.where(F.size("pairs").between(shortest, longest))
+    place = ["doc_id", "paragraph", "line", "notice", "whole"]
     shared = (
-        lines.select("doc_id", "line", "notice", F.size("pairs").alias("own"), F.explode("pairs").alias("pair"))
+        lines.select(*place, F.size("pairs").alias("own"), F.explode("pairs").alias("pair"))
         .join(F.broadcast(templates), "pair")  # as large as the notices given
         .where(F.col("own").between(F.col("size") * least / (2 - least), F.col("size") * (2 - least) / least))
-        .groupBy("doc_id", "line", "notice", "own", "license", "nth", "size")
+        .groupBy(*place, "own", "license", "nth", "size")
         .agg(F.count_distinct("pair").alias("shared"))
     )
     dice = 2 * F.col("shared") / (F.col("own") + F.col("size"))
     best = F.max_by("license", F.struct("dice", -F.col("nth")))
-    return (
-        shared.withColumn("dice", dice)
-        .where(F.col("dice") >= least)
-        .groupBy("doc_id", "line", "notice")
-        .agg(best.alias("license"), F.max("dice").alias("dice"))
-        .select("doc_id", (F.col("line") + 1).alias("line"), "license", "dice", "notice")
+    found = shared.withColumn("dice", dice).where(F.col("dice") >= least).groupBy(*place).agg(best.alias("license"), F.max("dice").alias("dice"))
+    row = F.struct((F.col("line") + 1).alias("line"), "license", "dice", "notice", "whole")
+    by_paragraph = found.groupBy("doc_id", "paragraph").agg(
+        F.collect_list(row).alias("rows"), F.max_by("whole", F.struct("dice", "whole")).alias("as_whole")
     )
+    chosen = by_paragraph.select("doc_id", "as_whole", F.explode("rows").alias("row")).where(F.col("row.whole") == F.col("as_whole"))
+    return chosen.select("doc_id", "row.line", "row.license", "row.dice", "row.notice").distinct()
