@@ -49,3 +49,9 @@ def test_pages_without_a_rule_can_be_blocked(spark, tmp_path):
     spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {r.page_id: (r.rule, r.verdict) for r in filter_urls(spark, str(tmp_path)).collect()}
     assert got == {i: (None, "allow" if 20 <= i < 40 or i == 60 else "block") for i in range(61)}
+
+
+def test_branches_deep_in_a_path_are_told_apart(spark):
+    rows = [(i, f"http://site.org/a/b/c/d/{'spam' if i % 2 else 'news'}/{i}", i % 2 == 1) for i in range(60)]
+    for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), {}, bad=F.col("bad")).collect():
+        assert (r.template, r.verdict) == (("/a/b/c/d/spam/*", "block") if r.page_id % 2 else ("/a/b/c/d/news/*", "allow"))

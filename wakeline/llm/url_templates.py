@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.plans.storage import reuse
+
 #: Words in urls of gambling, adult pages, pills and other spam.
 SPAM_WORDS = (
     "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "escort", "escorts", "gambling", "jackpot", "nude", "nudes",
@@ -44,29 +46,43 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def path_templates(pages: DataFrame, levels: int = 3, many: int = 8) -> DataFrame:
-    """Adds ``template`` to ``(host, path)``: the first ``levels`` segments, variable ones as ``*``.
+def path_templates(pages: DataFrame, many: int = 8) -> DataFrame:
+    """Adds ``template`` to ``(host, path)``: all segments of the path, variable ones as ``*``.
 
-    A segment is variable if it has a digit and no letter before it, or if more than
-    ``many`` different ones follow the same part of the template, mostly once each.
+    A segment is variable if it begins with a digit, or if more than ``many`` different
+    ones follow the same part of the template, mostly once each. Where no more than
+    ``many`` pages go on from there, only digits decide, so the rest of the path is
+    taken at once; the others go on level by level until no path has a further segment.
     """
     parts = F.split("path", "/")
-    pages = pages.withColumn("template", F.lit(""))
-    for level in range(1, levels + 1):
-        segment = F.when(F.size(parts) > level, F.element_at(parts, level + 1))
-        pages = pages.withColumn("_segment", F.when(segment.rlike(r"^[0-9]"), F.lit("*")).otherwise(segment))
-        children = pages.where("_segment is not null").groupBy("host", "template", "_segment").agg(F.count(F.lit(1)).alias("n"))
-        variable = (
+    rest = F.transform(F.slice(parts, 2, F.size(parts)), lambda s: F.when(s.rlike("^[0-9]"), F.lit("*")).otherwise(s))
+    going, done = pages.withColumn("template", F.lit("")).withColumn("_rest", rest).transform(reuse), []
+    while True:
+        done.append(going.where(F.size("_rest") == 0))
+        going = going.where(F.size("_rest") > 0)
+        if going.isEmpty():
+            break
+        children = going.groupBy("host", "template", F.element_at("_rest", 1).alias("_segment")).agg(F.count(F.lit(1)).alias("n"))
+        nodes = (
             children.groupBy("host", "template")
             .agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("n"))
-            .where((F.col("values") > many) & (F.col("n") < 2 * F.col("values")))
-            .select(F.col("host").alias("_host"), F.col("template").alias("_template"), F.lit(True).alias("_variable"))
+            .where(F.col("n") > many)
+            .select(
+                F.col("host").alias("_host"),
+                F.col("template").alias("_template"),
+                ((F.col("values") > many) & (F.col("n") < 2 * F.col("values"))).alias("_variable"),
+            )
         )
-        pages = pages.join(variable, (F.col("host") == F.col("_host")) & (F.col("template") == F.col("_template")), "left")
-        name = F.when(F.col("_variable"), F.lit("*")).otherwise(F.col("_segment"))
-        longer = F.when(name.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name))
-        pages = pages.withColumn("template", longer).drop("_host", "_template", "_variable", "_segment")
-    return pages
+        going = going.join(nodes, (F.col("host") == F.col("_host")) & (F.col("template") == F.col("_template")), "left")
+        one = F.when(F.col("_variable"), F.lit("*")).otherwise(F.element_at("_rest", 1))
+        alone = F.col("_variable").isNull()
+        added = F.when(alone, F.array_join("_rest", "/")).otherwise(one)
+        left = F.when(alone, F.slice("_rest", 1, 0)).otherwise(F.slice("_rest", 2, F.size("_rest")))
+        going = going.select(*pages.columns, F.concat("template", F.lit("/"), added).alias("template"), left.alias("_rest")).transform(reuse)
+    every = done[0]
+    for more in done[1:]:
+        every = every.unionByName(more)
+    return every.drop("_rest")
 
 
 def template_verdicts(pages: DataFrame, prior: float = 0.5, weight: float = 4.0, reject: float = 0.8) -> DataFrame:
