@@ -17,6 +17,7 @@ from wakeline.llm.text_outliers import judge_texts
 from wakeline.llm.text_scores import text_scores
 from wakeline.llm.token_counts import token_counts
 from wakeline.llm.url_templates import has_spam_word, judge_urls
+from wakeline.llm.vector_codes import vector_codes
 from wakeline.plans.storage import state_folder
 from wakeline.sources.tables import read_table
 
@@ -103,3 +104,8 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document remains without passages of 20 words that stand earlier in the collection."""
     kept = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of 16 bytes for embedding vectors, and how much each loses, by vector and by label."""
+    return vector_codes(read_table(spark, tables_dir, "embeddings"))
