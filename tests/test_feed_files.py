@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
+from wakeline.functions.csvtext import split_csv_fields
 from wakeline.plans.feed import typed_positions
 from wakeline.plans.report import run_feed_job
 from wakeline.settings import EncounterSettings, JobSettings, SupportSettings
@@ -61,6 +63,19 @@ def test_quoted_fields_and_header_binding(spark):
     assert bad.reasons == ["timestamp", "mmsi", "longitude"]
 
 
+def test_long_lines_are_split_in_one_pass(spark):
+    # Made-up lines: very many quotes or commas, and a quote that is never closed.
+    texts = ['"a,b",' * 10_000 + "x", "," * 60_000, 'a,"b ""q"" c",,"",d', 'x,"y,z', ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, line string")
+    begun = time.monotonic()
+    fields = [r.fields for r in rows.select("i", split_csv_fields("line").alias("fields")).orderBy("i").collect()]
+    assert time.monotonic() - begun < 10
+    assert fields == [["a,b"] * 10_000 + ["x"], [""] * 60_001, ["a", 'b "q" c', "", "", "d"], ['x,"y', "z"], [""]]
+    header = [("a.csv", 1, "# Timestamp,MMSI,Latitude,Longitude")]
+    lines = spark.createDataFrame(header + [("a.csv", i + 2, text) for i, text in enumerate(texts)], "file_path string, line_no bigint, line string")
+    assert {r.line_no: r.reasons[0] for r in feed.quarantine(lines).collect()} == dict.fromkeys((2, 3, 4, 5), "timestamp")
+
+
 def test_folder_of_files_to_named_outputs(spark):
     """Two made-up vessels pass 30 m apart; the job runs from CSV files to its output folders."""
     root, out = tempfile.mkdtemp(prefix="wakeline-feed-"), tempfile.mkdtemp(prefix="wakeline-out-")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators import approx, areas, feed_quality, graph, names, pair_stats, resample, reviews, support, track_stats
+from wakeline.operators import approx, areas, collisions, feed_quality, graph, names, pair_stats, resample, reviews, support, track_stats
 from wakeline.operators.filters import period_filter, valid_condition, valid_positions, within_radius_condition
 from wakeline.operators.tracks import dedupe_positions
 from wakeline.plans import encounters
@@ -267,6 +267,11 @@ def convoy_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resample.convoy_detection(resample.resampled_tracks(_tracks(spark, tables_dir)))
 
 
+def collision_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessel pairs that will pass within 100 m in the next ten minutes if both keep course and speed."""
+    return collisions.collision_forecast(resample.resampled_tracks(_tracks(spark, tables_dir)))
+
+
 def encounter_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessels grouped into clusters connected through chains of close encounters."""
     pairs, _ = _pairs(spark, tables_dir)

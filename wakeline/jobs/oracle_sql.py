@@ -733,6 +733,23 @@ SELECT mmsi_a, mmsi_b, min(minute) AS start_minute, max(minute) AS end_minute, c
 FROM r GROUP BY mmsi_a, mmsi_b, run HAVING count(*) >= 10
 """
 
+COLLISION_FORECAST_SQL = f"""
+WITH r AS ({RESAMPLED_TRACKS_SQL}),
+s AS (
+  SELECT n.*, n.latitude - p.latitude AS dlat, n.longitude - p.longitude AS dlon
+  FROM r n JOIN r p ON p.mmsi = n.mmsi AND epoch(p.minute) = epoch(n.minute) - 60
+), j AS (
+  SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.minute,
+         1000 * {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_meters,
+         (b.longitude - a.longitude) * 111.320 * cos(radians(a.latitude)) AS x, (b.latitude - a.latitude) * 110.574 AS y,
+         (b.dlon - a.dlon) * 111.320 * cos(radians(a.latitude)) AS u, (b.dlat - a.dlat) * 110.574 AS v
+  FROM s a JOIN s b ON a.minute = b.minute AND a.mmsi < b.mmsi
+), t AS (SELECT *, -(x * u + y * v) / (u * u + v * v) AS m FROM j WHERE distance_meters <= 5000 AND sqrt(u * u + v * v) * 60 / 1.852 >= 0.5)
+SELECT mmsi_a, mmsi_b, minute, distance_meters, m AS minutes_to_closest,
+       1000 * sqrt(pow(x + m * u, 2) + pow(y + m * v, 2)) AS predicted_distance_meters
+FROM t WHERE m > 0 AND m <= 10 AND 1000 * sqrt(pow(x + m * u, 2) + pow(y + m * v, 2)) <= 100
+"""
+
 ENCOUNTER_CLUSTERS_SQL = f"""
 WITH RECURSIVE e AS (
   SELECT DISTINCT mmsi_a AS s, mmsi_b AS d FROM ({PROXIMITY_JOIN_SQL})

@@ -11,14 +11,15 @@ from wakeline.operators.sequences import time_chunk, with_previous, with_run_sta
 from wakeline.operators.track_stats import consecutive_legs
 
 
-def port_discovery(stops: DataFrame, cell_deg: float = 0.01, min_stops: int = 2, min_vessels: int = 1) -> DataFrame:
-    """Places where vessels stop: clusters of touching grid cells holding stop positions.
+def port_calls(stops: DataFrame, cell_deg: float = 0.01, min_stops: int = 2, min_vessels: int = 1) -> DataFrame:
+    """Stops that lie in a port, with the port: clusters of touching grid cells holding stop positions.
 
     Each stop (from ``stop_episodes``) falls in a grid cell by its mean position;
-    occupied cells that touch (including diagonally) form one place. A place
+    occupied cells that touch (including diagonally) form one port. A port
     needs at least ``min_stops`` stops by at least ``min_vessels`` vessels (a
-    ferry terminal is a port even if one ferry uses it). Returns one row per place:
-    its id (smallest cell key), centre, extent, stops, vessels and hours stopped.
+    ferry terminal is a port even if one ferry uses it). Adds ``place_id`` (the port's
+    smallest cell key) and ``lat_cell`` and ``lon_cell``, its cell with most stops, of
+    several the southernmost, then westernmost.
     """
     scale = 1.0 / cell_deg
     cells = stops.select(
@@ -26,7 +27,7 @@ def port_discovery(stops: DataFrame, cell_deg: float = 0.01, min_stops: int = 2,
         F.floor(F.col("mean_latitude") * scale).alias("_cy"),
         F.floor(F.col("mean_longitude") * scale).alias("_cx"),
     ).withColumn("_cell", F.col("_cy") * F.lit(1_000_000) + F.col("_cx"))
-    occupied = cells.select("_cell", "_cy", "_cx").distinct()
+    occupied = cells.groupBy("_cell", "_cy", "_cx").agg(F.count(F.lit(1)).alias("_stops"))
     offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
     probes = (
         occupied.withColumn("_dy", F.explode(offsets))
@@ -38,12 +39,23 @@ def port_discovery(stops: DataFrame, cell_deg: float = 0.01, min_stops: int = 2,
     )
     edges = probes.join(occupied.select(F.col("_cell").alias("dst")), "dst").where(F.col("src") < F.col("dst"))
     linked = connected_components(edges.select("src", "dst"))
-    labels = occupied.select(F.col("_cell").alias("node")).join(linked, "node", "left").select(
-        F.col("node").alias("_cell"), F.coalesce("component", "node").alias("place_id")
+    labels = occupied.join(linked.withColumnRenamed("node", "_cell"), "_cell", "left").select(
+        "_cell", "_cy", "_cx", "_stops", F.coalesce("component", "_cell").alias("place_id")
+    )
+    busiest = F.min(F.struct((-F.col("_stops")).alias("n"), F.col("_cy").alias("lat_cell"), F.col("_cx").alias("lon_cell")))
+    ports = labels.groupBy("place_id").agg(busiest.alias("_port"))
+    vessels = cells.join(labels.select("_cell", "place_id"), "_cell").groupBy("place_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("mmsi").alias("_v")
     )
-    placed = cells.join(labels, "_cell")
+    known = vessels.where((F.col("_n") >= min_stops) & (F.col("_v") >= min_vessels)).join(ports, "place_id")
+    ports_of_cells = labels.join(known, "place_id").select("_cell", "place_id", "_port.lat_cell", "_port.lon_cell")
+    return cells.join(ports_of_cells, "_cell").select(*stops.columns, "place_id", "lat_cell", "lon_cell")
+
+
+def port_discovery(stops: DataFrame, cell_deg: float = 0.01, min_stops: int = 2, min_vessels: int = 1) -> DataFrame:
+    """Places where vessels stop (see ``port_calls``), one row each: id, centre, extent, stops, vessels and hours stopped, and cell."""
     hours = (F.unix_seconds("stop_end") - F.unix_seconds("stop_start")) / 3600.0
-    places = placed.groupBy("place_id").agg(
+    return port_calls(stops, cell_deg, min_stops, min_vessels).groupBy("place_id").agg(
         F.avg("mean_latitude").alias("center_lat"),
         F.avg("mean_longitude").alias("center_lon"),
         F.min("mean_latitude").alias("min_lat"),
@@ -53,8 +65,9 @@ def port_discovery(stops: DataFrame, cell_deg: float = 0.01, min_stops: int = 2,
         F.count(F.lit(1)).alias("stops"),
         F.count_distinct("mmsi").alias("vessels"),
         F.sum(hours).alias("stop_hours"),
+        F.first("lat_cell").alias("lat_cell"),
+        F.first("lon_cell").alias("lon_cell"),
     )
-    return places.where((F.col("stops") >= min_stops) & (F.col("vessels") >= min_vessels))
 
 
 def _angle_change(a: F.Column, b: F.Column) -> F.Column:
