@@ -6,11 +6,13 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wakeline.jobs import voyages as jobs
 from wakeline.operators.collisions import collision_forecast
-from wakeline.operators.voyages import port_voyages
+from wakeline.operators.contacts import port_contact_chains
+from wakeline.operators.voyages import port_voyages, sea_lanes
 
 T0 = dt.datetime(2021, 12, 16, 10, 0, 0)
 CALLS = "mmsi bigint, stop_start timestamp, stop_end timestamp, lat_cell bigint, lon_cell bigint"
@@ -109,3 +111,64 @@ def test_collisions_equal_brute_force(spark):
         found = {(r.mmsi_a, r.mmsi_b, r.minute): r.minutes_to_closest for r in collision_forecast(tracks, **options).collect()}
         assert found.keys() == wanted.keys() and len(found) > 20
         assert all(math.isclose(found[k], wanted[k], rel_tol=1e-6) for k in found)
+
+
+def test_lanes_equal_plain_medians(spark):
+    rnd = random.Random(7)
+    ports = [(5500, 1400), (5520, 1400)]
+    calls, track = [], []
+    for mmsi in range(14):
+        # Eight vessels sail north with a bend, four come back, two go nowhere.
+        legs = 2 if mmsi < 4 else int(mmsi < 12)
+        for i in range(legs + 1):
+            calls.append((mmsi, at(200 * i), at(200 * i + 20), *ports[(i + (mmsi >= 8)) % 2]))
+        for i in range(legs):
+            for m in range(20, 201, rnd.choice([9, 18, 45])):
+                share = (m - 20) / 180
+                track.append((mmsi, at(200 * i + m), 55 + 0.2 * (share if (i + (mmsi >= 8)) % 2 == 0 else 1 - share), 14 + rnd.uniform(0, 0.05)))
+    tracks = spark.createDataFrame(track, TRACK)
+    voyages = port_voyages(spark.createDataFrame(calls, CALLS), tracks)
+    lanes = {}
+    for v in voyages.collect():
+        points = sorted((t, lat, lon) for m, t, lat, lon in track if m == v.mmsi and v.departure <= t <= v.arrival)
+        ends = [0.0]
+        for a, b in zip(points, points[1:]):
+            ends.append(ends[-1] + km(a[1], a[2], b[1], b[2]))
+        lane = lanes.setdefault((v.from_lat_cell, v.to_lat_cell), [])
+        where = [k / 20 * ends[-1] for k in range(21)]
+        lane.append([(np.interp(x, ends, [p[1] for p in points]), np.interp(x, ends, [p[2] for p in points])) for x in where])
+    assert sorted(map(len, lanes.values())) == [8, 8]
+    found = sea_lanes(voyages, tracks, min_voyages=8).collect()
+    assert len(found) == 42 and sea_lanes(voyages, tracks, min_voyages=9).count() == 0
+    for r in found:
+        points = np.array([v[r.step] for v in lanes[r.from_lat_cell, r.to_lat_cell]])
+        lat, lon = np.median(points, axis=0)
+        assert np.allclose([r.latitude, r.longitude], [lat, lon], atol=1e-9) and r.voyages == 8
+        assert math.isclose(r.spread_km, np.median([km(lat, lon, *p) for p in points]), rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_contact_chains_equal_a_plain_search(spark):
+    rnd = random.Random(8)
+    for size in (1, 30):
+        calls = []
+        for mmsi in range(size):
+            t = rnd.randrange(0, 3000)
+            for _ in range(rnd.randrange(1, 6)):
+                stay = rnd.randrange(10, 200)
+                calls.append((mmsi, at(t), at(t + stay), rnd.randrange(4), 1))
+                t += stay + rnd.randrange(60, 900)
+        first = min((start, mmsi) for mmsi, start, *_ in calls)
+        reached = {first[1]: first[0]}
+        changed = True
+        while changed:  # every two stays in one port, until nothing changes
+            changed = False
+            for a, start_a, end_a, port_a, _ in calls:
+                for b, start_b, end_b, port_b, _ in calls:
+                    if a != b and port_a == port_b and a in reached:
+                        met = max(start_a, start_b, reached[a])
+                        if met <= min(end_a, end_b) and met < reached.get(b, dt.datetime.max):
+                            reached[b], changed = met, True
+        found = port_contact_chains(spark.createDataFrame(calls, CALLS)).collect()
+        assert {r.mmsi: r.reached_at for r in found} == reached and len(reached) > size / 3
+    alone = port_contact_chains(spark.createDataFrame([(1, at(0), at(9), 1, 1), (2, at(10), at(20), 1, 1)], CALLS), first_carrier=2)
+    assert [(r.mmsi, r.reached_at, r.lat_cell) for r in alone.collect()] == [(2, at(10), 1)]

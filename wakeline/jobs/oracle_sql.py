@@ -852,3 +852,13 @@ SELECT {POSITION_COLUMNS_SQL}, distance_to_center_km FROM r JOIN walk USING (mms
 """
 
 STREAMING_TRACK_CLEANING_SQL = CLEAN_TRACKS_SQL
+
+SILENT_VESSEL_ALERTS_SQL = f"""
+WITH v AS ({VALID_POSITIONS_SQL})
+SELECT mmsi, timestamp AS last_timestamp, min((latitude, longitude))[1] AS latitude, min((latitude, longitude))[2] AS longitude,
+       timestamp + INTERVAL 30 MINUTE AS alerted_at
+FROM v WHERE received_at <= timestamp + INTERVAL 30 MINUTE
+  AND timestamp + INTERVAL 30 MINUTE <= (SELECT max(received_at) FROM positions)
+  AND NOT EXISTS (SELECT 1 FROM v n WHERE n.mmsi = v.mmsi AND n.timestamp > v.timestamp AND n.received_at <= v.timestamp + INTERVAL 30 MINUTE)
+GROUP BY mmsi, timestamp
+"""

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import arrivals, places, track_stats, voyages
+from wakeline.operators import arrivals, contacts, places, track_stats, voyages
 from wakeline.operators.tracks import gps_jump_filter, moving_filter
 from wakeline.plans.encounters import track_legs
 from wakeline.plans.storage import reuse
@@ -48,3 +48,14 @@ def arrival_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Half an hour after each departure, the port that the vessel is expected to reach next, and when."""
     traffic = _traffic(spark, tables_dir)
     return arrivals.arrival_forecast(traffic.voyages, reuse(traffic.ports), traffic.tracks)
+
+
+def sea_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The course that voyages usually take from one port to another, in 20 parts, and how widely they spread."""
+    traffic = _traffic(spark, tables_dir)
+    return voyages.sea_lanes(traffic.voyages, traffic.tracks)
+
+
+def port_contact_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessels that a chain of contacts in ports reaches from the first vessel that lay in one."""
+    return contacts.port_contact_chains(_traffic(spark, tables_dir).calls)

@@ -65,3 +65,16 @@ def rank_encounters(pairs: DataFrame) -> DataFrame:
     """Every close pair numbered from 1 by distance, time gap, time and ids."""
     ranked = number_rows(pairs, ENCOUNTER_ORDER, "rank")
     return ranked.select("rank", *pairs.columns)
+
+
+def medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact median of ``value`` in each group; of an even number of values, the mean of the middle two.
+
+    Values are numbered in order over the whole table and the middle ones picked by number,
+    so a group of any size needs no more memory than another.
+    """
+    numbered = number_rows(df.select(*keys, value), [*keys, value], "_n")
+    groups = numbered.groupBy(*keys).agg(F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_size")).transform(reuse)
+    place = F.col("_n") - F.col("_first")
+    middle = (place == F.floor((F.col("_size") - 1) / 2)) | (place == F.floor(F.col("_size") / 2))
+    return numbered.join(groups, list(keys)).where(middle).groupBy(*keys).agg(F.avg(value).alias(value))

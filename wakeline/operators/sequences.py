@@ -76,3 +76,16 @@ def with_run_start(
     carried = per_chunk.select(*keys, "_chunk", F.max("_chunk_start").over(before).alias("_carry"))
     out = staged.join(carried, [*keys, "_chunk"], "left")
     return out.select(*df.columns, F.coalesce("_within", "_carry").alias(name))
+
+
+def with_greatest_before(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, chunk: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among a key's earlier rows (NULL on the first)."""
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    staged = df.select("*", chunk.alias("_chunk"), value.alias("_value"))
+    per_chunk = staged.groupBy(*keys, "_chunk").agg(F.max("_value").alias("_most"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(*keys, "_chunk", F.max("_most").over(before).alias("_carry"))
+    out = staged.select("*", F.max("_value").over(inner).alias("_within")).join(carried, [*keys, "_chunk"], "left")
+    return out.select(*df.columns, F.greatest("_within", "_carry").alias(name))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.geo import haversine_km
 from wakeline.functions.timeparts import utc_date
+from wakeline.operators.ranking import medians
 from wakeline.operators.sequences import time_chunk, with_previous
 from wakeline.operators.track_stats import consecutive_legs
+from wakeline.plans.storage import reuse
 
 FROM_PORT, TO_PORT = ("from_lat_cell", "from_lon_cell"), ("to_lat_cell", "to_lon_cell")
 _CALLS_CHUNK_S = 7 * 86400
@@ -57,3 +60,41 @@ def port_voyages(calls: DataFrame, tracks: DataFrame) -> DataFrame:
         (F.unix_seconds("arrival") - F.unix_seconds("departure")).alias("duration_seconds"),
         F.coalesce("km", F.lit(0.0)).alias("distance_km"),
     )
+
+
+def voyage_points(voyages: DataFrame, tracks: DataFrame, steps: int = 20) -> DataFrame:
+    """Where each voyage was after ``step / steps`` of its distance, from 0 to ``steps``, with straight lines between reports."""
+    sailing = voyages.where("distance_km > 0").select("mmsi", "departure", "arrival", *FROM_PORT, *TO_PORT)
+    legs = consecutive_legs(tracks.select("mmsi", "timestamp", "latitude", "longitude"), max_gap_s=None)
+    legs = during_voyages(legs, sailing).where(F.col("_prev.timestamp") >= F.col("departure"))
+    voyage = ["mmsi", "departure"]
+    in_order = Window.partitionBy(*voyage).orderBy("timestamp")
+    so_far = F.sum("leg_km").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    legs = legs.select("*", so_far.alias("_to"), F.row_number().over(in_order).alias("_n"))
+    legs = legs.select("*", F.coalesce(F.lag("_to").over(in_order), F.lit(0.0)).alias("_from"), F.max("_to").over(Window.partitionBy(*voyage)).alias("_km"))
+    near = lambda km, rounded: rounded(km / F.col("_km") * steps).cast("int")
+    some = F.sequence(F.greatest(near(F.col("_from"), F.floor) - 1, F.lit(0)), F.least(near(F.col("_to"), F.ceil) + 1, F.lit(steps)))
+    points = legs.select("*", F.explode(some).alias("step"))
+    at = F.col("_km") * (F.col("step") / steps)
+    points = points.where(((at > F.col("_from")) & (at <= F.col("_to"))) | ((F.col("step") == 0) & (F.col("_n") == 1)))
+    share = F.when(F.col("leg_km") > 0, (at - F.col("_from")) / F.col("leg_km")).otherwise(0.0)
+    between = lambda c: (F.col("_prev")[c] + share * (F.col(c) - F.col("_prev")[c])).alias(c)
+    return points.select(*voyage, *FROM_PORT, *TO_PORT, "step", between("latitude"), between("longitude"))
+
+
+def sea_lanes(voyages: DataFrame, tracks: DataFrame, min_voyages: int = 5, steps: int = 20) -> DataFrame:
+    """The usual course from port to port in ``steps`` equal parts, for every two ports with enough voyages.
+
+    Each point of a lane has the median latitude and the median longitude of its voyages'
+    points; ``spread_km`` is their median distance from it. The way back is a lane of its own.
+    """
+    lane = [*FROM_PORT, *TO_PORT]
+    points = reuse(voyage_points(voyages, tracks, steps), "voyage-points")
+    used = points.where("step = 0").groupBy(*lane).agg(F.count(F.lit(1)).alias("voyages")).where(F.col("voyages") >= min_voyages)
+    points = points.join(used, lane)
+    place = [*lane, "step"]
+    middle = medians(points, place, "latitude").join(medians(points, place, "longitude"), place)
+    middle = reuse(middle.withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"}), "lane-points")
+    away = points.join(middle, place).withColumn("spread_km", haversine_km("latitude", "longitude", "_lat", "_lon"))
+    lanes = middle.join(medians(away, place, "spread_km"), place).join(used, lane)
+    return lanes.select(*lane, F.col("step").cast("long").alias("step"), F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"), "spread_km", "voyages")
