@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.ngram_filter import NgramFilter, filter_part
 from wakeline.llm.packing import pack, unpack
-from wakeline.llm.words import ngrams, pieces, words_of
+from wakeline.llm.words import mix, ngrams, pieces, words_of
 
 #: An n-gram is held in each task if it makes up at least one token in SHARE, a word from one in WORD_SHARE.
 SHARE, WORD_SHARE = 1 << 23, 1 << 19
@@ -73,17 +73,26 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"bytes": [len(words.data)], "tokens": [int((words.counts + 1)[train].sum())]})
 
 
-def _bits_kept(grams: np.ndarray, n: int) -> dict[str, np.ndarray]:
-    """What is sent of n-grams to their bucket, where 40 more bits tell them apart well enough; words keep all."""
-    if n == 1:
-        return {"key0": grams}
-    return {"key0": (grams >> np.uint64(24)).astype(np.uint32), "key1": (grams >> np.uint64(56)).astype(np.uint8)}
+def _planes(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
+    """Whole numbers as a column for each of their bytes, which compress better than whole ones. High bytes that are all 0 are left out."""
+    parted = np.ascontiguousarray(values.astype("<u8")).view(np.uint8).reshape(-1, 8)
+    return {f"{name}_{i}": np.ascontiguousarray(parted[:, i]) for i in range(8) if i == 0 or parted[:, i].any()}
 
 
-def _joined_bits(own: list[pa.RecordBatch], n: int) -> np.ndarray:
-    """Keys of n-grams within their bucket, from the bits that were sent."""
-    low, *high = (np.concatenate([np.asarray(x.column(f"key{i}")) for x in own]) for i in range(1 if n == 1 else 2))
-    return low.astype(np.uint64) | (high[0].astype(np.uint64) << np.uint64(32)) if high else low
+def _from_planes(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    """The numbers that ``_planes`` was given; also from columns that hold them as one list."""
+    out = np.uint64(0)
+    for column in batch.schema.names:
+        if column.rpartition("_")[0] == name:
+            plane = batch.column(column)
+            plane = plane[0].values if pa.types.is_list(plane.type) else plane
+            out = out | np.asarray(plane).astype(np.uint64) << np.uint64(8 * int(column[-1]))
+    return out
+
+
+def _kept(grams: np.ndarray, n: int) -> np.ndarray:
+    """What is sent of n-grams to their bucket, where 40 bits tell them apart well enough; words keep all."""
+    return grams if n == 1 else grams >> np.uint64(24)
 
 
 def _count(order: int, buckets: int):
@@ -97,7 +106,9 @@ def _count(order: int, buckets: int):
                     grams = tokens if n == 1 else ngrams(tokens, n)[_within(text, n)]
                     grams, counts = np.unique(grams, return_counts=True)
                     for bucket, own in _by_bucket(grams, buckets):
-                        rows.append((bucket, n, pack(count=counts[own].astype(np.uint32), **_bits_kept(grams[own], n))))
+                        # They are in order, so that the steps between them take fewer bits.
+                        step = np.diff(_kept(grams[own], n), prepend=np.uint64(0))
+                        rows.append((bucket, n, pack(**_planes("count", counts[own]), **_planes("step", step))))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))], ["bucket", "n", "counts"]
                 )
@@ -127,8 +138,8 @@ def _learn(order: int, buckets: int, unit: int, word_unit: int):
             own = [unpack(packed[i]) for i in np.flatnonzero(which == n)]
             if not own:
                 continue
-            times = np.concatenate([np.asarray(x.column("count")) for x in own]).astype(np.int64)
-            keys, at = np.unique(_joined_bits(own, n), return_inverse=True)
+            times = np.concatenate([_from_planes(x, "count") for x in own]).astype(np.int64)
+            keys, at = np.unique(np.concatenate([np.cumsum(_from_planes(x, "step"), dtype=np.uint64) for x in own]), return_inverse=True)
             times = np.bincount(at, times).astype(np.int64)
             if n == 1:
                 n_words = int((keys != _BEGIN).sum())
@@ -179,6 +190,9 @@ def _ask(order: int, buckets: int, unit: int, shared):
                 tokens, text, begins = _tokens(part.column("text"))
                 train = ~part.column("held_out").to_numpy(zero_copy_only=False)[text]
                 words, word = np.unique(tokens, return_inverse=True)
+                # Frequent words get small numbers, which take less room.
+                by_use = np.argsort(-np.bincount(word), kind="stable")
+                words, word = words[by_use], np.argsort(by_use)[word]
                 place = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
                 held = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
                 count = np.zeros(len(words), np.int64)
@@ -193,16 +207,17 @@ def _ask(order: int, buckets: int, unit: int, shared):
                         asked.append((n, grams, np.bincount(number, train[at], len(grams)), level == 0))
                 info = _lists(
                     doc_id=part.column("doc"), held_out=part.column("held_out"), size=np.diff(begins, append=len(text)),
-                    word=word.astype(np.uint32), begin=np.flatnonzero(words == _BEGIN), **{f"count{n}": x for n, x in enumerate(counts, 1)},
+                    begin=np.flatnonzero(words == _BEGIN), **_planes("word", word), **{f"count{n}": x for n, x in enumerate(counts, 1)},
                 )
-                rows = [(made % buckets, made, 0, info)]
+                # Texts only pass through; by hash, as numbers of pieces would fall into few buckets.
+                rows = [(int(mix(np.array([made], np.uint64))[0] % np.uint64(buckets)), made, 0, info)]
                 for n, grams, times, unknown in asked:
                     unknown = np.flatnonzero(unknown)
                     for bucket, own in _by_bucket(grams[unknown], buckets):
                         own = unknown[own]
                         # Steps between numbers are small and so compress well.
-                        step = np.diff(own, prepend=0).astype(np.uint32)
-                        rows.append((bucket, made, n, pack(step=step, times=times[own].astype(np.uint32), **_bits_kept(grams[own], n))))
+                        asking = _planes("step", np.diff(own, prepend=0)) | _planes("times", times[own]) | _planes("key", _kept(grams[own], n))
+                        rows.append((bucket, made, n, pack(**asking)))
                 made += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int32(), pa.binary()))],
@@ -223,11 +238,12 @@ def _answer(order: int):
             if not len(asked):
                 continue
             own = [unpack(payload[i]) for i in asked]
-            _, at = np.unique(_joined_bits(own, n), return_inverse=True)
-            count = np.bincount(at, np.concatenate([np.asarray(x.column("times")) for x in own])).astype(np.int64)[at]
+            _, at = np.unique(np.concatenate([_from_planes(x, "key") for x in own]), return_inverse=True)
+            count = np.bincount(at, np.concatenate([_from_planes(x, "times") for x in own])).astype(np.int64)[at]
             ends = np.cumsum([len(x) for x in own])
             for i, x, end in zip(asked, own, ends):
-                rows.append((piece[i], n, pack(step=x.column("step"), count=count[end - len(x) : end])))
+                steps = {name: x.column(name) for name in x.schema.names if name.startswith("step_")}
+                rows.append((piece[i], n, pack(**steps, **_planes("count", count[end - len(x) : end]))))
         return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["piece", "n", "payload"])
 
     return answer
@@ -263,8 +279,8 @@ def _finish(order: int, tokens: int, n_words: int):
         for n, more in zip(which, payload):
             if n:
                 own = unpack(more)
-                counts[n - 1][np.cumsum(np.asarray(own.column("step")), dtype=np.int64)] = np.asarray(own.column("count"))
-        word, size = np.asarray(values("word")).astype(np.int64), np.asarray(values("size"))
+                counts[n - 1][np.cumsum(_from_planes(own, "step"), dtype=np.int64)] = _from_planes(own, "count")
+        word, size = _from_planes(info, "word").astype(np.int64), np.asarray(values("size"))
         text, real = np.repeat(np.arange(len(size)), size), word != np.asarray(values("begin"))[0]
         score, needed = _ngram_scores(word, text, real, counts)
         unknown = math.log10(max(_DISCOUNT, _DISCOUNT * n_words))
