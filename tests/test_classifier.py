@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from wakeline.jobs import analytics
+from wakeline.jobs import analytics, voyages
 from wakeline.operators import reviews
-from wakeline.operators.classify import labelled_pairs
+from wakeline.operators.classify import FOLDS, MOVEMENT_FEATURES, labelled_pairs, predict_ship_types
 from wakeline.plans import encounters
 from wakeline.sources.tables import read_positions, read_table
 
@@ -26,11 +26,23 @@ def test_agreement_with_reviews(spark, data_root):
     assert sum(r.pred == 1.0 for r in artefacts) >= 0.8 * len(artefacts)
 
 
-def test_ship_types_predicted_for_every_untyped_vessel(spark, data_root):
+def test_ship_types_follow_from_movement(spark, data_root):
     tables = f"{data_root}/sf0.01"
-    tracks = encounters.clean_tracks(read_positions(spark, tables))
-    typed = read_positions(spark, tables).where("ship_type is not null and ship_type != 'Undefined'")
-    untyped = tracks.select("mmsi").distinct().join(typed, "mmsi", "left_anti")
-    out = analytics.ship_type_classifier(spark, tables)
-    assert sorted(r.mmsi for r in out.collect()) == sorted(r.mmsi for r in untyped.collect())
-    assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
+    rows = voyages.ship_type_classifier(spark, tables).collect()
+    assert len(rows) == len({r.mmsi for r in rows}) == read_table(spark, tables, "coastal_traffic").select("mmsi").distinct().count()
+    typed = [r for r in rows if r.reported_type]
+    assert len(typed) >= 100 and all(r.predicted_type for r in rows)
+    assert sum(r.predicted_type == r.reported_type for r in typed) >= 0.9 * len(typed)
+
+
+def test_own_type_does_not_influence_the_prediction(spark):
+    schema = "mmsi bigint, reported_type string, _fold bigint, " + ", ".join(f"{c} double" for c in MOVEMENT_FEATURES)
+    def row(mmsi, kind, speed, fold):
+        return (mmsi, kind, fold, *[speed + mmsi / 100] * len(MOVEMENT_FEATURES))
+
+    rows = [row(i, "Cargo" if i % 2 else "Tug", 14.0 if i % 2 else 5.0, i % FOLDS) for i in range(40)]
+    guess = lambda rows: {r.mmsi: r.predicted_type for r in predict_ship_types(spark.createDataFrame(rows, schema)).collect()}
+    assert guess([row(3, "Tug", 14.0, 3), *(r for r in rows if r[0] != 3)])[3] == guess(rows)[3] == "Cargo"
+    # Few vessels: the type that most others report, or none.
+    assert guess([row(1, "Cargo", 14.0, 0)]) == {1: None}
+    assert guess([row(1, "Cargo", 14.0, 0), row(2, "Tug", 5.0, 0), row(3, None, 5.0, 0)]) == {1: "Tug", 2: "Cargo", 3: "Cargo"}

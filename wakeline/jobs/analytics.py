@@ -272,6 +272,13 @@ def collision_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collisions.collision_forecast(resample.resampled_tracks(_tracks(spark, tables_dir)))
 
 
+def smoothed_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each moving vessel's likely true position and speed at every report, from its whole voyage segment."""
+    from wakeline.operators.smoothing import smoothed_tracks as smooth
+
+    return smooth(_tracks(spark, tables_dir))
+
+
 def encounter_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessels grouped into clusters connected through chains of close encounters."""
     pairs, _ = _pairs(spark, tables_dir)
@@ -310,11 +317,3 @@ def encounter_artefact_classifier(spark: SparkSession, tables_dir: str) -> DataF
     consensus = reviews.review_label_consensus(read_table(spark, tables_dir, "encounter_reviews"))
     features = reuse(pair_features(pairs, tracks, positions))
     return artefact_scores(features, labelled_pairs(consensus, pairs))
-
-
-def ship_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A ship type for every moving vessel that never reports one, predicted from how it moves."""
-    from wakeline.operators.classify import movement_features, predict_ship_types, ship_type_model
-
-    features = reuse(movement_features(_tracks(spark, tables_dir), read_positions(spark, tables_dir)))
-    return predict_ship_types(features, ship_type_model(features))

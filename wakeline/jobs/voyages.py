@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import arrivals, contacts, places, track_stats, voyages
 from wakeline.operators.tracks import gps_jump_filter, moving_filter
-from wakeline.plans.encounters import track_legs
+from wakeline.plans.encounters import clean_tracks, track_legs
 from wakeline.plans.storage import reuse
 from wakeline.schema import CLEAN_COLUMNS
 from wakeline.sources.tables import read_table
@@ -59,3 +59,11 @@ def sea_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def port_contact_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessels that a chain of contacts in ports reaches from the first vessel that lay in one."""
     return contacts.port_contact_chains(_traffic(spark, tables_dir).calls)
+
+
+def ship_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ship type that each vessel reports, and the one that its movement suggests."""
+    from wakeline.operators.classify import movement_features, predict_ship_types
+
+    traffic = read_table(spark, tables_dir, TRAFFIC_TABLE)
+    return predict_ship_types(reuse(movement_features(clean_tracks(traffic), traffic), "movement-features"))

@@ -68,57 +68,80 @@ def artefact_scores(features: DataFrame, labelled: DataFrame) -> DataFrame:
 
 # ---- ship type from movement -----------------------------------------------------------------
 
-MOVEMENT_FEATURES = ("m_sog_mean", "m_sog_max", "m_sog_sd", "m_reports_per_day", "m_lat_span", "m_lon_span", "m_days")
+MOVEMENT_FEATURES = ("m_sog_mean", "m_sog_median", "m_sog_high", "m_sog_sd", "m_reports_per_day", "m_lat_span", "m_lon_span")
+FOLDS = 5
+
+
+def reported_types(positions: DataFrame) -> DataFrame:
+    """Every vessel with its most frequent ship type text, of several the smallest; NULL if it never reports one."""
+    told = F.when(~F.col("ship_type").isin("", "Undefined"), F.col("ship_type"))
+    counts = positions.groupBy("mmsi", told.alias("_type")).agg(F.count(F.lit(1)).alias("_k"))
+    best = F.min(F.when(F.col("_type").isNotNull(), F.struct((-F.col("_k")).alias("k"), F.col("_type").alias("type"))))
+    return counts.groupBy("mmsi").agg(best.alias("_best")).select("mmsi", F.col("_best.type").alias("reported_type"))
 
 
 def movement_features(tracks: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per vessel: how it moves (speeds, activity, range) and its most frequent ship type in any of its ``positions``."""
+    """Every vessel of ``positions``: how it moves on its cleaned track (speeds, activity, range), and the ship type it reports."""
     from wakeline.functions.timeparts import utc_date
 
     per_vessel = tracks.groupBy("mmsi").agg(
         F.avg("sog").alias("m_sog_mean"),
-        F.max("sog").alias("m_sog_max"),
+        # AIS gives speeds to 0.1 knot, so that exact percentiles count few different values.
+        F.percentile("sog", 0.5).alias("m_sog_median"),
+        F.percentile("sog", 0.9).alias("m_sog_high"),
         F.stddev_pop("sog").alias("m_sog_sd"),
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct(utc_date("timestamp")).alias("m_days"),
+        (F.count(F.lit(1)) / F.count_distinct(utc_date("timestamp"))).alias("m_reports_per_day"),
         (F.max("latitude") - F.min("latitude")).alias("m_lat_span"),
         (F.max("longitude") - F.min("longitude")).alias("m_lon_span"),
-    ).withColumn("m_reports_per_day", F.col("_n") / F.col("m_days"))
-    types = (
-        positions.where(F.col("ship_type").isNotNull() & (F.col("ship_type") != "Undefined"))
-        .groupBy("mmsi", "ship_type")
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .groupBy("mmsi")
-        .agg(F.max_by("ship_type", F.struct("_k", F.col("ship_type"))).alias("known_type"))
     )
-    out = per_vessel.join(types, "mmsi", "left")
-    return out.fillna(0.0, subset=list(MOVEMENT_FEATURES))
+    out = reported_types(positions).join(per_vessel, "mmsi", "left").fillna(0.0, subset=list(MOVEMENT_FEATURES))
+    return out.withColumn("_fold", F.pmod(F.xxhash64("mmsi"), F.lit(FOLDS)))
 
 
-def ship_type_model(features: DataFrame, seed: int = 7):
-    """A random forest from movement features to the known ship type."""
+def ship_type_model(known: DataFrame, seed: int = 7):
+    """A random forest from movement features to the reported ship type."""
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import StringIndexer
 
-    known = features.where(F.col("known_type").isNotNull())
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="known_type", outputCol="label", handleInvalid="keep"),
+            StringIndexer(inputCol="reported_type", outputCol="label", handleInvalid="keep"),
             VectorAssembler(inputCols=list(MOVEMENT_FEATURES), outputCol="features"),
             RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=6, seed=seed),
         ]
     ).fit(known)
 
 
-def predict_ship_types(features: DataFrame, model) -> DataFrame:
-    """Predicted type (and its probability) for every vessel that never reports one."""
-    labels = model.stages[0].labels
-    unknown = features.where(F.col("known_type").isNull())
-    scored = model.transform(unknown)
-    names = F.array(*[F.lit(x) for x in labels])
-    idx = F.col("prediction").cast("int")
-    return scored.select(
-        "mmsi",
-        F.when(idx < F.size(names), F.element_at(names, idx + 1)).alias("predicted_type"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+def predict_ship_types(features: DataFrame) -> DataFrame:
+    """Each vessel's reported type, and the type that its movement suggests.
+
+    Vessels are dealt into groups, and each group's types are predicted by a model of the
+    other groups alone. What a vessel reports of itself thus never influences its prediction.
+    Where the other groups report no type, the type that most other vessels report is given.
+    """
+    known = features.where(F.col("reported_type").isNotNull())
+    folds = [r[0] for r in known.select("_fold").distinct().collect()]
+    most = known.groupBy("reported_type").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "reported_type").limit(2).collect()
+    own = F.col("reported_type")
+    usual = F.lit(None).cast("string")
+    if most:
+        first, second = most[0], most[-1]
+        # Without the vessel itself, the second type may be the most common, or the only one.
+        less = (first.n - 1, first.reported_type) if first.n > 1 else None
+        swapped = len(most) > 1 and (less is None or (-less[0], less[1]) > (-second.n, second.reported_type))
+        without = second.reported_type if swapped else first.reported_type if less else None
+        usual = F.when(own == first.reported_type, F.lit(without)).otherwise(F.lit(first.reported_type))
+    parts = []
+    for fold in range(FOLDS):
+        group = features.where(F.col("_fold") == fold)
+        guess = usual
+        if any(f != fold for f in folds):
+            model = ship_type_model(known.where(F.col("_fold") != fold))
+            names = F.array(*[F.lit(x) for x in model.stages[0].labels])
+            group = model.transform(group)
+            guess = F.get(names, F.col("prediction").cast("int"))
+        parts.append(group.select("mmsi", "reported_type", F.coalesce(guess, usual).alias("predicted_type")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
