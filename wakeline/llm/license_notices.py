@@ -3,7 +3,7 @@
 Each line, and each paragraph of several lines, is compared with templates by the Dice
 coefficient of their different word pairs: twice the shared pairs over the pairs of
 both. What is much shorter or longer than a template can't reach it and is never
-compared. Licence texts are templates paragraph by paragraph, so that parts of them
+compared, nor is what has none of the template's telling pairs, or no word of them. Licence texts are templates paragraph by paragraph, so that parts of them
 are found as well. All steps are Spark's own.
 """
 
@@ -63,9 +63,24 @@ def license_texts() -> tuple[tuple[str, str], ...]:
     return tuple(item for by_license in found.values() if len(by_license) == 1 for item in by_license.items())
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def _telling_pairs(pairs: list[str], least: float) -> list[tuple[str, str]]:
+    """Pairs of which a text alike the template must have one, each with its longer word; those with the longest words, as these are rare.
+
+    A text that reaches the Dice coefficient shares at least ``least / (2 - least)`` of the
+    template's pairs, so it can't lack all of any larger part of them.
+    """
+    longer = lambda pair: max(pair.split(" "), key=len)
+    lacking = int(len(pairs) * (1 - least / (2 - least)) + 1e-9)
+    return [(pair, longer(pair)) for pair in sorted(pairs, key=lambda pair: (-len(longer(pair)), pair))[: lacking + 1]]
+
+
 def word_pairs(text: Column) -> Column:
     """Different pairs of neighbouring words, in lower case and without punctuation."""
-    words = F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    words = _words(text)
     pairs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
     return F.array_distinct(F.when(F.size(words) > 1, pairs).otherwise(words))
 
@@ -100,13 +115,19 @@ def license_notices(
     """
     spark = docs.sparkSession
     templates = spark.createDataFrame(list(notices), "license string, template string").select(
-        "license", F.monotonically_increasing_id().alias("nth"), word_pairs(F.col("template")).alias("pairs")
+        "license", F.monotonically_increasing_id().alias("nth"), word_pairs(F.col("template")).alias("template_pairs")
     )
-    sizes = [r[0] for r in templates.select(F.size("pairs")).collect()]
+    telling = [(r.nth, *pair) for r in templates.collect() for pair in _telling_pairs(r.template_pairs, least)]
+    telling_words = sorted({word for *_, word in telling})
+    telling_pairs = spark.createDataFrame([(nth, pair) for nth, pair, _ in telling], "nth long, pair string")
+    sizes = [r[0] for r in templates.select(F.size("template_pairs")).collect()]
     shortest, longest = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
-    templates = templates.select("license", "nth", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
+    # As large as the notices given.
+    templates = F.broadcast(telling_pairs.join(templates, "nth"))
 
-    runs = docs.select(F.col(id_column).alias("doc_id"), F.explode(_paragraphs(F.col(text_column))).alias("run"))
+    told = lambda text: F.exists(_words(text), lambda word: word.isin(telling_words))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where(told(F.col("text")))
+    runs = texts.select("doc_id", F.explode(_paragraphs(F.col("text"))).alias("run"))
     unit = lambda line, notice, whole: F.struct(line.alias("line"), notice.alias("notice"), F.lit(whole).alias("whole"))
     single = F.transform("run.lines", lambda x, i: unit(F.col("run.first") + i, x, False))
     whole = F.when(F.size("run.lines") > 1, F.array(unit(F.col("run.first"), F.array_join("run.lines", "\n"), True)))
@@ -114,15 +135,13 @@ def license_notices(
     lines = runs.select("doc_id", paragraph.alias("paragraph"), F.explode(F.concat(single, F.coalesce(whole, F.slice(single, 1, 0)))).alias("unit"))
     lines = lines.select("doc_id", "paragraph", "unit.*")
     # n characters hold at most n / 2 words, so the shortest lines needn't be parted into words.
-    lines = lines.where(F.char_length("notice") >= shortest).withColumn("pairs", word_pairs(F.col("notice")))
+    lines = lines.where((F.char_length("notice") >= shortest) & told(F.col("notice"))).withColumn("pairs", word_pairs(F.col("notice")))
     lines = lines.where(F.size("pairs").between(shortest, longest))
     place = ["doc_id", "paragraph", "line", "notice", "whole"]
-    shared = (
-        lines.select(*place, F.size("pairs").alias("own"), F.explode("pairs").alias("pair"))
-        .join(F.broadcast(templates), "pair")  # as large as the notices given
-        .where(F.col("own").between(F.col("size") * least / (2 - least), F.col("size") * (2 - least) / least))
-        .groupBy(*place, "own", "license", "nth", "size")
-        .agg(F.count_distinct("pair").alias("shared"))
+    own, size = F.size("pairs"), F.size("template_pairs")
+    candidates = lines.select("*", F.explode("pairs").alias("pair")).join(templates, "pair")
+    shared = candidates.where(own.between(size * least / (2 - least), size * (2 - least) / least)).select(
+        *place, "license", "nth", own.alias("own"), size.alias("size"), F.size(F.array_intersect("pairs", "template_pairs")).alias("shared")
     )
     dice = 2 * F.col("shared") / (F.col("own") + F.col("size"))
     best = F.max_by("license", F.struct("dice", -F.col("nth")))
