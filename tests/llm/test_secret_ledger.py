@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from wakeline.llm.secret_ledger import RULES, SecretRule, scan_secrets
+from wakeline.llm.secret_ledger import RULES, SecretRule, masked, scan_secrets
 from wakeline.plans.storage import work_folder
 
 BITS = ["password", "TOKEN", "Api_Key", "apikey", "secret", '"', "'", " ", "  ", ":", "=", "= ", "\n", "é", "🙂", "abc", "a1b2c3", "0123456789abcdef", "AKIA", "ABCDEFGH12345678", "ſecret", "/+.-_"]
@@ -77,3 +78,32 @@ def test_private_keys_are_found_whole(spark, ledger):
         assert [(a, b) for a, b, kind in found if kind == "private_key"] == [(7, 7 + len(keys[i]))]
     two = spark.createDataFrame([(1, f"{keys[3]}\n\nsome words\n{keys[0]}")], "doc_id long, text string")
     assert [b - a for a, b, kind in scanned(two, ledger)[0][1] if kind == "private_key"] == [len(keys[3]), len(keys[0])]
+
+
+def test_very_many_secrets_in_one_text(spark, ledger):
+    text = "é token=abcdef0 or password=abcdef1\n" * 50_000
+    docs = spark.createDataFrame([(1, text), (2, "")], "doc_id long, text string")
+    begun = time.monotonic()
+    found = dict(scanned(docs, ledger))
+    assert found[1] == plain(text) and len(found[1]) == 100_000 and found[2] == []
+    spans = scan_secrets(docs, ledger).select("doc_id", "findings")
+    clean = {r.doc_id: r.clean for r in docs.join(spans, "doc_id").select("doc_id", masked(F.col("text"), F.col("findings")).alias("clean")).collect()}
+    assert clean == {1: "é [secret] or [secret]\n" * 50_000, 2: ""}
+    assert time.monotonic() - begun < 60
+
+
+def test_masking_overlapping_secrets(spark):
+    rnd = random.Random(2)
+    rows, want = [], []
+    for i in range(300):
+        text = "".join(rnd.choice("abcdefé🙂 ") for _ in range(rnd.randrange(40)))
+        spans = sorted({tuple(sorted(rnd.sample(range(len(text) + 1), 2))) for _ in range(rnd.randrange(5))} if text else [])
+        clean, at = "", 0
+        for low, high in spans:
+            clean += text[at:low] + "[x]" if low >= at else ""
+            at = max(at, high)
+        rows.append((i, text, [(low, high, "k", "r") for low, high in spans]))
+        want.append(clean + text[at:])
+    frame = spark.createDataFrame(rows, "i int, text string, findings array<struct<start:int,end:int,kind:string,rule:string>>")
+    got = frame.select("i", masked(F.col("text"), F.col("findings"), "[x]").alias("clean")).orderBy("i").collect()
+    assert [r.clean for r in got] == want

@@ -133,7 +133,7 @@ def _repeats(window: int):
         return pa.table(
             {
                 "doc": pa.array(doc[first], pa.int64()),
-                "copy": pa.array(copy[first], pa.int32()),
+                "copy": pa.array(copy[first], pa.int64()),
                 "from": pa.array(start[first], pa.int32()),
                 "to": pa.array(start[last] + window, pa.int32()),
             }
@@ -146,7 +146,7 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Documents with keys that are never null; rows that share an id but not the text differ in ``copy``."""
     return docs.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(_FIRST)).alias("doc"),
-        F.hash(text_column).alias("copy"),
+        F.xxhash64(text_column).alias("copy"),
         F.col(text_column).alias("text"),
     )
 
@@ -164,7 +164,7 @@ def repeated_passages(
     keyed = _keyed(docs, id_column, text_column)
     buckets = buckets or buckets_for(keyed, "text", 6 << 20)
     sent = keyed.mapInArrow(_send(window, buckets), "bucket int, texts binary, places binary")
-    return sent.groupBy("bucket").applyInArrow(_repeats(window), "doc long, copy int, `from` int, `to` int")
+    return sent.groupBy("bucket").applyInArrow(_repeats(window), "doc long, copy long, `from` int, `to` int")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

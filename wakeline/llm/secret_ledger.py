@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.arrays import once, running
 from wakeline.plans.storage import path_exists
 
 
@@ -76,16 +77,13 @@ def _spans(text: Column, rule: SecretRule) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length).alias("size"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("counted"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    end = lambda at, match: at + match["gap"] + match["size"]
 
-    def add(state: Column, match: Column) -> Column:
-        begin = state["at"] + match["gap"]
-        end = begin + match["size"]
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"), F.lit(rule.name).alias("rule"))
-        new = F.when(match["counted"] >= rule.least, F.array(span)).otherwise(F.array().cast(_SPANS))
-        return F.struct(end.alias("at"), F.concat(state["spans"], new).alias("spans"))
+    def span(at: Column, match: Column) -> Column:
+        found = F.struct((at + match["gap"]).alias("start"), end(at, match).alias("end"), F.lit(rule.kind).alias("kind"), F.lit(rule.name).alias("rule"))
+        return F.when(match["counted"] >= rule.least, F.array(found)).otherwise(F.array().cast(_SPANS))
 
-    return F.aggregate(found, start, add, lambda state: state["spans"])
+    return running(found, F.lit(0), end, span, _SPANS)
 
 
 def _scan(text: Column, small: Column, missing: Column, rules: tuple[SecretRule, ...]) -> Column:
@@ -133,9 +131,35 @@ def scan_secrets(
         .where(F.size("findings") > 0)
         .groupBy("blob")
         .agg(F.flatten(F.collect_set("findings")).alias("all"))
-        .select("blob", F.array_sort(F.array_distinct(F.transform(F.filter("all", lambda s: s["rule"].isin(names)), place))).alias("all"))
+        .select("blob", F.sort_array(F.transform(F.filter("all", lambda s: s["rule"].isin(names)), place)).alias("all"))
+        # A text that two runs scanned at once has its findings twice, now side by side.
+        .select("blob", once(F.col("all"), lambda all: F.filter(all, lambda s, i: (i == 0) | (s != F.get(all, i - 1)))).alias("all"))
     )
     plain = F.transform("all", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["rule"].alias("rule")))
     return rows.select("doc_id", "blob").join(found, "blob", "left").select(
         "doc_id", "blob", F.coalesce(plain, F.array().cast(_SPANS)).alias("findings")
     )
+
+
+def masked(text: Column, findings: Column, mask: str = "[secret]") -> Column:
+    """A text with ``mask`` in place of each of its secrets; those that overlap are masked as one."""
+    # Finding a place in a text takes as long as the text before it, so parts are taken from blocks of characters.
+    size = 4096
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+    end = lambda at, span: F.greatest(at, span["end"])
+
+    def clean(blocks: Column) -> Column:
+        def part(begin: Column, stop: Column) -> Column:
+            first = F.floor(begin / size).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, F.floor(stop / size).cast("int") - first + 1), "")
+            return F.substring(near, begin - first * size + 1, stop - begin)
+
+        def cut(at: Column, span: Column) -> Column:
+            # Spans come by start; one that begins within the last goes on with it.
+            return F.when(span["start"] >= at, F.array(part(at, span["start"]), F.lit(mask))).otherwise(F.array().cast("array<string>"))
+
+        last = F.coalesce(F.array_max(F.transform(findings, lambda s: s["end"])), F.lit(0))
+        parts = running(findings, F.lit(0), end, cut, "array<string>")
+        return F.concat(F.array_join(parts, ""), part(last, F.char_length(text)))
+
+    return once(blocks, clean)

@@ -28,7 +28,7 @@ _TWIST = _rng.integers(1, 2**63, _KEYS * _HASHES_EACH, dtype=np.uint64)
 _BLOCK = 1_000_000
 
 _MARKS = pa.schema(
-    {"doc": pa.int64(), "copy": pa.int32(), "n_shingles": pa.int64(), "set": pa.int64(), "keys": pa.list_(pa.int64())}
+    {"doc": pa.int64(), "copy": pa.int64(), "n_shingles": pa.int64(), "set": pa.int64(), "keys": pa.list_(pa.int64())}
 )
 
 
@@ -103,9 +103,9 @@ def similar_documents(
     Every input row gives one row; other columns of ``docs`` are left out.
     """
     texts = docs.select(
-        F.col(id_column).cast("long").alias("doc"), F.hash(text_column).alias("copy"), F.col(text_column).alias("text")
+        F.col(id_column).cast("long").alias("doc"), F.xxhash64(text_column).alias("copy"), F.col(text_column).alias("text")
     )
-    marks = texts.mapInArrow(_marks(n), "doc long, copy int, n_shingles long, set long, keys array<long>").transform(reuse)
+    marks = texts.mapInArrow(_marks(n), "doc long, copy long, n_shingles long, set long, keys array<long>").transform(reuse)
 
     # One row for each different set, with the row whose text stands for it.
     sets = (

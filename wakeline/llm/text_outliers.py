@@ -162,7 +162,7 @@ def judge_texts(
     group = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     rows = docs.select(
         F.col(id_column).alias("doc_id"),
-        F.hash(text_column).alias("copy"),
+        F.xxhash64(text_column).alias("copy"),
         group(language_column).alias("_language"),
         group(source_column).alias("_source"),
         F.col(text_column).alias("_text"),
