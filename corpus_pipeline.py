@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.benchmark_leaks import benchmark_leaks
 from wakeline.llm.jobs import PIECE_MODEL, tokenizer_path
-from wakeline.llm.secret_ledger import scan_secrets
+from wakeline.llm.secret_ledger import masked, scan_secrets
 from wakeline.llm.similar_documents import similar_documents
 from wakeline.llm.subword_pieces import encode_pieces
 from wakeline.llm.text_outliers import judge_texts
@@ -22,12 +22,12 @@ from wakeline.sources.tables import read_table
 
 def _without(docs: DataFrame, bad: DataFrame, how: str = "left_anti") -> DataFrame:
     """Documents other than the given ``(doc_id, copy)``, where ``copy`` is a hash of the text; with ``left_semi``, only those."""
-    same = docs["doc_id"].eqNullSafe(bad["doc_id"]) & (F.hash(docs["text"]) == bad["copy"])
+    same = docs["doc_id"].eqNullSafe(bad["doc_id"]) & (F.xxhash64(docs["text"]) == bad["copy"])
     return docs.join(bad, same, how)
 
 
 def keep_usual_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
+    """Drops documents that fail the quality rules; those without words do."""
     return _without(docs, judge_texts(docs).where("not kept").select("doc_id", "copy"))
 
 
@@ -45,32 +45,24 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that contain an item of the benchmark."""
+    """Drops documents that contain an item of the benchmark; empty ones contain none."""
     leaks = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return _without(docs, leaks.select("doc_id", "copy").distinct())
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces each secret in a text by ``[secret]``; ``n_chars`` follows the text."""
+    """Replaces each secret in a text by ``[secret]``; ``n_chars`` follows the text. Null and empty texts stay as they are."""
     found = scan_secrets(docs, state_folder(spark, "pipeline-secret-ledger", sf_dir))
     found = found.where(F.size("findings") > 0).select(F.col("blob").alias("_blob"), "findings").dropDuplicates(["_blob"])
     blob = F.sha2(F.coalesce("text", F.lit("")), 256)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def cut(state, span):
-        # Spans come by start; one that begins within the last is merged with it.
-        gap = F.when(span["start"] >= state["at"], F.concat(F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"]), F.lit("[secret]")))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], F.coalesce(gap, F.lit(""))).alias("text"))
-
-    masked = F.aggregate("findings", start, cut, lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text"))))
     joined = docs.join(found, blob == F.col("_blob"), "left")
-    joined = joined.withColumn("text", F.when(F.col("_blob").isNull(), F.col("text")).otherwise(masked))
+    joined = joined.withColumn("text", F.when(F.col("_blob").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("findings"))))
     changed = F.when(F.col("_blob").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long"))
     return joined.withColumn("n_chars", changed).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of each text, for training, with the bytes that each piece stands for."""
+    """Piece ids of each text, for training, with the bytes that each piece stands for. A null text has the end id alone."""
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL)).select("doc_id", "ids", "ends")
 
 
