@@ -50,3 +50,17 @@ def test_outliers_are_rejected_and_usual_texts_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
     for r in judge_texts(docs).join(docs.select("doc_id", "junk"), "doc_id").collect():
         assert r.kept != r.junk
+
+
+def test_one_more_text_changes_no_verdict_abruptly(spark):
+    rnd = random.Random(12)
+    usual = lambda size: " ".join("x" * max(1, round(rnd.gauss(size, 2))) + str(rnd.randrange(10)) for _ in range(200))
+    others = [(1000 + i, usual(5), "en", "other") for i in range(200)]
+    own = [(i, usual(8), "en", "own") for i in range(60)]  # a source with longer words than its language has
+    far = {}
+    for size in (10, 49, 50, 51, 60):
+        docs = spark.createDataFrame(others + own[:size], "doc_id long, text string, lang string, source string")
+        far[size] = {r.doc_id: r.distance for r in judge_texts(docs).collect() if r.doc_id < 10}
+        assert len(far[size]) == 10
+    for before, after in ((49, 50), (50, 51)):
+        assert all(abs(far[before][i] - far[after][i]) < 0.2 + 0.2 * far[before][i] for i in range(10))

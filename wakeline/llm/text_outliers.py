@@ -3,8 +3,9 @@
 Each text becomes a vector of transformed statistics. For every language and source,
 the mean and covariance are those of the three quarters of texts that lie closest
 together (minimum covariance determinant), so that junk doesn't shape what counts as
-usual. Texts too far from it by Mahalanobis distance are rejected. All steps are
-Spark's own; estimates are tables, one row for each language and source.
+usual. The fewer texts a source has, the more its estimates give way to those of its
+language. Texts too far off by Mahalanobis distance are
+rejected. All steps are Spark's own; estimates are tables, one row for each language and source.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ _SHARE = 0.75
 _ALL = 1.414
 #: A normal vector of five values lies farther out once in a million.
 FARTHEST = 35.9
-#: Sources with fewer texts in a language are judged with the language's other small sources.
-_LEAST_TEXTS = 50
+#: With so many texts, a source is judged half by its own estimates and half by those of its language.
+_HALFWAY_TEXTS = 50
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -100,17 +101,37 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     )
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group; ``spread`` is the logarithm of its determinant."""
-    sums = [F.avg(n).alias(f"mean{i}") for i, n in enumerate(_NAMES)]
-    sums += [F.covar_pop(_NAMES[i], _NAMES[j]).alias(f"cov{i}{j}") for i, j in _PAIRS]
-    out = rows.groupBy("group").agg(*sums)
+def _factored(moments: DataFrame) -> DataFrame:
+    """Adds the Cholesky factor of each group's covariance; ``spread`` is the logarithm of its determinant."""
+    out = moments
     for i, j in _PAIRS:
-        own = F.col(f"cov{i}{j}") * _ALL + (_FLOORS[i] ** 2 if i == j else 0.0)
-        rest = reduce(lambda x, k: x - F.col(f"low{i}{k}") * F.col(f"low{j}{k}"), range(j), own)
+        rest = reduce(lambda x, k: x - F.col(f"low{i}{k}") * F.col(f"low{j}{k}"), range(j), F.col(f"cov{i}{j}"))
         out = out.withColumn(f"low{i}{j}", F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / F.col(f"low{j}{j}"))
-    spread = reduce(lambda x, y: x + y, (2 * F.ln(f"low{i}{i}") for i in range(len(_NAMES))))
-    return out.withColumn("spread", spread).drop(*(f"cov{i}{j}" for i, j in _PAIRS))
+    return out.withColumn("spread", reduce(lambda x, y: x + y, (2 * F.ln(f"low{i}{i}") for i in range(len(_NAMES)))))
+
+
+def _estimates(rows: DataFrame) -> DataFrame:
+    """Mean and covariance of each group, as they are for all of it if these are its closest rows."""
+    sums = [F.avg(n).alias(f"mean{i}") for i, n in enumerate(_NAMES)]
+    sums += [(F.covar_pop(_NAMES[i], _NAMES[j]) * _ALL + (_FLOORS[i] ** 2 if i == j else 0.0)).alias(f"cov{i}{j}") for i, j in _PAIRS]
+    return _factored(rows.groupBy("group").agg(*sums))
+
+
+def _blended(own: DataFrame, language: DataFrame) -> DataFrame:
+    """Estimates of sources, each mixed with that of its language by the source's number of texts.
+
+    ``own`` also has that number, ``n``, and the ``language``. The source's share grows with the
+    cube of ``n``: a quarter of junk among few texts hardly counts, and one more text never
+    changes much.
+    """
+    moments = [*(f"mean{i}" for i in range(len(_NAMES))), *(f"cov{i}{j}" for i, j in _PAIRS)]
+    other = language.select(F.col("group").alias("language"), *[F.col(c).alias(f"_{c}") for c in moments])
+    share = 1 / (1 + F.pow(_HALFWAY_TEXTS / F.col("n"), 3))
+    mixed = lambda c: share * F.col(c) + (1 - share) * F.col(f"_{c}")
+    apart = lambda i: F.col(f"mean{i}") - F.col(f"_mean{i}")
+    columns = [mixed(f"mean{i}").alias(f"mean{i}") for i in range(len(_NAMES))]
+    columns += [(mixed(f"cov{i}{j}") + share * (1 - share) * apart(i) * apart(j)).alias(f"cov{i}{j}") for i, j in _PAIRS]
+    return _factored(own.join(other, "language").select("group", *columns))
 
 
 def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -128,14 +149,15 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
 
     Starts from the rows closest to the medians. Each step takes the estimates of the
     closest three quarters under the last ones, which never widens the covariance; it
-    ends when that of no group still shrinks.
+    ends when that of no group still shrinks. What joins the rows is written first: Spark then
+    knows how small it is, and a group with many rows stays spread over all tasks.
     """
-    middle = rows.groupBy("group").agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, n in enumerate(_NAMES)))
+    middle = rows.groupBy("group").agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, n in enumerate(_NAMES))).transform(reuse)
     far = lambda i, n: F.pow((F.col(n) - F.col(f"q{i}")[1]) / (F.col(f"q{i}")[2] - F.col(f"q{i}")[0] + _FLOORS[i]), 2)
     ranked = rows.join(middle, "group").withColumn("distance", reduce(lambda x, y: x + y, (far(i, n) for i, n in enumerate(_NAMES))))
     before = None
     while True:
-        cut = ranked.groupBy("group").agg(F.percentile_approx("distance", _SHARE, 1000).alias("_cut"))
+        cut = ranked.groupBy("group").agg(F.percentile_approx("distance", _SHARE, 1000).alias("_cut")).transform(reuse)
         now = _estimates(ranked.join(cut, "group").where(F.col("distance") <= F.col("_cut"))).transform(reuse)
         if before is not None:
             old = before.select("group", F.col("spread").alias("_old"))
@@ -157,7 +179,8 @@ def judge_texts(
     words in repeated windows of 8. Of the others, outliers of their language and
     source are not kept; ``distance`` is their squared Mahalanobis distance. ``copy``
     is a hash of the text and tells rows apart that share an id. Null languages and
-    sources are groups of their own. Every input row gives one row.
+    sources count as empty ones. A null or empty text has no words and is not kept.
+    Every input row gives one row.
     """
     group = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     rows = docs.select(
@@ -180,12 +203,13 @@ def judge_texts(
             "stutter_share": F.col("_stutters") / some,
         }
     ).transform(reuse)
+    stats = stats.withColumn("language", F.to_json(F.struct("_language"))).withColumn("group", F.to_json(F.struct("_language", "_source")))
     usual = stats.where(~F.col("base_failed"))
-    large = usual.groupBy("_language", "_source").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= _LEAST_TEXTS)
-    stats = stats.join(large, ["_language", "_source"], "left")
-    stats = stats.withColumn("group", F.struct("_language", F.when(F.col("_n").isNotNull(), F.col("_source")).alias("source")))
-    stats = stats.withColumn("group", F.to_json("group"))
-    estimates = robust_estimates(stats.where(~F.col("base_failed")).select("group", *_NAMES))
+    # Each text counts for its source and for its language.
+    both = usual.select(F.explode(F.array("group", "language")).alias("group"), *_NAMES)
+    found = robust_estimates(both)
+    sources = usual.groupBy("group", "language").agg(F.count(F.lit(1)).alias("n"))
+    estimates = _blended(sources.join(found, "group"), found).transform(reuse)
     near = F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))
     return _distance(stats, estimates).select(
         "doc_id",
