@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import cells, ranking, support
+from wakeline.operators import cells, helpers, ranking, support
 from wakeline.plans import encounters
-from wakeline.plans.storage import reuse
+from wakeline.plans.incidents import incident_report as report_incidents
+from wakeline.plans.storage import reuse, state_folder
 from wakeline.schema import ENCOUNTER_ORDER
 from wakeline.settings import EncounterSettings, JobSettings, SupportSettings
-from wakeline.sources.tables import read_positions
+from wakeline.sources.tables import read_positions, read_table
 
 
 def _tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,6 +135,16 @@ def encounter_report_from_positions(spark: SparkSession, tables_dir: str) -> Dat
 def incremental_encounter_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close report pairs found one day per run with state carried across days."""
     from wakeline.plans.incremental import encounter_scan
-    from wakeline.plans.storage import state_folder
 
     return encounter_scan(read_positions(spark, tables_dir), state_folder(spark, "incremental-encounters", tables_dir))
+
+
+def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every validated close call of the month as one incident, written with both vessels' tracks."""
+    out = f"{state_folder(spark, 'incident-report', tables_dir)}/outputs"
+    return report_incidents(read_positions(spark, tables_dir), read_table(spark, tables_dir, "encounter_reviews"), out)
+
+
+def nearest_helpers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each incident, the five nearest other vessels that could have come to help."""
+    return helpers.nearest_vessels(incident_report(spark, tables_dir), read_positions(spark, tables_dir))

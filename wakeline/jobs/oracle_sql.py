@@ -862,3 +862,37 @@ FROM v WHERE received_at <= timestamp + INTERVAL 30 MINUTE
   AND NOT EXISTS (SELECT 1 FROM v n WHERE n.mmsi = v.mmsi AND n.timestamp > v.timestamp AND n.received_at <= v.timestamp + INTERVAL 30 MINUTE)
 GROUP BY mmsi, timestamp
 """
+
+INCIDENT_REPORT_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER (ORDER BY {ENCOUNTER_ORDER_SQL}) AS rank FROM ({_support_join_sql(PROXIMITY_JOIN_SQL)})),
+p AS (SELECT *, lag(event_timestamp) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY event_timestamp, timestamp_a, timestamp_b) AS before FROM v),
+r AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR epoch(event_timestamp) - epoch(before) > 600 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY event_timestamp, timestamp_a, timestamp_b) AS episode
+  FROM p
+), e AS (
+  SELECT *, min(event_timestamp) OVER w AS episode_start, max(event_timestamp) OVER w AS episode_end, min(rank) OVER w AS best
+  FROM r WINDOW w AS (PARTITION BY mmsi_a, mmsi_b, episode)
+), n AS ({VESSEL_NAMES_SQL}), c AS ({REVIEW_LABEL_CONSENSUS_SQL})
+SELECT e.mmsi_a, a.current_name AS name_a, e.mmsi_b, b.current_name AS name_b, episode_start, episode_end, event_timestamp,
+       event_latitude, event_longitude, distance_meters,
+       CASE WHEN cog_a >= 0 AND cog_a < 360 AND cog_b >= 0 AND cog_b < 360
+            THEN least(abs(cog_a - cog_b), 360 - abs(cog_a - cog_b)) END AS course_angle,
+       (SELECT c.consensus FROM c WHERE c.mmsi_a = e.mmsi_a AND c.mmsi_b = e.mmsi_b
+          AND c.event_time BETWEEN episode_start - INTERVAL 120 SECOND AND episode_end + INTERVAL 120 SECOND
+        ORDER BY abs(epoch_us(c.event_time) - epoch_us(e.event_timestamp)), c.event_time LIMIT 1) AS verdict
+FROM e LEFT JOIN n a ON a.mmsi = e.mmsi_a LEFT JOIN n b ON b.mmsi = e.mmsi_b WHERE rank = best
+"""
+
+NEAREST_HELPERS_SQL = f"""
+WITH i AS ({INCIDENT_REPORT_SQL}), v AS (SELECT * FROM ({VALID_POSITIONS_SQL}) WHERE mobile_type <> 'Base Station'),
+h AS (
+  SELECT i.mmsi_a, i.mmsi_b, i.episode_start, i.event_latitude, i.event_longitude, v.mmsi AS helper_mmsi, v.timestamp AS last_report, v.latitude, v.longitude,
+         row_number() OVER (PARTITION BY i.mmsi_a, i.mmsi_b, i.episode_start, v.mmsi ORDER BY v.timestamp DESC, v.latitude, v.longitude) AS nth
+  FROM i JOIN v ON v.timestamp <= i.event_timestamp AND v.timestamp >= i.event_timestamp - INTERVAL 10 MINUTE AND v.mmsi NOT IN (i.mmsi_a, i.mmsi_b)
+), d AS (
+  SELECT mmsi_a, mmsi_b, episode_start, helper_mmsi, last_report,
+         {haversine_sql('latitude', 'longitude', 'event_latitude', 'event_longitude')} AS distance_km FROM h WHERE nth = 1
+), k AS (SELECT *, row_number() OVER (PARTITION BY mmsi_a, mmsi_b, episode_start ORDER BY distance_km, helper_mmsi) AS rank FROM d)
+SELECT mmsi_a, mmsi_b, episode_start, rank, helper_mmsi, distance_km, last_report FROM k WHERE rank <= 5
+"""
