@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import datetime as dt
 import os
+import re
 import tempfile
 import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from wakeline.functions.csvtext import split_csv_fields
 from wakeline.plans.feed import typed_positions
+from wakeline.plans.register import write_register
 from wakeline.plans.report import run_feed_job
 from wakeline.settings import EncounterSettings, JobSettings, SupportSettings
 from wakeline.sources import feed
@@ -101,3 +106,53 @@ def test_folder_of_files_to_named_outputs(spark):
         assert track.count() == 22
     assert spark.read.parquet(f"{out}/loaded/positions").count() == 42
     assert [(r.data_lines, r.bad_lines) for r in spark.read.parquet(f"{out}/loaded/feed_files").collect()] == [(21, 0)] * 2
+
+
+def plain_register(lines):
+    """The register by plain Python, with its own CSV reader."""
+    files = {}
+    for r in lines:
+        files.setdefault(r.file_path, {})[r.line_no] = r.line
+    usable = {
+        "IMO": lambda x: int(x) if re.fullmatch("[0-9]{7}", x) else None,
+        "Callsign": lambda x: x if x and x.lower() != "unknown" else None,
+        "Name": lambda x: re.sub("[@ ]+$", "", x).lstrip(" ") or None,
+        "Ship type": lambda x: x if x and x.lower() != "undefined" else None,
+        "Length": lambda x: float(x) if re.fullmatch(r"[0-9.]+", x) and float(x) > 0 else None,
+        "Width": lambda x: float(x) if re.fullmatch(r"[0-9.]+", x) and float(x) > 0 else None,
+    }
+    best = {}
+    for path, own in files.items():
+        header = next(csv.reader([own[1]]))
+        time_name = next((h for h in header if h in ("Timestamp", "# Timestamp")), None)
+        if not path.endswith(".csv") or not time_name or not {"MMSI", "Latitude", "Longitude"} <= set(header):
+            continue
+        for number, line in own.items():
+            if number == 1 or not line:
+                continue
+            row = dict(zip(header, next(csv.reader([line]))))
+            try:
+                when = dt.datetime.strptime(row[time_name], "%d/%m/%Y %H:%M:%S")
+            except ValueError:
+                continue
+            if not re.fullmatch(r"[+-]?[0-9]+", row.get("MMSI", "").strip(" ")):
+                continue
+            vessel = best.setdefault(int(row["MMSI"]), {})
+            for name, read in usable.items():
+                value = read(row.get(name, "").strip(" "))
+                if value is not None and ((dt.datetime.max - when), value) < vessel.get(name, (dt.timedelta.max, "")):
+                    vessel[name] = (dt.datetime.max - when, value)
+    values = {mmsi: tuple(v.get(name, (None, None))[1] for name in usable) for mmsi, v in best.items()}
+    same = Counter(v[0] for v in values.values())
+    return {mmsi: (*v, same[v[0]] if v[0] else None) for mmsi, v in values.items()}
+
+
+def test_register_equals_plain_python(spark, data_root):
+    lines = read_table(spark, f"{data_root}/sf0.01", "feed_lines")
+    want = plain_register(lines.collect())
+    out = tempfile.mkdtemp(prefix="wakeline-register-")
+    for _ in range(2):  # a second run replaces the first
+        got = {r.mmsi: tuple(r)[1:] for r in write_register(lines, out).collect()}
+        assert got == want and len(got) > 50
+    rejected = spark.read.parquet(f"{out}/rejected_files").collect()
+    assert rejected and all(r.missing_headers for r in rejected)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans import feed as feed_plan
+from wakeline.plans.register import write_register
 from wakeline.plans.report import run_encounter_job
 from wakeline.plans.storage import materialize, state_folder
 from wakeline.sources import feed
@@ -66,3 +67,8 @@ def incremental_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wakeline.plans.incremental import ingest_all
 
     return ingest_all(_lines(spark, tables_dir), state_folder(spark, "incremental-ingest", tables_dir), files_per_run=2)
+
+
+def vessel_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IMO number, call sign, name, type and size of every vessel in the feed, as a written table."""
+    return write_register(_lines(spark, tables_dir), f"{state_folder(spark, 'vessel-register', tables_dir)}/register")
