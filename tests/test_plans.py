@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 from pyspark.sql import functions as F
 
 from wakeline.jobs import encounters as enc
 from wakeline.jobs import tracks as trk
 from wakeline.operators.ranking import number_rows
 from wakeline.operators.support import with_support_counts
+from wakeline.plans import encounters
+from wakeline.plans.storage import reuse
+from wakeline.sources.tables import read_positions
 
 PAIR_TYPES = {"mmsi_a": "bigint", "mmsi_b": "bigint", "distance_meters": "double"}
 
@@ -61,3 +68,20 @@ def test_track_window_never_partitions_by_vessel_alone(spark, data_root):
     assert windows
     # The window over the reports themselves is keyed by vessel and time chunk.
     assert any("mmsi" in w and "_chunk" in w for w in windows), windows
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark, data_root):
+    """Java compiles no method of more than 8000 bytes, and such a stage then runs many times slower."""
+    positions = read_positions(spark, f"{data_root}/sf0.001")
+    tracks = encounters.clean_tracks(positions)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for frame in (tracks, encounters.all_pairs(reuse(tracks))):
+            printed = io.StringIO()
+            with contextlib.redirect_stdout(printed):
+                frame.explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue())]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
