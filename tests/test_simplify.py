@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 from wakeline.jobs import analytics
+from wakeline.operators import simplify
+from wakeline.operators.simplify import track_simplification
 from wakeline.plans import encounters
 from wakeline.sources.tables import read_positions
 
@@ -58,3 +60,24 @@ def test_matches_recursive_definition(spark, data_root):
     flush(segment)
     got = {(r.mmsi, r.timestamp) for r in analytics.track_simplification(spark, tables).collect()}
     assert got == expected
+
+
+def test_long_segments_spread_over_tasks_keep_the_same_reports(spark, data_root):
+    tracks = encounters.clean_tracks(read_positions(spark, f"{data_root}/sf0.001")).where("mmsi % 3 = 0")
+    whole, spread = (sorted(track_simplification(tracks, task_reports=n).collect()) for n in (10**6, 20))
+    assert whole == spread and len(whole) > 20
+
+
+def test_segments_are_simplified_without_a_job_per_round(spark):
+    """A zigzag that needs hundreds of rounds is written to the checkpoint folder a few times, not once a round."""
+    rows = spark.range(400).selectExpr(
+        "1L AS mmsi", "timestamp_seconds(id * 60) AS timestamp", "55 + id * id * 1e-5D AS latitude", "14 + (id % 2) * 0.01D AS longitude"
+    )
+    written = []
+    original = simplify.reuse
+    simplify.reuse = lambda df, *name: written.append(name) or original(df, *name)
+    try:
+        assert track_simplification(rows).count() == 400
+    finally:
+        simplify.reuse = original
+    assert len(written) <= 4
