@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.parsing import parse_timestamp
 from wakeline.jobs import analytics, feed
 from wakeline.plans.encounters import encounters_by_area
+from wakeline.plans.incremental import ingest_all, ingest_report
 from wakeline.plans.storage import path_exists, state_folder, work_folder
 from wakeline.plans.storage_jobs import merge_batch, stored_rows
 from wakeline.sources.tables import read_positions, read_table
@@ -92,3 +93,13 @@ def test_watch_areas(spark, data_root):
     assert [r.area_id for r in got] == [1] and want
     assert [tuple(r[c] for c in columns) for r in got] == [tuple(r) for r in want]
     assert encounters_by_area(positions, areas.limit(0)).collect() == []
+
+
+def test_many_files_are_loaded_in_few_runs(spark, tmp_path):
+    header, row = "# Timestamp,MMSI,Latitude,Longitude", "01/12/2021 00:00:00,219000001,55.0,14.0"
+    lines = [(f"day/{n:02d}.csv", i, text) for n in range(40) for i, text in enumerate((header, row), 1)]
+    frame = spark.createDataFrame(lines, "file_path string, line_no bigint, line string")
+    assert ingest_all(frame, str(tmp_path)).count() == 40
+    report = ingest_report(frame, str(tmp_path)).collect()
+    assert len(report) == len({r.file_path for r in report}) == 40
+    assert len({r.run for r in report}) == 5

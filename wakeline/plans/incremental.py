@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.filters import period_filter
-from wakeline.plans.storage import path_exists
+from wakeline.plans.storage import path_exists, reuse
 from wakeline.schema import POSITION_COLUMNS
 from wakeline.settings import AreaSettings
 from wakeline.sources import feed
@@ -38,17 +38,28 @@ def ingest_run(lines: DataFrame, root: str, max_files: int, area: AreaSettings =
         return 0
     batch_lines = lines.where(F.col("file_path").isin(picked))
     layouts = feed.file_layouts(batch_lines)
-    rows = period_filter(feed.parsed_rows(batch_lines, layouts), area.start, area.end)
+    # Written before the filter, which would otherwise parse each line's time again.
+    typed = reuse(feed.parsed_rows(batch_lines, layouts), "feed-rows")
+    rows = period_filter(typed, area.start, area.end)
     rows.select("file_path", "line_no", *POSITION_COLUMNS).write.mode("overwrite").parquet(f"{root}/loaded/run={run}")
     entries = layouts.select("file_path", "status", "missing_headers", F.lit(run).cast("bigint").alias("run"))
     entries.write.mode("overwrite").parquet(f"{root}/manifest/run={run}")
     return len(picked)
 
 
+#: A run's file names pass through the driver.
+_MOST_FILES = 1000
+
+
 def ingest_all(lines: DataFrame, root: str, files_per_run: int = 2) -> DataFrame:
-    """Run until no file is pending; returns the loaded table (file_path, line_no, canonical columns)."""
+    """Run until no file is pending; returns the loaded table (file_path, line_no, canonical columns).
+
+    The first run takes up ``files_per_run`` files and each later one twice as many as the
+    one before. Every run looks through the feed for new files, so a fixed number of files a
+    run would read a feed of many files over and over.
+    """
     while ingest_run(lines, root, files_per_run):
-        pass
+        files_per_run = max(files_per_run, min(2 * files_per_run, _MOST_FILES))
     spark = lines.sparkSession
     return spark.read.parquet(f"{root}/loaded").select("file_path", "line_no", *POSITION_COLUMNS)
 
