@@ -131,7 +131,9 @@ def smoothed_tracks(tracks: DataFrame, model: MotionModel = MotionModel(), gap_s
     Segments end where a vessel is silent for more than ``gap_s`` seconds. ``chunk_s`` only
     changes how the work is dealt out: a task holds one vessel's reports of that time.
     """
-    legs = consecutive_legs(tracks.select("mmsi", "timestamp", "latitude", "longitude"), max_gap_s=gap_s)
+    # Both of the next steps read their input in several branches.
+    tracks = reuse(tracks.select("mmsi", "timestamp", "latitude", "longitude"), "tracks")
+    legs = reuse(consecutive_legs(tracks, max_gap_s=gap_s).drop("_prev", "leg_knots"), "legs")
     order = ["timestamp", "latitude", "longitude"]
     rows = with_run_start(legs, ["mmsi"], order, F.col("leg_km").isNull(), time_chunk("timestamp", 3600))
     start = F.col("_run")
