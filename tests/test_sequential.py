@@ -31,3 +31,40 @@ def test_spike_removes_only_itself(spark):
     legs = encounters.track_legs(spark.createDataFrame(rows, POSITION_SCHEMA))
     kept = iterative_jump_filter(legs.select(*POSITION_COLUMNS, "distance_to_center_km"))
     assert sorted(int((r.timestamp - t0).total_seconds()) for r in kept.collect()) == [0, 10, 30, 40]
+
+
+def test_many_wrongly_ended_chunks_take_no_more_jobs_than_few(spark):
+    """Two transmitters 150 km apart share an id (made up); every minute ends on a report of the one that isn't followed."""
+    import datetime as dt
+
+    t0 = dt.datetime(2021, 12, 16, 10, 0, 0)
+
+    def run(minutes: int) -> tuple[list, int]:
+        rows = [(t0 + dt.timedelta(minutes=m, seconds=s), 1, lat, 14.0) for m in range(minutes) for s, lat in ((10, 55.0), (50, 56.35))]
+        legs = spark.createDataFrame(rows, "timestamp timestamp, mmsi long, latitude double, longitude double").coalesce(1)
+        group = f"sequential-{minutes}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            kept = iterative_jump_filter(legs, CleaningSettings(track_chunk_s=60)).collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return sorted((r.timestamp - t0, r.latitude) for r in kept), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few, few_jobs = run(20)
+    many, many_jobs = run(50)
+    assert few == [(dt.timedelta(minutes=m, seconds=10), 55.0) for m in range(20)]
+    assert many == [(dt.timedelta(minutes=m, seconds=10), 55.0) for m in range(50)]
+    assert many_jobs <= few_jobs + 30
+
+
+def test_path_goes_on_beyond_chunks_without_a_follower(spark):
+    """A first report far off the others (made up) is followed only by one that a vessel can have reached from there."""
+    import datetime as dt
+
+    t0 = dt.datetime(2021, 12, 16, 10, 0, 0)
+    places = [(0, 58.0), *((m, 55.0) for m in range(1, 200))]
+    rows = [(t0 + dt.timedelta(minutes=m), 1, lat, 14.0) for m, lat in places]
+    legs = spark.createDataFrame(rows, "timestamp timestamp, mmsi long, latitude double, longitude double")
+    kept = iterative_jump_filter(legs, CleaningSettings(track_chunk_s=600)).collect()
+    # 333.6 km at 80 knots take 135.1 minutes.
+    assert sorted((r.timestamp - t0).total_seconds() / 60 for r in kept) == [0, *range(136, 200)]

@@ -1,113 +1,185 @@
 """The sequential GPS-jump filter: each report is judged against the last *kept* report.
 
-The rule is inherently sequential along a track, but its state is one report.
-Tracks are cut into time chunks; every chunk is filtered in parallel (a pandas
-function per (vessel, chunk) group) from an assumed incoming state, the
-previous chunk's last report. A chunk whose assumption proves wrong, because
-the previous chunk ended by rejecting its last report, is filtered again from
-the true state, and the check repeats until no state changes. Changes only move
-forward in time, so this ends, usually after one correction round; no task ever
-holds more than one chunk of one vessel.
+Which report is kept next depends on the last kept one alone. So every report has one
+follower, and the kept reports are the path from a vessel's first report along the
+followers. Tracks are cut into time chunks, and the path is found in three steps:
+
+1. within every chunk, in parallel, each report's follower. Paths that meet go on together,
+   so the reports form trees. Reports are numbered so that those whose path leads through a
+   report have the numbers ``_first`` to ``_last`` of that report;
+2. for the few reports whose follower lies beyond their chunk, that follower;
+3. from chunk to chunk, where a vessel's path enters. That is one row per vessel and chunk.
+
+A report is kept if the number at which the path enters its chunk is one of its own. No task
+holds more than one chunk of a vessel, and how often a vessel's chunks end on a rejected
+report doesn't change the work.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wakeline.settings import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, CleaningSettings
+from wakeline.functions.geo import haversine_km
+from wakeline.operators.sequences import time_chunk
 from wakeline.plans.storage import reuse
+from wakeline.settings import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, CleaningSettings
 
-STATE_FIELDS = ("s_ts", "s_lat", "s_lon")
+_POINT = ["timestamp", "latitude", "longitude"]
 
 
-def _filter_chunk(max_knots: float, radius_km: float = EARTH_RADIUS_KM, km_per_nm: float = KM_PER_NAUTICAL_MILE):
-    """pandas function: keep flags of one chunk's rows (sorted) from the chunk's incoming state.
+def _mark_paths(max_knots: float, radius_km: float = EARTH_RADIUS_KM, km_per_nm: float = KM_PER_NAUTICAL_MILE):
+    """Arrow function: adds each report's numbers, and whether it is its chunk's first and has no follower there.
 
-    Self-contained (standard library, numpy and pandas only), so Python workers
-    need nothing but the function itself.
+    Rows come sorted by vessel, chunk and track order. Self-contained (numpy and pyarrow
+    only), so Python workers need nothing but the function itself.
     """
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        def km(lat1, lon1, lat2, lon2):
-            p1, p2 = math.radians(lat1), math.radians(lat2)
-            h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
-            return 2 * radius_km * math.asin(math.sqrt(min(1.0, max(0.0, h))))
-
-        pdf = pdf.sort_values(["_us", "latitude", "longitude"], kind="mergesort")
-        has_state = pdf["s_ts"].notna().iloc[0]
-        last = (pdf["s_ts"].iloc[0], pdf["s_lat"].iloc[0], pdf["s_lon"].iloc[0]) if has_state else None
-        keep = np.zeros(len(pdf), dtype=bool)
-        us, lat, lon = pdf["_us"].to_numpy(), pdf["latitude"].to_numpy(), pdf["longitude"].to_numpy()
-        for i in range(len(pdf)):
-            if last is None:
-                ok = True
+    def number(us: list, lat: list, lon: list, rad: list, cos: list) -> tuple[list, list, list]:
+        n = len(us)
+        follower, size, waiting = [-1] * n, [1] * n, []
+        for i in range(n):
+            still = []
+            for j in waiting:
+                seconds = (us[i] - us[j]) / 1e6
+                if seconds > 0:
+                    h = math.sin((rad[i] - rad[j]) / 2) ** 2 + cos[j] * cos[i] * math.sin(math.radians(lon[i] - lon[j]) / 2) ** 2
+                    km = 2 * radius_km * math.asin(math.sqrt(min(1.0, h)))
+                    if km / (seconds / 3600.0) / km_per_nm <= max_knots:
+                        follower[j] = i
+                        size[i] += size[j]
+                        continue
+                still.append(j)
+            still.append(i)
+            waiting = still
+        first, free, total = [0] * n, [0] * n, 0
+        for i in range(n - 1, -1, -1):
+            j = follower[i]
+            if j < 0:
+                first[i] = total
+                total += size[i]
             else:
-                seconds = (us[i] - last[0]) / 1e6
-                ok = seconds > 0 and km(last[1], last[2], lat[i], lon[i]) / (seconds / 3600.0) / km_per_nm <= max_knots
-            if ok:
-                keep[i] = True
-                last = (us[i], lat[i], lon[i])
-        out = pdf[["_rid"]].copy()
-        out["keep"] = keep
-        return out
+                first[i] = free[j]
+                free[j] += size[i]
+            free[i] = first[i] + 1
+        return first, [f + s - 1 for f, s in zip(first, size)], [j < 0 for j in follower]
+
+    def borders(rows) -> np.ndarray:
+        mmsi, chunk = (np.asarray(rows.column(c)) for c in ("mmsi", "_chunk"))
+        return np.flatnonzero((mmsi[1:] != mmsi[:-1]) | (chunk[1:] != chunk[:-1])) + 1
+
+    def marked(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        us = rows.column("timestamp").cast(pa.int64()).to_pylist()
+        lat, lon = (np.asarray(rows.column(c)) for c in ("latitude", "longitude"))
+        rad = np.radians(lat)
+        columns = [us, lat.tolist(), lon.tolist(), rad.tolist(), np.cos(rad).tolist()]
+        starts = [0, *borders(rows).tolist()]
+        firsts, lasts, ends, heads = [], [], [], np.zeros(len(us), dtype=bool)
+        heads[starts] = True
+        for a, b in zip(starts, [*starts[1:], len(us)]):
+            first, last, end = number(*[c[a:b] for c in columns])
+            firsts += first
+            lasts += last
+            ends += end
+        added = {"_first": pa.array(firsts, pa.int64()), "_last": pa.array(lasts, pa.int64()), "_end": pa.array(ends), "_head": pa.array(heads)}
+        for name, values in added.items():
+            rows = rows.append_column(name, values)
+        return rows.to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, key = [], None  # what came of a chunk that may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            mmsi, chunk = batch.column("mmsi"), batch.column("_chunk")
+            if held and key != (mmsi[0].as_py(), chunk[0].as_py()):
+                yield from marked(held)
+                held = []
+            key = (mmsi[-1].as_py(), chunk[-1].as_py())
+            cuts = borders(batch)
+            if len(cuts):
+                yield from marked([*held, batch.slice(0, cuts[-1])])
+                held, batch = [], batch.slice(cuts[-1])
+            held.append(batch)
+        if held:
+            yield from marked(held)
 
     return run
 
 
-def iterative_jump_filter(
-    legs: DataFrame, settings: CleaningSettings = CleaningSettings()
-) -> DataFrame:
-    """Rows of ``legs`` kept by the sequential rule, with their original columns."""
-    spark = legs.sparkSession
-    chunk_s = settings.track_chunk_s
-    base = legs.select(
-        "*",
-        F.unix_micros("timestamp").alias("_us"),
-        F.floor(F.unix_seconds("timestamp") / chunk_s).alias("_chunk"),
-        F.monotonically_increasing_id().alias("_rid"),
-    ).transform(reuse)
-    point = F.struct(F.col("_us").alias("s_ts"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
-    order = F.struct("_us", "latitude", "longitude")
-    chunks = base.groupBy("mmsi", "_chunk").agg(F.max(F.struct(order.alias("o"), point.alias("p"))).alias("_last"))
+def _follow_path():
+    """Function of one vessel's links: the number at which its path enters each chunk that it doesn't pass over."""
+
+    def run(links: list, entry: int) -> list[tuple[int, int]]:
+        ends: dict = {}
+        for link in links:
+            ends.setdefault(link["_chunk"], []).append(link)
+        chunk, path = min(ends), []
+        while chunk is not None:
+            path.append((chunk, entry))
+            end = next(e for e in ends[chunk] if e["_first"] <= entry <= e["_last"])
+            chunk, entry = end["_to"], end["_entry"]
+        return path
+
+    return F.udf(run, "array<struct<_chunk: long, _entry: long>>")
+
+
+def _may_follow(max_knots: float) -> Column:
+    """Whether the report at ``timestamp``, ``latitude``, ``longitude`` is kept after the one in ``_end``."""
+    hours = (F.unix_micros("timestamp") - F.unix_micros("_end.timestamp")) / 3.6e9
+    km = haversine_km("_end.latitude", "_end.longitude", "latitude", "longitude")
+    return (hours > 0) & (km / F.when(hours > 0, hours) / KM_PER_NAUTICAL_MILE <= max_knots)
+
+
+def _links(marked: DataFrame, max_knots: float) -> DataFrame:
+    """Each report without a follower in its chunk, with the later chunk ``_to`` and number ``_entry`` of its follower, if any."""
     by_chunk = Window.partitionBy("mmsi").orderBy("_chunk")
-    # First guess: the previous chunk's last report was kept.
-    assumed = chunks.select("mmsi", "_chunk", F.lag("_last.p").over(by_chunk).alias("_in")).transform(reuse)
-    schema = T.StructType([T.StructField("_rid", T.LongType()), T.StructField("keep", T.BooleanType())])
-    cols = ["mmsi", "_chunk", "_rid", "_us", "latitude", "longitude"]
-
-    def run(rows: DataFrame, states: DataFrame) -> DataFrame:
-        staged = rows.select(*cols).join(states, ["mmsi", "_chunk"], "left").select(
-            *cols, *[F.col(f"_in.{f}").alias(f) for f in STATE_FIELDS]
-        )
-        return staged.groupBy("mmsi", "_chunk").applyInPandas(_filter_chunk(settings.max_implied_speed_knots), schema)
-
-    flags = run(base, assumed).transform(reuse)
-    while True:  # each round settles at least the earliest wrong chunk of every vessel
-        kept = base.select("mmsi", "_chunk", "_rid", point.alias("p"), order.alias("o")).join(
-            flags.where("keep"), "_rid"
-        )
-        last_kept = kept.groupBy("mmsi", "_chunk").agg(F.max(F.struct("o", "p")).alias("_k"))
-        # A chunk's outgoing state: its last kept report, else the state it received.
-        out_state = assumed.join(last_kept, ["mmsi", "_chunk"], "left").select(
-            "mmsi", "_chunk", F.coalesce(F.col("_k.p"), F.col("_in")).alias("_out")
-        )
-        true_in = out_state.select("mmsi", "_chunk", F.lag("_out").over(by_chunk).alias("_true"))
-        compared = assumed.join(true_in, ["mmsi", "_chunk"])
-        wrong = compared.where(~F.col("_in").eqNullSafe(F.col("_true"))).select(
-            "mmsi", "_chunk", F.col("_true").alias("_in")
-        ).transform(reuse)
-        if wrong.isEmpty():
-            break
-        redo_rows = base.join(wrong.select("mmsi", "_chunk"), ["mmsi", "_chunk"], "left_semi")
-        redone = run(redo_rows, wrong)
-        flags = flags.join(redone.select("_rid"), "_rid", "left_anti").unionByName(redone).transform(reuse)
-        assumed = assumed.join(wrong.select("mmsi", "_chunk"), ["mmsi", "_chunk"], "left_anti").unionByName(wrong)
-        assumed = assumed.transform(reuse)
-    keep = flags.where("keep").select("_rid")
-    return base.join(keep, "_rid", "left_semi").select(*legs.columns)
+    heads = marked.where("_head").select("mmsi", "_chunk", *_POINT, "_first", F.row_number().over(by_chunk).alias("_n"))
+    heads = reuse(heads, "track-chunks")
+    ends = marked.where("_end").select("mmsi", "_chunk", "_first", "_last", F.struct(*_POINT).alias("_end"))
+    ends = reuse(ends.join(heads.select("mmsi", "_chunk", "_n"), ["mmsi", "_chunk"]), "path-ends")
+
+    key = ["mmsi", "_chunk", "_first"]
+    reached = lambda rows: rows.select(*key, "_to", "_entry")
+    # Nearly always the next chunk's first report follows.
+    following = heads.select("mmsi", (F.col("_n") - 1).alias("_n"), F.col("_chunk").alias("_to"), F.col("_first").alias("_entry"), *_POINT)
+    met = ends.join(following, ["mmsi", "_n"]).withColumn("_met", _may_follow(max_knots))
+    found = [reached(met.where("_met"))]
+    left = reuse(met.where("NOT _met").select(*key, "_end", "_n"), "open-ends")
+    # Others are looked for in twice as many chunks each time. On Earth none is too far for long.
+    near, far = 1, 1
+    while not left.isEmpty():
+        asked = left.withColumn("_n", F.explode(F.sequence(F.col("_n") + near, F.col("_n") + far)))
+        asked = asked.join(heads.select("mmsi", "_n", F.col("_chunk").alias("_to")), ["mmsi", "_n"]).drop("_n")
+        asked = asked.withColumnRenamed("_first", "_from").withColumnRenamed("_chunk", "_of")
+        rows = marked.select("mmsi", F.col("_chunk").alias("_to"), *_POINT, "_first")
+        met = rows.join(asked, ["mmsi", "_to"]).where(_may_follow(max_knots))
+        earliest = F.min(F.struct(*_POINT, "_to", F.col("_first").alias("_entry"))).alias("_next")
+        met = reuse(met.groupBy("mmsi", F.col("_of").alias("_chunk"), F.col("_from").alias("_first")).agg(earliest), "path-ends")
+        found.append(reached(met.select(*key, "_next.*")))
+        beyond = heads.select("mmsi", (F.col("_n") - far - 1).alias("_n"))
+        left = reuse(left.join(met, key, "left_anti").join(beyond, ["mmsi", "_n"], "left_semi").select(left.columns), "open-ends")
+        near, far = far + 1, 2 * far + 1
+    start = heads.where("_n = 1").select("mmsi", F.col("_first").alias("_start"))
+    return ends.drop("_end", "_n").join(reduce(DataFrame.unionByName, found), key, "left").join(start, "mmsi")
+
+
+def iterative_jump_filter(legs: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
+    """Rows of ``legs`` kept by the sequential rule, with their original columns."""
+    max_knots = settings.max_implied_speed_knots
+    chunks = legs.withColumn("_chunk", time_chunk("timestamp", settings.track_chunk_s)).repartition("mmsi", "_chunk")
+    schema = chunks.schema.add("_first", "long").add("_last", "long").add("_end", "boolean").add("_head", "boolean")
+    marked = chunks.sortWithinPartitions("mmsi", "_chunk", *_POINT).mapInArrow(_mark_paths(max_knots), schema)
+    marked = reuse(marked, "track-paths")
+    links = F.collect_list(F.struct("_chunk", "_first", "_last", "_to", "_entry")).alias("_links")
+    vessels = _links(marked, max_knots).groupBy("mmsi", "_start").agg(links)
+    path = vessels.select("mmsi", F.inline(_follow_path()("_links", "_start")))
+    kept = marked.join(path, ["mmsi", "_chunk"]).where(F.col("_entry").between(F.col("_first"), F.col("_last")))
+    return kept.select(*legs.columns)
