@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.jobs import encounters as enc
 from wakeline.jobs import tracks as trk
+from wakeline.operators.helpers import places_in_time
 from wakeline.operators.ranking import number_rows
 from wakeline.operators.support import with_support_counts
 from wakeline.plans import encounters
@@ -60,6 +61,15 @@ def test_cleaning_reads_positions_once(spark, data_root):
     assert final.count("FileScan") == 1 and "ReusedExchange" in final, final
 
 
+def test_reports_are_dealt_out_by_vessel_and_hour_only(spark, data_root):
+    positions = read_positions(spark, f"{data_root}/sf0.001")
+    for steps in (encounters.clean_tracks(positions), places_in_time(positions)):
+        dealt = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(steps))
+        assert any("_hour" in keys for keys in dealt)
+        # Copies are found where the track is put in order, without a shuffle of their own.
+        assert not any("timestamp" in keys or "latitude" in keys for keys in dealt), dealt
+
+
 def test_track_window_never_partitions_by_vessel_alone(spark, data_root):
     import re
 

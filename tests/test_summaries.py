@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import approx
 from wakeline.operators.helpers import nearest_vessels
+from wakeline.operators.names import vessel_names
 from wakeline.plans import encounters
 from wakeline.plans.incremental import encounter_scan
 from wakeline.plans.storage import work_folder
@@ -41,6 +42,15 @@ def test_track_summary_worked_out_by_hand(spark):
     assert math.isclose(got[1, 9].mean_latitude, got[1, 7].mean_latitude) and got[2, 7].mean_latitude == 10
 
 
+def test_current_name_is_the_latest_however_it_was_padded(spark):
+    rows = [  # made-up names
+        (1, at(0), "OLD"), (1, at(50), "NEW@@@"), (1, at(60), "NEW  "), (1, at(60), "OTHER"), (1, at(90), "@@@"), (1, at(95), None),
+        (2, at(10), "TIMED"), (2, None, "UNTIMED"), (2, at(20), "UNTIMED"), (3, at(0), ""),
+    ]
+    got = vessel_names(spark.createDataFrame(rows, "mmsi bigint, timestamp timestamp, vessel_name string")).collect()
+    assert sorted(map(tuple, got)) == [(1, "NEW", 4), (2, "UNTIMED", 3)]
+
+
 def test_sketches_stay_within_their_error(spark):
     rows = spark.range(60_000).select(
         (F.col("id") % 5000).alias("mmsi"),

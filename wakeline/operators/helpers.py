@@ -10,14 +10,14 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import haversine_km
 from wakeline.operators.filters import valid_positions
 from wakeline.operators.pair_stats import top_k_per_group
 from wakeline.operators.proximity import CellGrid
-from wakeline.operators.sequences import with_greatest_before
+from wakeline.operators.sequences import time_chunk
 from wakeline.plans.storage import reuse
 from wakeline.settings import EARTH_RADIUS_KM
 
@@ -26,12 +26,17 @@ _EVENT_KEY = ["mmsi_a", "mmsi_b", "episode_start"]
 
 def places_in_time(positions: DataFrame) -> DataFrame:
     """Each vessel's places, each with the second ``_until`` which a later report comes (NULL for the last)."""
-    reports = valid_positions(positions).where("mobile_type != 'Base Station'")
-    places = reports.groupBy("mmsi", "timestamp").agg(F.min(F.struct("latitude", "longitude")).alias("place"))
-    rows = places.withColumn("_back", -F.unix_seconds("timestamp"))
-    # Latest first, the greatest negative time before a row is that of the next report.
-    later = with_greatest_before(rows, ["mmsi"], ["_back"], F.col("_back"), F.floor(F.col("_back") / 3600), "_next")
-    return later.select(F.col("mmsi").alias("helper_mmsi"), F.col("timestamp").alias("last_report"), "place.*", (-F.col("_next")).alias("_until"))
+    reports = valid_positions(positions).where("mobile_type != 'Base Station'").withColumn("_hour", time_chunk("timestamp", 3600))
+    # Dealt out by vessel and hour once, reports stay there for both steps.
+    dealt = reports.select("mmsi", "_hour", "timestamp", "latitude", "longitude").repartition("mmsi", "_hour")
+    places = dealt.groupBy("mmsi", "_hour", "timestamp").agg(F.min(F.struct("latitude", "longitude")).alias("place"))
+    following = F.lead("timestamp").over(Window.partitionBy("mmsi", "_hour").orderBy("timestamp"))
+    # After the last report of an hour comes the first of the vessel's next hour with any.
+    hours = reports.groupBy("mmsi", "_hour").agg(F.min("timestamp").alias("_first"))
+    hours = hours.select("mmsi", "_hour", F.lead("_first").over(Window.partitionBy("mmsi").orderBy("_hour")).alias("_later"))
+    rows = places.withColumn("_next", following).join(hours, ["mmsi", "_hour"], "left")
+    until = F.unix_seconds(F.coalesce("_next", "_later")).alias("_until")
+    return rows.select(F.col("mmsi").alias("helper_mmsi"), F.col("timestamp").alias("last_report"), "place.*", until)
 
 
 def nearest_vessels(events: DataFrame, positions: DataFrame, k: int = 5, recent_s: int = 600, first_km: float = 10.0) -> DataFrame:

@@ -23,11 +23,14 @@ def named_reports(positions: DataFrame) -> DataFrame:
 
 def vessel_names(positions: DataFrame) -> DataFrame:
     """Per vessel: the name of its latest named report (ties: smallest name) and its named reports."""
-    named = named_reports(positions)
-    latest_first = F.struct((-F.unix_micros("timestamp")).alias("t"), F.col("name").alias("n"))
-    return named.groupBy("mmsi").agg(
-        F.min_by("name", latest_first).alias("current_name"), F.count(F.lit(1)).alias("named_reports")
+    # A vessel sends the same few texts over and over: they are cleaned and compared once each.
+    sent = positions.where(F.col("vessel_name").isNotNull()).groupBy("mmsi", "vessel_name").agg(
+        F.max("timestamp").alias("_latest"), F.max(F.col("timestamp").isNull()).alias("_untimed"), F.count(F.lit(1)).alias("_n")
     )
+    named = sent.withColumn("name", clean_name(F.col("vessel_name"))).where(F.col("name").isNotNull())
+    # Reports without a time come first.
+    latest_first = F.struct(F.when(~F.col("_untimed"), -F.unix_micros("_latest")).alias("t"), F.col("name").alias("n"))
+    return named.groupBy("mmsi").agg(F.min_by("name", latest_first).alias("current_name"), F.sum("_n").alias("named_reports"))
 
 
 def name_history(positions: DataFrame, chunk_s: int = 3600) -> DataFrame:

@@ -33,6 +33,8 @@ def incidents(validated: DataFrame, positions: DataFrame, reviews: DataFrame) ->
     """
     told = ["event_timestamp", "event_latitude", "event_longitude", "distance_meters", "cog_a", "cog_b"]
     closest = F.min(F.struct("event_id", *told)).alias("_closest")
+    # Finding episodes reads the encounters in several branches: compute them once, without what no branch needs.
+    validated = reuse(validated.select(*PAIR_KEYS, "timestamp_a", "timestamp_b", "event_id", *told), "validated-encounters")
     episodes = with_episode(validated).groupBy(*PAIR_KEYS, "_run").agg(
         F.min("event_timestamp").alias("episode_start"), F.max("event_timestamp").alias("episode_end"), closest
     )
@@ -81,7 +83,7 @@ def incident_report(positions: DataFrame, reviews: DataFrame, output_dir: str, s
     out = output_dir.rstrip("/")
     tracks = reuse(encounters.clean_tracks(positions, settings.area, settings.cleaning))
     pairs = encounters.all_pairs(tracks, settings.encounter, settings.area)
-    supported = reuse(encounters.candidates_with_support(pairs, tracks, settings.support, limited=False))
+    supported = encounters.candidates_with_support(pairs, tracks, settings.support, limited=False)
     cases = materialize(incidents(supported.where("passes"), positions, reviews), f"{out}/cases")
     write_csv(cases, f"{out}/incidents", INCIDENT_KEY, one_file=False)
     write_csv(incident_tracks(cases, tracks), f"{out}/incident_tracks", [*INCIDENT_KEY, "mmsi", "timestamp"], one_file=False)
